@@ -1,0 +1,20 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Default row bound below which a dimension-like side is broadcast.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Broadcast ``df`` only when it is proven to hold at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows, so its cost is bounded too. Above
+    the bound the side is returned unchanged and the join shuffles both sides (or
+    adaptive execution picks a strategy from measured sizes).
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
