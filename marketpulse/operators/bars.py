@@ -121,3 +121,67 @@ def weekly_high_low(filled: DataFrame, iso_year: bool = False) -> DataFrame:
     return _high_low(
         filled.withColumn("year", year).withColumn("week", F.weekofyear("date")), ["year", "week"]
     )
+
+
+# Reference SQL (DuckDB, input tables as views) used to test the operators above.
+# It takes a different route where it can: copy numbers and a first-value pick for
+# validation, and an ASOF join over a generated calendar for the fill.
+
+VALIDATE_BARS_SQL = """
+WITH r AS (
+  SELECT ticker, date, open, high, low, close, volume,
+         row_number() OVER (PARTITION BY ticker, date, open, high, low, close, volume) AS copy_no,
+         first_value(struct_pack(o := open, h := high, l := low, c := close, v := volume)) OVER (
+           PARTITION BY ticker, date
+           ORDER BY close DESC NULLS LAST, volume DESC NULLS LAST, open DESC NULLS LAST,
+                    high DESC NULLS LAST, low DESC NULLS LAST
+           ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS top
+  FROM daily_bars
+)
+SELECT ticker, date, open, high, low, close, volume,
+       CASE WHEN close IS NULL THEN 'null_close'
+            WHEN copy_no > 1 THEN 'duplicate'
+            WHEN open IS NOT DISTINCT FROM top.o AND high IS NOT DISTINCT FROM top.h
+                 AND low IS NOT DISTINCT FROM top.l AND close IS NOT DISTINCT FROM top.c
+                 AND volume IS NOT DISTINCT FROM top.v THEN 'ok'
+            ELSE 'conflict' END AS status
+FROM r
+"""
+
+CLEAN_BARS_SQL = f"SELECT * EXCLUDE (status) FROM ({VALIDATE_BARS_SQL}) WHERE status = 'ok'"
+
+FILL_BUSINESS_DAYS_SQL = f"""
+WITH clean AS ({CLEAN_BARS_SQL}),
+rng AS (SELECT ticker, min(date) AS lo, max(date) AS hi FROM clean GROUP BY ticker),
+days AS (
+  SELECT ticker, CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS d
+  FROM rng
+)
+SELECT w.ticker, w.d AS date, c.open, c.high, c.low, c.close, c.volume, c.date <> w.d AS filled
+FROM (SELECT * FROM days WHERE isodow(d) <= 5) w
+ASOF JOIN clean c ON w.ticker = c.ticker AND w.d >= c.date
+"""
+
+CALENDAR_PARTS_SQL = f"""
+SELECT ticker, date, close, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       CAST(day(date) AS INTEGER) AS day, CAST(week(date) AS INTEGER) AS week,
+       CAST(isoyear(date) AS INTEGER) AS week_year
+FROM ({FILL_BUSINESS_DAYS_SQL})
+"""
+
+YEARLY_HIGH_LOW_SQL = f"""
+SELECT ticker, CAST(year(date) AS INTEGER) AS year, max(close) AS max_close, min(close) AS min_close
+FROM ({FILL_BUSINESS_DAYS_SQL}) GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+MONTHLY_HIGH_LOW_SQL = f"""
+SELECT ticker, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       max(close) AS max_close, min(close) AS min_close
+FROM ({FILL_BUSINESS_DAYS_SQL}) GROUP BY 1, 2, 3 ORDER BY 1, 2, 3
+"""
+
+WEEKLY_HIGH_LOW_SQL = f"""
+SELECT ticker, CAST(year(date) AS INTEGER) AS year, CAST(week(date) AS INTEGER) AS week,
+       max(close) AS max_close, min(close) AS min_close
+FROM ({FILL_BUSINESS_DAYS_SQL}) GROUP BY 1, 2, 3 ORDER BY 1, 2, 3
+"""

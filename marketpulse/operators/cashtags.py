@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from marketpulse.functions.joins import bounded_broadcast
 from marketpulse.functions.ranking import ranked
 
-EMPTY_TAGS = F.array().cast("array<string>")
+
+def _empty_tags() -> Column:
+    return F.array().cast("array<string>")
 
 
 def symbol_dictionary(listings: DataFrame) -> DataFrame:
@@ -55,8 +57,8 @@ def extract_cashtags(posts: DataFrame, dictionary: DataFrame, max_broadcast_rows
         F.array_sort(F.collect_set(F.when(F.col("src") == 1, F.col("piece")))).alias("body_tags"),
     )
     out = posts.select("id").join(tags, "id", "left")
-    title_tags = F.coalesce(F.col("title_tags"), EMPTY_TAGS)
-    body_tags = F.coalesce(F.col("body_tags"), EMPTY_TAGS)
+    title_tags = F.coalesce(F.col("title_tags"), _empty_tags())
+    body_tags = F.coalesce(F.col("body_tags"), _empty_tags())
     return out.select(
         "id",
         title_tags.alias("title_tags"),
@@ -67,7 +69,7 @@ def extract_cashtags(posts: DataFrame, dictionary: DataFrame, max_broadcast_rows
 
 def merge_tags(a: Column, b: Column) -> Column:
     """Sorted distinct union of two tag lists; never null."""
-    return F.array_sort(F.array_union(F.coalesce(a, EMPTY_TAGS), F.coalesce(b, EMPTY_TAGS)))
+    return F.array_sort(F.array_union(F.coalesce(a, _empty_tags()), F.coalesce(b, _empty_tags())))
 
 
 def merge_tag_sets(tags: DataFrame) -> DataFrame:
@@ -108,3 +110,7 @@ def ticker_mentions(tagged: DataFrame) -> DataFrame:
     # the same ticker are interchangeable in the list.
     rows = tagged.select(F.explode("cashtags").alias("ticker"), "id")
     return ranked(rows, [F.asc("ticker"), F.asc("id")], None).select("rank", "ticker")
+
+
+# Reference SQL (DuckDB) for the dictionary.
+SYMBOL_DICTIONARY_SQL = "SELECT DISTINCT CAST(symbol AS VARCHAR) AS symbol FROM listings WHERE symbol IS NOT NULL"

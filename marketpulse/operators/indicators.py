@@ -143,3 +143,27 @@ def indicator_table(filled: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
     banded = with_bands(filled.select("ticker", "date", *BAR_COLUMNS))
     out = smoothed(banded, SMOOTHED, min_rows=min_rows, keep=BAR_COLUMNS + ["bb_lower", "bb_mid", "bb_upper"])
     return out.select("ticker", "date", *BAR_COLUMNS, *INDICATOR_COLUMNS)
+
+
+# Reference SQL (DuckDB) for the bands over the filled series.
+def _bands_sql() -> str:
+    from marketpulse.operators.bars import FILL_BUSINESS_DAYS_SQL
+
+    return f"""
+WITH f AS ({FILL_BUSINESS_DAYS_SQL}),
+w AS (
+  SELECT ticker, date,
+         row_number() OVER (PARTITION BY ticker ORDER BY date) AS rn,
+         avg(close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS m,
+         stddev_pop(close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS s
+  FROM f
+)
+SELECT ticker, date,
+       CASE WHEN rn >= 20 THEN m - 2 * s END AS bb_lower,
+       CASE WHEN rn >= 20 THEN m END AS bb_mid,
+       CASE WHEN rn >= 20 THEN m + 2 * s END AS bb_upper
+FROM w
+"""
+
+
+BOLLINGER_BANDS_SQL = _bands_sql()

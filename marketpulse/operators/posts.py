@@ -185,3 +185,29 @@ def top_posts(
         "id", F.col("score").cast("long").alias("score"),
         F.col("num_comments").cast("long").alias("num_comments"), "title", "created_utc",
     )
+
+
+# Reference SQL (DuckDB) for the producer-side records.
+POSTS_TO_WIRE_SQL = """
+SELECT coalesce(id, 'None') AS id, coalesce(title, 'None') AS title, coalesce(selftext, 'None') AS selftext,
+       coalesce(CAST(score AS VARCHAR), 'None') AS score,
+       coalesce(CAST(num_comments AS VARCHAR), 'None') AS num_comments,
+       coalesce(author, 'None') AS author,
+       coalesce(CAST(CAST(trunc(created_utc) AS BIGINT) AS VARCHAR) || '.0', 'None') AS created_utc,
+       coalesce(url, 'None') AS url, coalesce(permalink, 'None') AS permalink, fetched_at
+FROM forum_posts
+"""
+
+# Top 25 of 'marketmoonshots' for the year before 2025-01-01 00:00 UTC (epoch 1735689600).
+TOP_POSTS_SQL = """
+WITH latest AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, score DESC) AS rn FROM forum_posts
+)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, id ASC) AS INTEGER) AS rank,
+       id, score, num_comments, title, created_utc
+FROM latest
+WHERE rn = 1 AND subreddit = 'marketmoonshots'
+  AND created_utc > 1735689600 - 365 * 86400 AND created_utc <= 1735689600
+ORDER BY score DESC, id ASC
+LIMIT 25
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketpulse.functions.dates import is_weekday
 from marketpulse.functions.joins import bounded_broadcast
 from marketpulse.functions.numeric import round_half_even, short_decimal_text, thousands_text
+from marketpulse.operators.bars import FILL_BUSINESS_DAYS_SQL
 from marketpulse.operators.profiles import profile_kinds
 from marketpulse.sources.tables import BAR_COLUMNS, INDICATOR_COLUMNS
 
@@ -211,3 +212,22 @@ def ticker_info_card(lookup: DataFrame, cards: DataFrame) -> DataFrame:
     found = lookup.where(F.col("kind").isNotNull()).select("ticker", "kind")
     rows = cards.withColumnRenamed("symbol", "ticker")
     return found.join(rows, ["ticker", "kind"], "inner").select("ticker", "kind", "position", "field", "value")
+
+
+# Reference SQL (DuckDB) for the chart views over the filled series.
+VOLUME_DIRECTION_SQL = f"""
+SELECT ticker, date, volume, CASE WHEN open - close <= 0 THEN 'green' ELSE 'red' END AS direction
+FROM ({FILL_BUSINESS_DAYS_SQL})
+"""
+
+CHART_RANGE_6M_SQL = f"""
+WITH f AS ({FILL_BUSINESS_DAYS_SQL}),
+a AS (SELECT ticker, max(date) AS anchor FROM f GROUP BY ticker)
+SELECT f.ticker, f.date, f.close FROM f JOIN a USING (ticker)
+WHERE f.date > CAST(a.anchor - INTERVAL 6 MONTH AS DATE)
+"""
+
+EXCLUDE_CLOSED_DAYS_SQL = f"""
+SELECT ticker, date, open, high, low, close, volume FROM ({FILL_BUSINESS_DAYS_SQL})
+WHERE isodow(date) <= 5 AND date NOT IN (SELECT date FROM market_holidays WHERE date IS NOT NULL)
+"""

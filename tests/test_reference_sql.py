@@ -1,0 +1,70 @@
+"""Spark queries against their reference SQL in DuckDB, over the same tables."""
+
+import math
+import os
+
+import duckdb
+import pytest
+
+from marketpulse.operators import bars, cashtags, indicators, posts, views
+from marketpulse.plans import queries
+
+TABLES = ["post_topic", "forum_posts", "listings", "daily_bars", "profile_payloads", "market_holidays"]
+
+CASES = {
+    "validate_bars": (queries.validate_bars, bars.VALIDATE_BARS_SQL),
+    "fill_business_days": (queries.fill_business_days, bars.FILL_BUSINESS_DAYS_SQL),
+    "calendar_parts": (queries.calendar_parts, bars.CALENDAR_PARTS_SQL),
+    "yearly_high_low": (queries.yearly_high_low, bars.YEARLY_HIGH_LOW_SQL),
+    "monthly_high_low": (queries.monthly_high_low, bars.MONTHLY_HIGH_LOW_SQL),
+    "weekly_high_low": (queries.weekly_high_low, bars.WEEKLY_HIGH_LOW_SQL),
+    "bollinger_bands": (queries.bollinger_bands, indicators.BOLLINGER_BANDS_SQL),
+    "volume_direction": (queries.volume_direction, views.VOLUME_DIRECTION_SQL),
+    "chart_range": (queries.chart_range, views.CHART_RANGE_6M_SQL),
+    "exclude_closed_days": (queries.exclude_closed_days, views.EXCLUDE_CLOSED_DAYS_SQL),
+    "posts_to_wire": (queries.posts_to_wire, posts.POSTS_TO_WIRE_SQL),
+    "top_posts": (queries.top_posts, posts.TOP_POSTS_SQL),
+    "symbol_dictionary": (queries.symbol_dictionary, cashtags.SYMBOL_DICTIONARY_SQL),
+}
+
+
+def _norm(v):
+    if isinstance(v, float) and math.isnan(v):
+        return None
+    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
+        return v.replace(tzinfo=None)
+    return v
+
+
+def _rows(rows):
+    normed = [tuple(_norm(x) for x in r) for r in rows]
+    return sorted(normed, key=lambda r: repr(tuple(round(x, 6) if isinstance(x, float) else x for x in r)))
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def assert_same_rows(got, want):
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert len(g) == len(w) and all(_same(x, y) for x, y in zip(g, w)), (g, w)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, data_root, name, scale):
+    data_dir = os.path.join(data_root, scale)
+    if not os.path.isdir(data_dir):
+        pytest.skip(f"no {scale} tables")
+    fn, sql = CASES[name]
+    df = fn(spark, data_dir)
+    got = _rows(tuple(r) for r in df.collect())
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+    want = _rows(con.execute(sql).fetchall())
+    assert_same_rows(got, want)
