@@ -31,6 +31,7 @@ TREND_AS_OF = "2025-01-01 00:00:00"
 TOP_POSTS_COMMUNITY = "marketmoonshots"
 POSTS_SPLIT_TS = "2024-07-01 00:00:00"
 INDICATORS_SPLIT = "2023-12-31"
+FRESH_FROM = "2023-01-01"
 
 
 # ---- shared building blocks ------------------------------------------------
@@ -400,7 +401,11 @@ def upsert_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indicators to 2023 stored, then 2024's run (cut to one year first) merged in."""
     clean = _clean(spark, data_dir)
     stored = ind_ops.indicator_table(bars_ops.fill_business_days(clean.where(F.col("date") <= F.lit(INDICATORS_SPLIT).cast("date"))))
-    fresh = ind_ops.indicator_table(bars_ops.fill_business_days(bars_ops.price_history(clean, None, "1y", MARKET_AS_OF)))
+    # The fresh run covers the year before 2024-01-01 through 2024-12-31, cut first.
+    fresh_bars = clean.where(
+        (F.col("date") > F.lit(FRESH_FROM).cast("date")) & (F.col("date") <= F.lit(MARKET_AS_OF).cast("date"))
+    )
+    fresh = ind_ops.indicator_table(bars_ops.fill_business_days(fresh_bars))
     table = VersionedTable(spark, run_dir(spark, "indicators"), INDICATORS_SCHEMA)
     table.replace(stored, note="stored")
     return table.replace(upsert_by_key(table.read(), fresh, ["ticker", "date"]), note="merged")
