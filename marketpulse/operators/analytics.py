@@ -74,8 +74,8 @@ def mention_next_day_return(daily: DataFrame, filled: DataFrame) -> DataFrame:
     after = F.greatest(next_weekday(F.col("day")), F.col("_first"))
     keyed = d.select(
         "ticker", "day", "n_posts",
-        F.when(on_or_before >= F.col("_first"), on_or_before).alias("_d0"),
-        F.when(after <= F.col("_last"), after).alias("_d1"),
+        F.when(F.col("day").isNotNull() & (on_or_before >= F.col("_first")), on_or_before).alias("_d0"),
+        F.when(F.col("day").isNotNull() & (after <= F.col("_last")), after).alias("_d1"),
     )
     c0 = closes.select("ticker", F.col("date").alias("_d0"), F.col("close").alias("close_day"))
     c1 = closes.select("ticker", F.col("date").alias("_d1"), F.col("close").alias("next_close"))
@@ -90,7 +90,7 @@ def post_indicator_context(mentions: DataFrame, indicators: DataFrame) -> DataFr
     day = F.to_date("created_utc")
     asof = F.least(prev_weekday(day), F.col("_last"))
     keyed = mentions.select("ticker", "id", "created_utc").join(rng, "ticker", "left").select(
-        "ticker", "id", "created_utc", F.when(asof >= F.col("_first"), asof).alias("ind_date")
+        "ticker", "id", "created_utc", F.when(day.isNotNull() & (asof >= F.col("_first")), asof).alias("ind_date")
     )
     ind = indicators.select(
         "ticker", F.col("date").alias("ind_date"), "close", "rsi", "macd_hist", "bb_lower", "bb_upper"
