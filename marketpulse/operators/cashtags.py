@@ -35,12 +35,8 @@ def _pieces(text: Column) -> Column:
     return F.transform(F.split(trimmed, " "), lambda p: F.substring_index(p, "$", -1))
 
 
-def extract_cashtags(posts: DataFrame, dictionary: DataFrame, max_broadcast_rows: int = 2_000_000) -> DataFrame:
-    """Listed symbols mentioned in each post's title and body.
-
-    Returns ``id, title_tags, body_tags, cashtags``: sorted distinct matches of each
-    text and their sorted union. Posts without mentions keep ``[]``.
-    """
+def _tag_lists(posts: DataFrame, dictionary: DataFrame, max_broadcast_rows: int) -> DataFrame:
+    """(id, title_tags, body_tags) for posts with at least one match."""
     symbols = bounded_broadcast(dictionary.select(F.col("symbol").alias("piece")), max_broadcast_rows)
     pieces = posts.select(
         "id",
@@ -52,11 +48,19 @@ def extract_cashtags(posts: DataFrame, dictionary: DataFrame, max_broadcast_rows
         ).alias("x"),
     ).select("id", F.col("x.src").alias("src"), F.explode(_pieces(F.col("x.t"))).alias("piece"))
     matched = pieces.where(F.length("piece") > 0).join(symbols, "piece", "left_semi")
-    tags = matched.groupBy("id").agg(
+    return matched.groupBy("id").agg(
         F.array_sort(F.collect_set(F.when(F.col("src") == 0, F.col("piece")))).alias("title_tags"),
         F.array_sort(F.collect_set(F.when(F.col("src") == 1, F.col("piece")))).alias("body_tags"),
     )
-    out = posts.select("id").join(tags, "id", "left")
+
+
+def extract_cashtags(posts: DataFrame, dictionary: DataFrame, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+    """Listed symbols mentioned in each post's title and body.
+
+    Returns ``id, title_tags, body_tags, cashtags``: sorted distinct matches of each
+    text and their sorted union. Posts without mentions keep ``[]``.
+    """
+    out = posts.select("id").join(_tag_lists(posts, dictionary, max_broadcast_rows), "id", "left")
     title_tags = F.coalesce(F.col("title_tags"), _empty_tags())
     body_tags = F.coalesce(F.col("body_tags"), _empty_tags())
     return out.select(
@@ -77,10 +81,17 @@ def merge_tag_sets(tags: DataFrame) -> DataFrame:
     return tags.select("id", merged.alias("cashtags"), F.size(merged).cast("int").alias("n_tags"))
 
 
-def tag_posts(latest: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Latest post versions with their ``cashtags`` column."""
-    tags = extract_cashtags(latest, dictionary).select("id", "cashtags")
-    return latest.join(tags, "id", "inner")
+def tag_posts(latest: DataFrame, dictionary: DataFrame, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+    """Latest post versions with their ``cashtags`` column.
+
+    Only matched pieces are shuffled (to group them by post); the posts join them
+    back by id, on the partitioning the latest-version aggregate already has.
+    """
+    tags = _tag_lists(latest, dictionary, max_broadcast_rows)
+    joined = latest.join(tags, "id", "left")
+    return joined.select(
+        *latest.columns, merge_tags(F.col("title_tags"), F.col("body_tags")).alias("cashtags")
+    )
 
 
 def posts_with_tickers(tagged: DataFrame) -> DataFrame:
