@@ -58,6 +58,7 @@ def plan_publish(encoded: DataFrame, existing: DataFrame, publish_time: str | No
     ``pmod(hash(key), 5)``. Offsets continue after each partition's largest offset
     and grow with ``fetched_at`` within a partition; they are unique but may have
     gaps (a globally sorted, range-partitioned id, so no task sees every message).
+    ``fetched_at`` is kept for auditing; the append writes only the topic columns.
     """
     known = existing.groupBy("key").agg(F.min("partition").alias("known_partition"))
     base = existing.groupBy("partition").agg(F.max("offset").alias("base"))
@@ -71,6 +72,7 @@ def plan_publish(encoded: DataFrame, existing: DataFrame, publish_time: str | No
         "key", "value", F.lit(TOPIC_NAME).alias("topic"), "partition",
         (F.coalesce(F.col("base"), F.lit(-1)) + 1 + F.col("_seq")).alias("offset"),
         ts.alias("timestamp"),
+        "fetched_at",
     )
 
 
