@@ -162,8 +162,12 @@ def latest_indicator_snapshot(indicators: DataFrame, as_of: str | dt.date) -> Da
     )
 
 
-def mentioned_ticker_summary(mentions: DataFrame, tickers: DataFrame, banded: DataFrame) -> DataFrame:
-    """Posts per mentioned ticker with its last filled close and Bollinger bands."""
+def mentioned_ticker_summary(mentions: DataFrame, banded: DataFrame) -> DataFrame:
+    """Posts per mentioned ticker with its last filled close and Bollinger bands.
+
+    Every mentioned ticker has at least one mention row, so the mention counts
+    also give the ticker list and the posts are tagged only once.
+    """
     n = mentions.groupBy("ticker").agg(F.count(F.lit(1)).alias("n_posts"))
     last = banded.groupBy("ticker").agg(
         F.max(F.struct("date", "close", "bb_lower", "bb_mid", "bb_upper")).alias("x")
@@ -172,11 +176,9 @@ def mentioned_ticker_summary(mentions: DataFrame, tickers: DataFrame, banded: Da
         F.col("x.bb_lower").alias("bb_lower"), F.col("x.bb_mid").alias("bb_mid"), F.col("x.bb_upper").alias("bb_upper"),
     )
     return (
-        tickers.select("ticker")
-        .join(n, "ticker", "left")
-        .join(last, "ticker", "left")
+        n.join(last, "ticker", "left")
         .select(
-            "ticker", F.coalesce(F.col("n_posts"), F.lit(0)).cast("long").alias("n_posts"),
+            "ticker", F.col("n_posts").cast("long").alias("n_posts"),
             "last_date", "last_close", "bb_lower", "bb_mid", "bb_upper",
         )
     )

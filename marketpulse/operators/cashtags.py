@@ -35,23 +35,43 @@ def _pieces(text: Column) -> Column:
     return F.transform(F.split(trimmed, " "), lambda p: F.substring_index(p, "$", -1))
 
 
-def _tag_lists(posts: DataFrame, dictionary: DataFrame, max_broadcast_rows: int) -> DataFrame:
-    """(id, title_tags, body_tags) for posts with at least one match."""
-    symbols = bounded_broadcast(dictionary.select(F.col("symbol").alias("piece")), max_broadcast_rows)
-    pieces = posts.select(
-        "id",
-        F.explode(
-            F.array(
-                F.struct(F.lit(0).alias("src"), F.coalesce(F.col("title"), F.lit("")).alias("t")),
-                F.struct(F.lit(1).alias("src"), F.coalesce(F.col("selftext"), F.lit("")).alias("t")),
-            )
-        ).alias("x"),
-    ).select("id", F.col("x.src").alias("src"), F.explode(_pieces(F.col("x.t"))).alias("piece"))
-    matched = pieces.where(F.length("piece") > 0).join(symbols, "piece", "left_semi")
-    return matched.groupBy("id").agg(
+def _tag_posts_one_pass(posts: DataFrame, dictionary: DataFrame, max_broadcast_rows: int) -> DataFrame:
+    """Posts with ``title_tags`` and ``body_tags`` in one pass over ``posts``.
+
+    Each post explodes into its candidate pieces plus one carrier element holding
+    the post itself, so the text is not copied per piece and no join back is
+    needed. Pieces are looked up in the broadcast dictionary and the rows are
+    regrouped by ``id``; when ``posts`` is already hash-partitioned by ``id`` (as the
+    latest-version aggregate is) the regrouping adds no shuffle.
+    """
+    symbols = bounded_broadcast(
+        dictionary.select(F.col("symbol").alias("piece"), F.lit(True).alias("listed")), max_broadcast_rows
+    )
+    others = [c for c in posts.columns if c != "id"]
+    carrier = F.array(
+        F.struct(
+            F.lit(2).alias("src"),
+            F.lit(None).cast("string").alias("piece"),
+            F.struct(*[F.col(c) for c in others]).alias("post"),
+        )
+    )
+    post_type = posts.select(F.struct(*[F.col(c) for c in others]).alias("p")).schema["p"].dataType
+
+    def pieces(src: int, text: str):
+        return F.transform(
+            _pieces(F.coalesce(F.col(text), F.lit(""))),
+            lambda p: F.struct(F.lit(src).alias("src"), p.alias("piece"), F.lit(None).cast(post_type).alias("post")),
+        )
+
+    rows = posts.select("id", F.explode(F.concat(carrier, pieces(0, "title"), pieces(1, "selftext"))).alias("x"))
+    rows = rows.select("id", "x.src", "x.piece", "x.post")
+    looked_up = rows.join(symbols, "piece", "left").where((F.col("src") == 2) | F.col("listed").isNotNull())
+    grouped = looked_up.groupBy("id").agg(
+        F.first("post", ignorenulls=True).alias("post"),
         F.array_sort(F.collect_set(F.when(F.col("src") == 0, F.col("piece")))).alias("title_tags"),
         F.array_sort(F.collect_set(F.when(F.col("src") == 1, F.col("piece")))).alias("body_tags"),
     )
+    return grouped.select("id", *[F.col(f"post.{c}").alias(c) for c in others], "title_tags", "body_tags")
 
 
 def extract_cashtags(posts: DataFrame, dictionary: DataFrame, max_broadcast_rows: int = 2_000_000) -> DataFrame:
@@ -60,14 +80,9 @@ def extract_cashtags(posts: DataFrame, dictionary: DataFrame, max_broadcast_rows
     Returns ``id, title_tags, body_tags, cashtags``: sorted distinct matches of each
     text and their sorted union. Posts without mentions keep ``[]``.
     """
-    out = posts.select("id").join(_tag_lists(posts, dictionary, max_broadcast_rows), "id", "left")
-    title_tags = F.coalesce(F.col("title_tags"), _empty_tags())
-    body_tags = F.coalesce(F.col("body_tags"), _empty_tags())
+    out = _tag_posts_one_pass(posts.select("id", "title", "selftext"), dictionary, max_broadcast_rows)
     return out.select(
-        "id",
-        title_tags.alias("title_tags"),
-        body_tags.alias("body_tags"),
-        merge_tags(title_tags, body_tags).alias("cashtags"),
+        "id", "title_tags", "body_tags", merge_tags(F.col("title_tags"), F.col("body_tags")).alias("cashtags")
     )
 
 
@@ -82,16 +97,9 @@ def merge_tag_sets(tags: DataFrame) -> DataFrame:
 
 
 def tag_posts(latest: DataFrame, dictionary: DataFrame, max_broadcast_rows: int = 2_000_000) -> DataFrame:
-    """Latest post versions with their ``cashtags`` column.
-
-    Only matched pieces are shuffled (to group them by post); the posts join them
-    back by id, on the partitioning the latest-version aggregate already has.
-    """
-    tags = _tag_lists(latest, dictionary, max_broadcast_rows)
-    joined = latest.join(tags, "id", "left")
-    return joined.select(
-        *latest.columns, merge_tags(F.col("title_tags"), F.col("body_tags")).alias("cashtags")
-    )
+    """Latest post versions with their ``cashtags`` column."""
+    out = _tag_posts_one_pass(latest, dictionary, max_broadcast_rows)
+    return out.select(*latest.columns, merge_tags(F.col("title_tags"), F.col("body_tags")).alias("cashtags"))
 
 
 def posts_with_tickers(tagged: DataFrame) -> DataFrame:

@@ -308,11 +308,8 @@ def approx_mention_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFram
 
 def mentioned_ticker_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts per mentioned ticker with its last close and Bollinger bands."""
-    tagged = _tagged(spark, data_dir)
     banded = ind_ops.with_bands(_filled(spark, data_dir))
-    return analytics.mentioned_ticker_summary(
-        cashtags.posts_for_ticker(tagged), cashtags.mentioned_tickers(tagged), banded
-    )
+    return analytics.mentioned_ticker_summary(_mentions(spark, data_dir), banded)
 
 
 def missing_market_data(spark: SparkSession, data_dir: str) -> DataFrame:
