@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import time
+import uuid
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -131,8 +132,9 @@ def market_refresh(
         VersionedTable(spark, f"{tables_root}/{kind}_profiles_wide").replace(wide, note="wide view")
 
     report = profiles.mentioned_profiles(tickers, payloads).where(F.col("kind").isin("rejected", "missing"))
-    report.write.mode("append").parquet(f"{tables_root}/profile_report")
-    log_counts(report, "kind", "mentioned tickers without a usable profile")
+    report_path = f"{tables_root}/profile_report/run={uuid.uuid4().hex[:12]}"
+    report.write.mode("errorifexists").parquet(report_path)
+    log_counts(spark.read.parquet(report_path), "kind", "mentioned tickers without a usable profile")
 
     clean = bars_ops.clean_bars(bars)
     cut = bars_ops.price_history(clean, tickers, period, as_of)
