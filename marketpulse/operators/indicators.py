@@ -167,3 +167,90 @@ FROM w
 
 
 BOLLINGER_BANDS_SQL = _bands_sql()
+
+
+# Reference SQL (DuckDB) for the smoothed series, written as recursive CTEs that
+# step through each ticker's filled rows one at a time: a different method from
+# the vectorised kernel above.
+def _filled_numbered() -> str:
+    from marketpulse.operators.bars import FILL_BUSINESS_DAYS_SQL
+
+    return f"""f AS MATERIALIZED (
+  SELECT ticker, date, high, low, close,
+         lag(close) OVER (PARTITION BY ticker ORDER BY date) AS prev_close,
+         row_number() OVER (PARTITION BY ticker ORDER BY date) AS rn
+  FROM ({FILL_BUSINESS_DAYS_SQL}))"""
+
+
+def _ema_cte(name: str, n: int, src: str = "f", value: str = "close", start: int = 1) -> str:
+    a = 2.0 / (n + 1)
+    last = start + n - 1
+    return f"""{name}_seed AS (
+  SELECT ticker, {last} AS rn, avg({value}) AS e FROM {src}
+  WHERE rn BETWEEN {start} AND {last} GROUP BY ticker HAVING count({value}) = {n}),
+{name}(ticker, rn, e) AS (
+  SELECT ticker, rn, e FROM {name}_seed
+  UNION ALL
+  SELECT s.ticker, s.rn, p.e + CAST({a!r} AS DOUBLE) * (s.{value} - p.e) FROM {name} p JOIN {src} s ON s.ticker = p.ticker AND s.rn = p.rn + 1)"""
+
+
+def _rma_cte(name: str, n: int, src: str, value: str) -> str:
+    r = f"CAST({1.0 - 1.0 / n!r} AS DOUBLE)"
+    present = f"CASE WHEN {{v}} IS NULL THEN CAST(0 AS DOUBLE) ELSE CAST(1 AS DOUBLE) END"
+    return f"""{name}(ticker, rn, num, den, cnt) AS (
+  SELECT ticker, rn, coalesce({value}, CAST(0 AS DOUBLE)), {present.format(v=value)},
+         CASE WHEN {value} IS NULL THEN 0 ELSE 1 END
+  FROM {src} WHERE rn = 1
+  UNION ALL
+  SELECT s.ticker, s.rn, {r} * p.num + coalesce(s.{value}, CAST(0 AS DOUBLE)),
+         {r} * p.den + {present.format(v="s." + value)},
+         p.cnt + CASE WHEN s.{value} IS NULL THEN 0 ELSE 1 END
+  FROM {name} p JOIN {src} s ON s.ticker = p.ticker AND s.rn = p.rn + 1)"""
+
+
+EMA_SQL = f"""
+WITH RECURSIVE {_filled_numbered()},
+{_ema_cte("e21", 21)},
+{_ema_cte("e50", 50)},
+{_ema_cte("e200", 200)}
+SELECT f.ticker, f.date, e21.e AS ema_21, e50.e AS ema_50, e200.e AS ema_200
+FROM f LEFT JOIN e21 USING (ticker, rn) LEFT JOIN e50 USING (ticker, rn) LEFT JOIN e200 USING (ticker, rn)
+"""
+
+RSI_SQL = f"""
+WITH RECURSIVE {_filled_numbered()},
+d AS MATERIALIZED (
+  SELECT ticker, rn, date,
+         CASE WHEN prev_close IS NOT NULL THEN greatest(close - prev_close, 0) END AS g,
+         CASE WHEN prev_close IS NOT NULL THEN greatest(prev_close - close, 0) END AS l
+  FROM f),
+{_rma_cte("rg", 14, "d", "g")},
+{_rma_cte("rl", 14, "d", "l")}
+SELECT d.ticker, d.date,
+       CASE WHEN rg.cnt >= 14 AND rg.num / rg.den + rl.num / rl.den > 0
+            THEN 100 * (rg.num / rg.den) / (rg.num / rg.den + rl.num / rl.den) END AS rsi
+FROM d JOIN rg USING (ticker, rn) JOIN rl USING (ticker, rn)
+"""
+
+ATR_SQL = f"""
+WITH RECURSIVE {_filled_numbered()},
+t AS MATERIALIZED (
+  SELECT ticker, rn, date,
+         CASE WHEN high IS NULL OR low IS NULL OR prev_close IS NULL THEN NULL
+              ELSE greatest(high - low, abs(high - prev_close), abs(low - prev_close)) END AS tr
+  FROM f),
+{_rma_cte("ra", 14, "t", "tr")}
+SELECT t.ticker, t.date, CASE WHEN ra.cnt >= 14 THEN ra.num / ra.den END AS atr
+FROM t JOIN ra USING (ticker, rn)
+"""
+
+MACD_HIST_SQL = f"""
+WITH RECURSIVE {_filled_numbered()},
+{_ema_cte("e12", 12)},
+{_ema_cte("e26", 26)},
+m AS MATERIALIZED (
+  SELECT f.ticker, f.rn, e12.e - e26.e AS m FROM f JOIN e12 USING (ticker, rn) JOIN e26 USING (ticker, rn)),
+{_ema_cte("sig", 9, "m", "m", 26)}
+SELECT f.ticker, f.date, m.m - sig.e AS macd_hist
+FROM f LEFT JOIN m USING (ticker, rn) LEFT JOIN sig USING (ticker, rn)
+"""

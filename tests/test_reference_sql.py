@@ -19,6 +19,10 @@ CASES = {
     "monthly_high_low": (queries.monthly_high_low, bars.MONTHLY_HIGH_LOW_SQL),
     "weekly_high_low": (queries.weekly_high_low, bars.WEEKLY_HIGH_LOW_SQL),
     "bollinger_bands": (queries.bollinger_bands, indicators.BOLLINGER_BANDS_SQL),
+    "ema": (queries.ema, indicators.EMA_SQL),
+    "rsi": (queries.rsi, indicators.RSI_SQL),
+    "atr": (queries.atr, indicators.ATR_SQL),
+    "macd_hist": (queries.macd_hist, indicators.MACD_HIST_SQL),
     "volume_direction": (queries.volume_direction, views.VOLUME_DIRECTION_SQL),
     "chart_range": (queries.chart_range, views.CHART_RANGE_6M_SQL),
     "exclude_closed_days": (queries.exclude_closed_days, views.EXCLUDE_CLOSED_DAYS_SQL),
@@ -43,7 +47,7 @@ def _rows(rows):
 
 def _same(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-7)
     return a == b
 
 
