@@ -123,7 +123,7 @@ def weekly_high_low(filled: DataFrame, iso_year: bool = False) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, input tables as views) used to test the operators above.
+# Equivalent SQL (DuckDB, input tables as views) used to test the operators above.
 # It takes a different route where it can: copy numbers and a first-value pick for
 # validation, and an ASOF join over a generated calendar for the fill.
 

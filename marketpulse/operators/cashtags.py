@@ -131,5 +131,5 @@ def ticker_mentions(tagged: DataFrame) -> DataFrame:
     return ranked(rows, [F.asc("ticker"), F.asc("id")], None).select("rank", "ticker")
 
 
-# Reference SQL (DuckDB) for the dictionary.
+# Equivalent SQL (DuckDB) for the dictionary.
 SYMBOL_DICTIONARY_SQL = "SELECT DISTINCT CAST(symbol AS VARCHAR) AS symbol FROM listings WHERE symbol IS NOT NULL"

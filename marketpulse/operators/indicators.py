@@ -145,7 +145,7 @@ def indicator_table(filled: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
     return out.select("ticker", "date", *BAR_COLUMNS, *INDICATOR_COLUMNS)
 
 
-# Reference SQL (DuckDB) for the bands over the filled series.
+# Equivalent SQL (DuckDB) for the bands over the filled series.
 def _bands_sql() -> str:
     from marketpulse.operators.bars import FILL_BUSINESS_DAYS_SQL
 
@@ -169,7 +169,7 @@ FROM w
 BOLLINGER_BANDS_SQL = _bands_sql()
 
 
-# Reference SQL (DuckDB) for the smoothed series, written as recursive CTEs that
+# Equivalent SQL (DuckDB) for the smoothed series, written as recursive CTEs that
 # step through each ticker's filled rows one at a time: a different method from
 # the vectorised kernel above.
 def _filled_numbered() -> str:

@@ -187,7 +187,7 @@ def top_posts(
     )
 
 
-# Reference SQL (DuckDB) for the producer-side records.
+# Equivalent SQL (DuckDB) for the producer-side records.
 POSTS_TO_WIRE_SQL = """
 SELECT coalesce(id, 'None') AS id, coalesce(title, 'None') AS title, coalesce(selftext, 'None') AS selftext,
        coalesce(CAST(score AS VARCHAR), 'None') AS score,

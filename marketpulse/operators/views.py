@@ -214,7 +214,7 @@ def ticker_info_card(lookup: DataFrame, cards: DataFrame) -> DataFrame:
     return found.join(rows, ["ticker", "kind"], "inner").select("ticker", "kind", "position", "field", "value")
 
 
-# Reference SQL (DuckDB) for the chart views over the filled series.
+# Equivalent SQL (DuckDB) for the chart views over the filled series.
 VOLUME_DIRECTION_SQL = f"""
 SELECT ticker, date, volume, CASE WHEN open - close <= 0 THEN 'green' ELSE 'red' END AS direction
 FROM ({FILL_BUSINESS_DAYS_SQL})

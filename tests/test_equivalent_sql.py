@@ -1,4 +1,4 @@
-"""Spark queries against their reference SQL in DuckDB, over the same tables."""
+"""Spark queries against equivalent SQL run in DuckDB, over the same tables."""
 
 import math
 import os
@@ -59,7 +59,7 @@ def assert_same_rows(got, want):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_root, name, scale):
+def test_matches_equivalent_sql(spark, data_root, name, scale):
     data_dir = os.path.join(data_root, scale)
     if not os.path.isdir(data_dir):
         pytest.skip(f"no {scale} tables")

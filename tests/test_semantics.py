@@ -75,6 +75,7 @@ def test_frame_round_trip_and_bad_frames(spark):
         ", ".join(f"{f} string" for f in frames.WIRE_FIELDS) + ", fetched_at timestamp",
     )
     good = bytes(topic.encode_post_frames(wire).collect()[0]["value"])
+    # Deliberately corrupted frames, made up for the test.
     cases = [good, b"", b"\x01" + good[1:], b"\x00\x00\x00", b"\x00\x00\x00\x00\x02" + good[5:], good + b"\x00", good[:-1]]
     msgs = spark.createDataFrame(
         [(b"k", c, "market_posts", 0, i, dt.datetime(2024, 1, 1)) for i, c in enumerate(cases)],
@@ -90,6 +91,7 @@ def test_frame_round_trip_and_bad_frames(spark):
 
 
 def test_cast_rules(spark):
+    # Made-up wire strings, including non-numbers and out-of-range counts.
     rows = [("1", "12.9", "-3.7", "1704067200.9", "/r/w/"), ("2", "None", "9999999999", "None", "x")]
     df = spark.createDataFrame(rows, "id string, score string, num_comments string, created_utc string, permalink string")
     out = {
@@ -184,7 +186,7 @@ def test_profile_merge_rules(spark):
     assert norm[("S", t[0], "beta")]["num_value"] == 1.235
 
 
-def test_sentiment_contract(spark):
+def test_sentiment_output_shape(spark):
     df = spark.createDataFrame([("1", "", " "), ("2", None, "great rally"), ("3", "crash", "crash")], "id string, title string, selftext string")
     out = {r["id"]: r for r in score_sentiment(df).collect()}
     assert out["1"]["title_sentiment"]["label"] == "Empty Text" and out["1"]["title_sentiment"]["score"] is None
