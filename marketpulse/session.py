@@ -9,9 +9,9 @@ from pyspark.sql import SparkSession
 # Settings the jobs are designed for. Adaptive execution coalesces small shuffle
 # partitions, splits skewed join partitions and turns joins whose measured side is
 # small into broadcast joins at run time. The shuffle partition count is an upper
-# bound sized for tens of terabytes (about 256 MB per partition at 100 TB of
-# shuffle input would be 400,000; adaptive coalescing merges what is smaller);
-# scan splits of 256 MB keep per-task memory bounded while limiting task count.
+# bound for the widest shuffle (post text keyed by id); adaptive coalescing merges
+# partitions below the advisory size, so smaller shuffles run with fewer tasks.
+# Scan splits of 256 MB keep per-task memory bounded while limiting task count.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -48,6 +48,17 @@ class VersionedTable:
     def exists(self) -> bool:
         return self._current() is not None
 
+    def note(self) -> str | None:
+        """The note recorded with the current version."""
+        try:
+            m = self.spark.read.schema(_MANIFEST_SCHEMA).parquet(self._manifest)
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return None
+            raise
+        row = m.orderBy(F.desc("version")).select("note").first()
+        return None if row is None else row["note"]
+
     def read(self) -> DataFrame:
         cur = self._current()
         if cur is None:
@@ -119,6 +130,16 @@ class MergeOnReadTable:
     def _manifest(self) -> str:
         return f"{self.root}/_manifest"
 
+    def entries(self) -> list:
+        """Manifest rows (seq, kind, path) from the newest base on, in commit order."""
+        return self._entries()
+
+    def raw(self, entries: list) -> DataFrame:
+        """Rows of the given manifest entries, unmerged."""
+        if not entries:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[e["path"] for e in entries])
+
     def _entries(self) -> list:
         try:
             m = self.spark.read.schema(_LOG_MANIFEST_SCHEMA).parquet(self._manifest)
