@@ -236,3 +236,96 @@ def wide_profiles(long: DataFrame, schema: DataFrame, kind: str) -> DataFrame:
         }.get(dtype, c["num_value"].cast(spark_type[dtype]))
         cols.append(expr.alias(f))
     return pivoted.select(*cols)
+
+
+# Equivalent SQL (DuckDB, with its own JSON reader) used by the tests.
+# ``vp`` is the payload when it is valid JSON, else null, so no JSON function
+# ever sees malformed text.
+_VALID_SQL = "CASE WHEN json_valid(payload) THEN payload END AS vp"
+_KIND_SQL = """CASE WHEN coalesce(json_type(vp) = 'OBJECT', false)
+                    AND json_extract_string(vp, '$.quoteType') = 'EQUITY' THEN 'stock'
+               WHEN coalesce(json_type(vp) = 'OBJECT', false)
+                    AND json_extract_string(vp, '$.quoteType') = 'ETF' THEN 'etf'
+               ELSE 'rejected' END"""
+
+ROUTE_PROFILES_SQL = f"""
+SELECT symbol, fetched_at,
+       CASE WHEN json_type(vp) = 'OBJECT' THEN json_extract_string(vp, '$.quoteType') END AS quote_type,
+       {_KIND_SQL} AS kind,
+       CASE WHEN NOT coalesce(json_type(vp) = 'OBJECT', false) THEN 'bad_json'
+            WHEN {_KIND_SQL} = 'rejected' THEN 'quote_type' END AS reason
+FROM (SELECT *, {_VALID_SQL} FROM profile_payloads)
+"""
+
+_ENTRIES_SQL = f"""
+WITH one AS (SELECT symbol, fetched_at, max(payload) AS payload FROM profile_payloads GROUP BY symbol, fetched_at),
+routed AS (SELECT symbol, fetched_at, payload, {_KIND_SQL} AS kind FROM (SELECT *, {_VALID_SQL} FROM one)),
+kept AS (SELECT * FROM routed WHERE kind IN ('stock', 'etf')),
+entries AS (
+  SELECT k.symbol, k.fetched_at, k.kind, k.payload, j.key AS raw_key, j.type AS jtype, j.value AS jvalue
+  FROM kept k, json_each(k.payload) j
+)
+SELECT symbol, fetched_at, kind, payload, jtype, jvalue,
+       lower(CASE WHEN kind = 'stock' AND raw_key = '52WeekChange' THEN 'WeekChange52' ELSE raw_key END) AS field
+FROM entries
+WHERE NOT ((kind = 'stock' AND raw_key IN ('companyOfficers', 'address2', 'fax'))
+           OR (kind = 'etf' AND raw_key IN ('phone', 'trailingPegRatio')))
+"""
+
+CLEAN_PROFILE_KEYS_SQL = f"""
+SELECT symbol, fetched_at, kind, field, jtype <> 'NULL' AS has_value FROM ({_ENTRIES_SQL})
+"""
+
+_VALUES_SQL = f"""
+SELECT symbol, fetched_at, kind, field, payload,
+       CASE WHEN jtype IN ('BIGINT', 'UBIGINT') AND field <> 'exdividenddate' THEN CAST(json_extract_string(jvalue, '$') AS DOUBLE)
+            WHEN jtype = 'DOUBLE' THEN round_even(CAST(json_extract_string(jvalue, '$') AS DOUBLE) * 1000, 0) / 1000
+       END AS num_value,
+       CASE WHEN jtype = 'VARCHAR' AND json_extract_string(jvalue, '$') <> 'Infinity'
+            THEN json_extract_string(jvalue, '$') END AS text_value,
+       CASE WHEN jtype IN ('BIGINT', 'UBIGINT') AND field = 'exdividenddate'
+            THEN CAST(make_timestamp(CAST(json_extract_string(jvalue, '$') AS BIGINT) * 1000000) AS DATE) END AS date_value,
+       CASE WHEN jtype IN ('BIGINT', 'UBIGINT') AND field = 'exdividenddate' THEN 'date'
+            WHEN jtype IN ('BIGINT', 'UBIGINT') THEN 'bigint'
+            WHEN jtype = 'DOUBLE' THEN 'double'
+            WHEN jtype = 'VARCHAR' AND json_extract_string(jvalue, '$') <> 'Infinity' THEN 'string' END AS value_kind
+FROM ({_ENTRIES_SQL})
+WHERE field <> 'symbol' AND jtype NOT IN ('OBJECT', 'ARRAY', 'BOOLEAN')
+"""
+
+NORMALIZE_PROFILE_VALUES_SQL = f"""
+SELECT symbol, fetched_at, kind, field, num_value, text_value, date_value FROM ({_VALUES_SQL})
+"""
+
+INFER_PROFILE_SCHEMA_SQL = f"""
+WITH v AS ({_VALUES_SQL}),
+t AS (
+  SELECT kind, field,
+         CASE WHEN bool_or(value_kind = 'string') THEN 'string'
+              WHEN bool_or(value_kind = 'date') THEN 'date'
+              WHEN bool_or(value_kind = 'double') THEN 'double'
+              WHEN bool_or(value_kind = 'bigint') THEN 'bigint'
+              ELSE 'string' END AS data_type,
+         count(*) AS n_rows
+  FROM v GROUP BY kind, field
+)
+SELECT * FROM t
+UNION ALL
+SELECT 'stock', 'grossprofits', 'double', 0
+WHERE NOT EXISTS (SELECT 1 FROM t WHERE kind = 'stock' AND field = 'grossprofits')
+"""
+
+UPSERT_STOCK_PROFILES_SQL = f"""
+WITH v AS ({_VALUES_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY symbol, field ORDER BY fetched_at DESC, payload DESC) AS rn
+      FROM v WHERE kind = 'stock')
+SELECT symbol, field, num_value, text_value, date_value FROM r WHERE rn = 1
+"""
+
+UPSERT_ETF_PROFILES_SQL = f"""
+WITH v AS ({_VALUES_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY symbol, field ORDER BY fetched_at DESC, payload DESC) AS rn
+      FROM v WHERE kind = 'etf'
+        AND (num_value IS NOT NULL OR text_value IS NOT NULL OR date_value IS NOT NULL))
+SELECT symbol, field, num_value, text_value, date_value FROM r WHERE rn = 1
+"""

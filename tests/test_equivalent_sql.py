@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from marketpulse.operators import bars, cashtags, indicators, posts, views
+from marketpulse.operators import bars, cashtags, indicators, posts, profiles, views
 from marketpulse.plans import queries
 
 TABLES = ["post_topic", "forum_posts", "listings", "daily_bars", "profile_payloads", "market_holidays"]
@@ -29,6 +29,12 @@ CASES = {
     "posts_to_wire": (queries.posts_to_wire, posts.POSTS_TO_WIRE_SQL),
     "top_posts": (queries.top_posts, posts.TOP_POSTS_SQL),
     "symbol_dictionary": (queries.symbol_dictionary, cashtags.SYMBOL_DICTIONARY_SQL),
+    "route_profiles": (queries.route_profiles, profiles.ROUTE_PROFILES_SQL),
+    "clean_profile_keys": (queries.clean_profile_keys, profiles.CLEAN_PROFILE_KEYS_SQL),
+    "normalize_profile_values": (queries.normalize_profile_values, profiles.NORMALIZE_PROFILE_VALUES_SQL),
+    "infer_profile_schema": (queries.infer_profile_schema, profiles.INFER_PROFILE_SCHEMA_SQL),
+    "upsert_stock_profiles": (queries.upsert_stock_profiles, profiles.UPSERT_STOCK_PROFILES_SQL),
+    "upsert_etf_profiles": (queries.upsert_etf_profiles, profiles.UPSERT_ETF_PROFILES_SQL),
 }
 
 
