@@ -25,8 +25,8 @@ def short_decimal_text(col: Column | str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     one_place = F.abs(c * 10 - F.rint(c * 10)) < F.lit(1e-6)
-    return F.when(c.isNull(), None).when(one_place, F.format_string("%.1f", c)).otherwise(
-        F.format_string("%.2f", c)
+    return F.when(c.isNull(), None).when(one_place, F.format_string("%.1f", c)).when(
+        c.isNotNull(), F.format_string("%.2f", c)
     )
 
 

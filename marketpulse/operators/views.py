@@ -152,7 +152,8 @@ def _as_text(card: DataFrame, field: str) -> Column:
     dtype = card.schema[field].dataType.simpleString()
     c = F.col(f"`{field}`")
     if dtype == "double":
-        text = F.format_string("%.2f", c)
+        # format_string would print a null as text, so nulls are kept out of it.
+        text = F.when(c.isNotNull(), F.format_string("%.2f", c))
     else:
         text = c.cast("string")
     return F.coalesce(text, F.lit(""))
@@ -231,3 +232,63 @@ EXCLUDE_CLOSED_DAYS_SQL = f"""
 SELECT ticker, date, open, high, low, close, volume FROM ({FILL_BUSINESS_DAYS_SQL})
 WHERE isodow(date) <= 5 AND date NOT IN (SELECT date FROM market_holidays WHERE date IS NOT NULL)
 """
+
+
+def _card_sql(long_sql: str, fields: list[str], thousands: list[str], whole: list[str], text: list[str], dates: list[str]) -> str:
+    """Equivalent SQL of a card: one conditional aggregate per field over the long profile rows."""
+    cols = []
+    for f in fields:
+        present = f"max(CASE WHEN field = '{f}' THEN 1 END) = 1"
+        num = f"max(CASE WHEN field = '{f}' THEN num_value END)"
+        if f in thousands:
+            expr = f"CASE WHEN {present} THEN coalesce(format('{{:,}}', CAST(trunc({num}) AS BIGINT)), '') END"
+        elif f in whole:
+            expr = f"CAST(trunc({num}) AS BIGINT)"
+        elif f in text:
+            expr = f"max(CASE WHEN field = '{f}' THEN text_value END)"
+        elif f in dates:
+            expr = f"strftime(max(CASE WHEN field = '{f}' THEN date_value END), '%d/%m/%Y')"
+        else:
+            expr = f"round_even({num} * 100, 0) / 100"
+        cols.append(f"{expr} AS {f}")
+    return f"SELECT symbol, {', '.join(cols)} FROM ({long_sql}) GROUP BY symbol"
+
+
+def _card_rows_sql(card_sql: str, fields: list[str], kind: str, doubles: list[str], exclude: str | None) -> str:
+    parts = []
+    for i, f in enumerate(fields, start=1):
+        value = f"printf('%.2f', {f})" if f in doubles else f"CAST({f} AS VARCHAR)"
+        parts.append(f"SELECT symbol, '{kind}' AS kind, {i} AS position, '{f}' AS field, coalesce({value}, '') AS value FROM c")
+    where = f" WHERE symbol NOT IN (SELECT symbol FROM ({exclude}))" if exclude else ""
+    return f"WITH c AS (SELECT * FROM ({card_sql}){where}) " + " UNION ALL ".join(parts)
+
+
+def _equivalent_card_sql():
+    from marketpulse.operators.profiles import UPSERT_ETF_PROFILES_SQL, UPSERT_STOCK_PROFILES_SQL
+
+    stock = _card_sql(UPSERT_STOCK_PROFILES_SQL, STOCK_CARD_FIELDS, STOCK_THOUSANDS, STOCK_WHOLE, STOCK_TEXT, STOCK_DATES)
+    etf = _card_sql(UPSERT_ETF_PROFILES_SQL, ETF_CARD_FIELDS, ETF_THOUSANDS, [], [], [])
+    stock_doubles = [f for f in STOCK_CARD_FIELDS if f not in STOCK_THOUSANDS + STOCK_WHOLE + STOCK_TEXT + STOCK_DATES]
+    etf_doubles = [f for f in ETF_CARD_FIELDS if f not in ETF_THOUSANDS]
+    rows = (
+        _card_rows_sql(stock, STOCK_CARD_FIELDS, "stock", stock_doubles, None)
+        + " UNION ALL SELECT * FROM ("
+        + _card_rows_sql(etf, ETF_CARD_FIELDS, "etf", etf_doubles, stock)
+        + ")"
+    )
+    texts = ", ".join(
+        f"max(CASE WHEN field = '{f}' THEN text_value END) AS {f}" for f in SUMMARY_COLUMNS
+    )
+    stock_cols = ", ".join(f if f in STOCK_SUMMARY else f"NULL AS {f}" for f in SUMMARY_COLUMNS)
+    etf_cols = ", ".join(f if f in ETF_SUMMARY else f"NULL AS {f}" for f in SUMMARY_COLUMNS)
+    summary = f"""
+WITH s AS (SELECT symbol, {texts} FROM ({UPSERT_STOCK_PROFILES_SQL}) GROUP BY symbol),
+e AS (SELECT symbol, {texts} FROM ({UPSERT_ETF_PROFILES_SQL}) GROUP BY symbol)
+SELECT symbol, 'stock' AS kind, {stock_cols} FROM s
+UNION ALL
+SELECT symbol, 'etf' AS kind, {etf_cols} FROM e WHERE symbol NOT IN (SELECT symbol FROM s)
+"""
+    return stock, etf, rows, summary
+
+
+STOCK_CARD_SQL, ETF_CARD_SQL, CARD_ROWS_SQL, PROFILE_SUMMARY_SQL = _equivalent_card_sql()

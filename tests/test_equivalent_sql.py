@@ -35,6 +35,10 @@ CASES = {
     "infer_profile_schema": (queries.infer_profile_schema, profiles.INFER_PROFILE_SCHEMA_SQL),
     "upsert_stock_profiles": (queries.upsert_stock_profiles, profiles.UPSERT_STOCK_PROFILES_SQL),
     "upsert_etf_profiles": (queries.upsert_etf_profiles, profiles.UPSERT_ETF_PROFILES_SQL),
+    "stock_card": (queries.stock_card, views.STOCK_CARD_SQL),
+    "etf_card": (queries.etf_card, views.ETF_CARD_SQL),
+    "card_rows": (queries.card_rows, views.CARD_ROWS_SQL),
+    "profile_summary": (queries.profile_summary, views.PROFILE_SUMMARY_SQL),
 }
 
 
