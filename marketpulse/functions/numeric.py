@@ -18,6 +18,17 @@ def round_half_even(col: Column | str, places: int) -> Column:
     return F.rint(c * F.lit(scale)) / F.lit(scale)
 
 
+def round_computed(col: Column | str, places: int) -> Column:
+    """Half-even rounding of a computed value, first cleared of float noise.
+
+    Sums and means taken in a different order differ in the last bits, which
+    decides a tie such as 71.4125 either way. Rounding to 9 decimals first maps
+    both to the same double, so the result no longer depends on partitioning.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return round_half_even(F.round(c, 9), places)
+
+
 def short_decimal_text(col: Column | str) -> Column:
     """The fewest decimals, one or two, that show a value already rounded to 2 places.
 

@@ -150,8 +150,10 @@ FROM r
 
 CLEAN_BARS_SQL = f"SELECT * EXCLUDE (status) FROM ({VALIDATE_BARS_SQL}) WHERE status = 'ok'"
 
-FILL_BUSINESS_DAYS_SQL = f"""
-WITH clean AS ({CLEAN_BARS_SQL}),
+def fill_sql(clean_sql: str) -> str:
+    """Equivalent SQL of the business-day fill over any clean-bars query."""
+    return f"""
+WITH clean AS ({clean_sql}),
 rng AS (SELECT ticker, min(date) AS lo, max(date) AS hi FROM clean GROUP BY ticker),
 days AS (
   SELECT ticker, CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS d
@@ -162,6 +164,9 @@ FROM (SELECT * FROM days WHERE isodow(d) <= 5) w
 ASOF JOIN clean c ON w.ticker = c.ticker AND w.d >= c.date
 """
 
+
+FILL_BUSINESS_DAYS_SQL = fill_sql(CLEAN_BARS_SQL)
+
 CALENDAR_PARTS_SQL = f"""
 SELECT ticker, date, close, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
        CAST(day(date) AS INTEGER) AS day, CAST(week(date) AS INTEGER) AS week,

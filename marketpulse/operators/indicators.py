@@ -145,12 +145,11 @@ def indicator_table(filled: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
     return out.select("ticker", "date", *BAR_COLUMNS, *INDICATOR_COLUMNS)
 
 
-# Equivalent SQL (DuckDB) for the bands over the filled series.
-def _bands_sql() -> str:
-    from marketpulse.operators.bars import FILL_BUSINESS_DAYS_SQL
-
+# Equivalent SQL (DuckDB). Each builder takes the SQL of a filled series, so the
+# same checks cover full histories and cut ones.
+def _bands_sql(filled_sql: str) -> str:
     return f"""
-WITH f AS ({FILL_BUSINESS_DAYS_SQL}),
+WITH f AS ({filled_sql}),
 w AS (
   SELECT ticker, date,
          row_number() OVER (PARTITION BY ticker ORDER BY date) AS rn,
@@ -166,20 +165,12 @@ FROM w
 """
 
 
-BOLLINGER_BANDS_SQL = _bands_sql()
-
-
-# Equivalent SQL (DuckDB) for the smoothed series, written as recursive CTEs that
-# step through each ticker's filled rows one at a time: a different method from
-# the vectorised kernel above.
-def _filled_numbered() -> str:
-    from marketpulse.operators.bars import FILL_BUSINESS_DAYS_SQL
-
+def _filled_numbered(filled_sql: str) -> str:
     return f"""f AS MATERIALIZED (
   SELECT ticker, date, high, low, close,
          lag(close) OVER (PARTITION BY ticker ORDER BY date) AS prev_close,
          row_number() OVER (PARTITION BY ticker ORDER BY date) AS rn
-  FROM ({FILL_BUSINESS_DAYS_SQL}))"""
+  FROM ({filled_sql}))"""
 
 
 def _ema_cte(name: str, n: int, src: str = "f", value: str = "close", start: int = 1) -> str:
@@ -208,8 +199,9 @@ def _rma_cte(name: str, n: int, src: str, value: str) -> str:
   FROM {name} p JOIN {src} s ON s.ticker = p.ticker AND s.rn = p.rn + 1)"""
 
 
-EMA_SQL = f"""
-WITH RECURSIVE {_filled_numbered()},
+def _ema_sql(filled_sql: str) -> str:
+    return f"""
+WITH RECURSIVE {_filled_numbered(filled_sql)},
 {_ema_cte("e21", 21)},
 {_ema_cte("e50", 50)},
 {_ema_cte("e200", 200)}
@@ -217,8 +209,9 @@ SELECT f.ticker, f.date, e21.e AS ema_21, e50.e AS ema_50, e200.e AS ema_200
 FROM f LEFT JOIN e21 USING (ticker, rn) LEFT JOIN e50 USING (ticker, rn) LEFT JOIN e200 USING (ticker, rn)
 """
 
-RSI_SQL = f"""
-WITH RECURSIVE {_filled_numbered()},
+def _rsi_sql(filled_sql: str) -> str:
+    return f"""
+WITH RECURSIVE {_filled_numbered(filled_sql)},
 d AS MATERIALIZED (
   SELECT ticker, rn, date,
          CASE WHEN prev_close IS NOT NULL THEN greatest(close - prev_close, 0) END AS g,
@@ -232,8 +225,9 @@ SELECT d.ticker, d.date,
 FROM d JOIN rg USING (ticker, rn) JOIN rl USING (ticker, rn)
 """
 
-ATR_SQL = f"""
-WITH RECURSIVE {_filled_numbered()},
+def _atr_sql(filled_sql: str) -> str:
+    return f"""
+WITH RECURSIVE {_filled_numbered(filled_sql)},
 t AS MATERIALIZED (
   SELECT ticker, rn, date,
          CASE WHEN high IS NULL OR low IS NULL OR prev_close IS NULL THEN NULL
@@ -244,8 +238,9 @@ SELECT t.ticker, t.date, CASE WHEN ra.cnt >= 14 THEN ra.num / ra.den END AS atr
 FROM t JOIN ra USING (ticker, rn)
 """
 
-MACD_HIST_SQL = f"""
-WITH RECURSIVE {_filled_numbered()},
+def _macd_sql(filled_sql: str) -> str:
+    return f"""
+WITH RECURSIVE {_filled_numbered(filled_sql)},
 {_ema_cte("e12", 12)},
 {_ema_cte("e26", 26)},
 m AS MATERIALIZED (
@@ -254,3 +249,35 @@ m AS MATERIALIZED (
 SELECT f.ticker, f.date, m.m - sig.e AS macd_hist
 FROM f LEFT JOIN m USING (ticker, rn) LEFT JOIN sig USING (ticker, rn)
 """
+
+
+def indicator_table_sql(filled_sql: str, min_rows: int = MIN_ROWS) -> str:
+    """Equivalent SQL of the full indicator table over a filled series."""
+    return f"""
+WITH fb AS MATERIALIZED ({filled_sql}),
+n AS (SELECT ticker FROM fb GROUP BY ticker HAVING count(*) >= {min_rows})
+SELECT fb.ticker, fb.date, fb.open, fb.high, fb.low, fb.close, fb.volume,
+       r.rsi, m.macd_hist, e.ema_21, e.ema_50, e.ema_200, a.atr, b.bb_lower, b.bb_mid, b.bb_upper
+FROM fb JOIN n USING (ticker)
+JOIN ({_rsi_sql("SELECT * FROM fb")}) r USING (ticker, date)
+JOIN ({_macd_sql("SELECT * FROM fb")}) m USING (ticker, date)
+JOIN ({_ema_sql("SELECT * FROM fb")}) e USING (ticker, date)
+JOIN ({_atr_sql("SELECT * FROM fb")}) a USING (ticker, date)
+JOIN ({_bands_sql("SELECT * FROM fb")}) b USING (ticker, date)
+"""
+
+
+def _full_history_sql():
+    from marketpulse.operators.bars import FILL_BUSINESS_DAYS_SQL
+
+    return (
+        _bands_sql(FILL_BUSINESS_DAYS_SQL),
+        _ema_sql(FILL_BUSINESS_DAYS_SQL),
+        _rsi_sql(FILL_BUSINESS_DAYS_SQL),
+        _atr_sql(FILL_BUSINESS_DAYS_SQL),
+        _macd_sql(FILL_BUSINESS_DAYS_SQL),
+        indicator_table_sql(FILL_BUSINESS_DAYS_SQL),
+    )
+
+
+BOLLINGER_BANDS_SQL, EMA_SQL, RSI_SQL, ATR_SQL, MACD_HIST_SQL, INDICATOR_TABLE_SQL = _full_history_sql()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketpulse.functions.dates import is_weekday
 from marketpulse.functions.joins import bounded_broadcast
-from marketpulse.functions.numeric import round_half_even, short_decimal_text, thousands_text
+from marketpulse.functions.numeric import round_computed, round_half_even, short_decimal_text, thousands_text
 from marketpulse.operators.bars import FILL_BUSINESS_DAYS_SQL
 from marketpulse.operators.profiles import profile_kinds
 from marketpulse.sources.tables import BAR_COLUMNS, INDICATOR_COLUMNS
@@ -52,7 +52,7 @@ def indicator_series(indicators: DataFrame, places: int = 3) -> DataFrame:
     """Indicator rows with every double rounded half to even at ``places``, in date order per ticker."""
     doubles = BAR_COLUMNS + INDICATOR_COLUMNS
     return indicators.select(
-        "ticker", "date", *[round_half_even(c, places).alias(c) for c in doubles]
+        "ticker", "date", *[round_computed(c, places).alias(c) for c in doubles]
     ).sortWithinPartitions("ticker", "date")
 
 
@@ -104,7 +104,7 @@ def ticker_chart_series(indicators: DataFrame, holidays: DataFrame, range_: str
     )
     doubles = BAR_COLUMNS + INDICATOR_COLUMNS
     return colours.select(
-        "ticker", "date", *[round_half_even(c, 3).alias(c) for c in doubles], "volume_direction", "macd_direction"
+        "ticker", "date", *[round_computed(c, 3).alias(c) for c in doubles], "volume_direction", "macd_direction"
     )
 
 

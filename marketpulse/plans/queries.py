@@ -539,3 +539,56 @@ def ticker_info_card(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card rows of every mentioned ticker, stock table first."""
     lookup = prof_ops.lookup_profile(_tickers(spark, data_dir), _stock(spark, data_dir), _etf(spark, data_dir))
     return views.ticker_info_card(lookup, _cards(spark, data_dir))
+
+
+# ---- equivalent SQL (DuckDB) of the standard instances above --------------------
+
+def _equivalent_sql() -> dict[str, str]:
+    from marketpulse.operators.bars import CLEAN_BARS_SQL, fill_sql
+    from marketpulse.operators.indicators import INDICATOR_TABLE_SQL, indicator_table_sql
+
+    doubles = ["open", "high", "low", "close", "volume", "rsi", "macd_hist", "ema_21", "ema_50", "ema_200",
+               "atr", "bb_lower", "bb_mid", "bb_upper"]
+    rounded = ", ".join(f"round_even(round({c}, 9) * 1000, 0) / 1000 AS {c}" for c in doubles)
+    series = f"SELECT ticker, date, {rounded} FROM ({INDICATOR_TABLE_SQL})"
+    macd = f"""SELECT ticker, date, macd_hist, CASE WHEN macd_hist >= 0 THEN 'green' ELSE 'red' END AS direction
+FROM ({INDICATOR_TABLE_SQL})"""
+    snap_cols = ", ".join(["close", "volume", "rsi", "macd_hist", "ema_21", "ema_50", "ema_200", "atr",
+                           "bb_lower", "bb_mid", "bb_upper"])
+    snapshot = f"""
+WITH t AS ({INDICATOR_TABLE_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS rn
+      FROM t WHERE date <= DATE '{SNAPSHOT_AS_OF}')
+SELECT ticker, date, {snap_cols} FROM r WHERE rn = 1
+"""
+    chart = f"""
+WITH t AS ({INDICATOR_TABLE_SQL}),
+a AS (SELECT ticker, max(date) AS anchor FROM t GROUP BY ticker)
+SELECT t.ticker, t.date, {", ".join(f"round_even(round(t.{c}, 9) * 1000, 0) / 1000 AS {c}" for c in doubles)},
+       CASE WHEN t.open - t.close <= 0 THEN 'green' ELSE 'red' END AS volume_direction,
+       CASE WHEN t.macd_hist >= 0 THEN 'green' ELSE 'red' END AS macd_direction
+FROM t JOIN a USING (ticker)
+WHERE t.date > CAST(a.anchor - INTERVAL 6 MONTH AS DATE) AND isodow(t.date) <= 5
+  AND t.date NOT IN (SELECT date FROM market_holidays WHERE date IS NOT NULL)
+"""
+    stored = indicator_table_sql(fill_sql(f"SELECT * FROM ({CLEAN_BARS_SQL}) WHERE date <= DATE '{INDICATORS_SPLIT}'"))
+    fresh = indicator_table_sql(fill_sql(
+        f"SELECT * FROM ({CLEAN_BARS_SQL}) WHERE date > DATE '{FRESH_FROM}' AND date <= DATE '{MARKET_AS_OF}'"
+    ))
+    upsert = f"""
+WITH s AS ({stored}), n AS ({fresh})
+SELECT * FROM n
+UNION ALL
+SELECT s.* FROM s ANTI JOIN n ON s.ticker = n.ticker AND s.date = n.date
+"""
+    return {
+        "indicator_table": INDICATOR_TABLE_SQL,
+        "indicator_series": series,
+        "macd_direction": macd,
+        "latest_indicator_snapshot": snapshot,
+        "ticker_chart_series": chart,
+        "upsert_indicators": upsert,
+    }
+
+
+EQUIVALENT_SQL = _equivalent_sql()

@@ -39,6 +39,7 @@ CASES = {
     "etf_card": (queries.etf_card, views.ETF_CARD_SQL),
     "card_rows": (queries.card_rows, views.CARD_ROWS_SQL),
     "profile_summary": (queries.profile_summary, views.PROFILE_SUMMARY_SQL),
+    **{name: (getattr(queries, name), sql) for name, sql in queries.EQUIVALENT_SQL.items()},
 }
 
 
