@@ -241,8 +241,8 @@ def wide_profiles(long: DataFrame, schema: DataFrame, kind: str) -> DataFrame:
 # Equivalent SQL (DuckDB, with its own JSON reader) used by the tests.
 # ``vp`` is the payload when it is valid JSON, else null, so no JSON function
 # ever sees malformed text.
-_VALID_SQL = "CASE WHEN json_valid(payload) THEN payload END AS vp"
-_KIND_SQL = """CASE WHEN coalesce(json_type(vp) = 'OBJECT', false)
+VALID_PAYLOAD_SQL = "CASE WHEN json_valid(payload) THEN payload END AS vp"
+PROFILE_KIND_SQL = """CASE WHEN coalesce(json_type(vp) = 'OBJECT', false)
                     AND json_extract_string(vp, '$.quoteType') = 'EQUITY' THEN 'stock'
                WHEN coalesce(json_type(vp) = 'OBJECT', false)
                     AND json_extract_string(vp, '$.quoteType') = 'ETF' THEN 'etf'
@@ -251,15 +251,15 @@ _KIND_SQL = """CASE WHEN coalesce(json_type(vp) = 'OBJECT', false)
 ROUTE_PROFILES_SQL = f"""
 SELECT symbol, fetched_at,
        CASE WHEN json_type(vp) = 'OBJECT' THEN json_extract_string(vp, '$.quoteType') END AS quote_type,
-       {_KIND_SQL} AS kind,
+       {PROFILE_KIND_SQL} AS kind,
        CASE WHEN NOT coalesce(json_type(vp) = 'OBJECT', false) THEN 'bad_json'
-            WHEN {_KIND_SQL} = 'rejected' THEN 'quote_type' END AS reason
-FROM (SELECT *, {_VALID_SQL} FROM profile_payloads)
+            WHEN {PROFILE_KIND_SQL} = 'rejected' THEN 'quote_type' END AS reason
+FROM (SELECT *, {VALID_PAYLOAD_SQL} FROM profile_payloads)
 """
 
 _ENTRIES_SQL = f"""
 WITH one AS (SELECT symbol, fetched_at, max(payload) AS payload FROM profile_payloads GROUP BY symbol, fetched_at),
-routed AS (SELECT symbol, fetched_at, payload, {_KIND_SQL} AS kind FROM (SELECT *, {_VALID_SQL} FROM one)),
+routed AS (SELECT symbol, fetched_at, payload, {PROFILE_KIND_SQL} AS kind FROM (SELECT *, {VALID_PAYLOAD_SQL} FROM one)),
 kept AS (SELECT * FROM routed WHERE kind IN ('stock', 'etf')),
 entries AS (
   SELECT k.symbol, k.fetched_at, k.kind, k.payload, j.key AS raw_key, j.type AS jtype, j.value AS jvalue

@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from marketpulse.operators import bars, cashtags, indicators, posts, profiles, views
-from marketpulse.plans import queries
+from marketpulse.plans import equivalent_sql, queries
 
 TABLES = ["post_topic", "forum_posts", "listings", "daily_bars", "profile_payloads", "market_holidays"]
 
@@ -40,6 +40,7 @@ CASES = {
     "card_rows": (queries.card_rows, views.CARD_ROWS_SQL),
     "profile_summary": (queries.profile_summary, views.PROFILE_SUMMARY_SQL),
     **{name: (getattr(queries, name), sql) for name, sql in queries.EQUIVALENT_SQL.items()},
+    **{name: (getattr(queries, name), sql) for name, sql in equivalent_sql.EQUIVALENT_SQL.items()},
 }
 
 
