@@ -9,8 +9,9 @@ plain SQL over that result, written independently of the Spark operators.
 
 from __future__ import annotations
 
-from marketpulse.operators.bars import CLEAN_BARS_SQL, FILL_BUSINESS_DAYS_SQL
-from marketpulse.operators.indicators import BOLLINGER_BANDS_SQL, INDICATOR_TABLE_SQL
+from marketpulse.operators.bars import CLEAN_BARS_SQL, FILL_BUSINESS_DAYS_SQL, fill_sql
+from marketpulse.operators.indicators import BOLLINGER_BANDS_SQL, INDICATOR_TABLE_SQL, indicator_table_sql
+from marketpulse.operators.posts import POSTS_TO_WIRE_SQL
 from marketpulse.operators.profiles import (
     PROFILE_KIND_SQL,
     UPSERT_ETF_PROFILES_SQL,
@@ -309,3 +310,32 @@ EQUIVALENT_SQL = {
     "price_history": PRICE_HISTORY_SQL,
     "topic_scan_from_offsets": TOPIC_SCAN_FROM_OFFSETS_SQL,
 }
+
+
+def _varint_hex(n: str) -> str:
+    """Hex text of the little-endian base-128 varint of a non-negative number (below 2^35)."""
+    parts = []
+    for k in range(5):
+        rest = f"(({n}) >> {7 * k})"
+        more = f"(({n}) >> {7 * (k + 1)}) > 0"
+        byte = f"printf('%02x', ({rest} & 127) | CASE WHEN {more} THEN 128 ELSE 0 END)"
+        parts.append(byte if k == 0 else f"CASE WHEN {rest} > 0 THEN {byte} ELSE '' END")
+    return " || ".join(parts)
+
+
+def _encode_sql() -> str:
+    body = " || ".join(f"{_varint_hex(f'2 * octet_length(encode({f}))')} || hex(encode({f}))" for f in FIELDS)
+    return f"""
+SELECT id, fetched_at, encode(author) AS key, unhex('0000000001' || {body}) AS value
+FROM ({POSTS_TO_WIRE_SQL})
+"""
+
+
+ENCODE_POST_FRAMES_SQL = _encode_sql()
+
+# The market job's indicator rows: one year to 2024-12-31 of the mentioned tickers,
+# cut first, then filled and computed.
+MARKET_REFRESH_SQL = indicator_table_sql(fill_sql(PRICE_HISTORY_SQL))
+
+EQUIVALENT_SQL["encode_post_frames"] = ENCODE_POST_FRAMES_SQL
+EQUIVALENT_SQL["market_refresh"] = MARKET_REFRESH_SQL
