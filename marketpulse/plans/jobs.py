@@ -7,6 +7,7 @@ import logging
 import time
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -116,26 +117,46 @@ def market_refresh(
     cut to the period first, then filled and turned into indicators, and upserted
     by (ticker, date). Rerunning with the same inputs rewrites identical tables.
     """
-    tickers = cashtags.mentioned_tickers(posts_table)
+    # The ticker list (bounded by the symbol dictionary) feeds three branches, so
+    # it is computed once and held in memory and disk.
+    tickers = cashtags.mentioned_tickers(posts_table).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # Profiles and prices touch different tables, so the two branches are
+        # submitted as concurrent Spark jobs; an error in either is raised here.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            prof = pool.submit(_refresh_profiles, spark, tickers, payloads, tables_root)
+            ind = pool.submit(_refresh_indicators, spark, tickers, bars, tables_root, as_of, period)
+            prof.result()
+            return ind.result()
+    finally:
+        tickers.unpersist()
 
-    wanted = payloads.join(
-        tickers.select(F.col("ticker").alias("symbol")), "symbol", "left_semi"
-    )
-    values = profiles.profile_values(wanted)
-    stock_tbl = VersionedTable(spark, f"{tables_root}/stock_profiles", PROFILE_LONG_SCHEMA)
-    etf_tbl = VersionedTable(spark, f"{tables_root}/etf_profiles", PROFILE_LONG_SCHEMA)
-    stock = stock_tbl.replace(profile_merge(stock_tbl.read(), values, "stock"), note="stock profiles")
-    etf = etf_tbl.replace(profile_merge(etf_tbl.read(), values, "etf"), note="etf profiles")
-    schema = profiles.infer_profile_schema(values)
-    for kind, long in (("stock", stock), ("etf", etf)):
-        wide = profiles.wide_profiles(long, schema, kind)
-        VersionedTable(spark, f"{tables_root}/{kind}_profiles_wide").replace(wide, note="wide view")
+
+def _refresh_profiles(spark: SparkSession, tickers: DataFrame, payloads: DataFrame, tables_root: str) -> None:
+    wanted = payloads.join(tickers.select(F.col("ticker").alias("symbol")), "symbol", "left_semi")
+    # Parsed values feed two merges and the schema inference: parse once.
+    values = profiles.profile_values(wanted).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stock_tbl = VersionedTable(spark, f"{tables_root}/stock_profiles", PROFILE_LONG_SCHEMA)
+        etf_tbl = VersionedTable(spark, f"{tables_root}/etf_profiles", PROFILE_LONG_SCHEMA)
+        stock = stock_tbl.replace(profile_merge(stock_tbl.read(), values, "stock"), note="stock profiles")
+        etf = etf_tbl.replace(profile_merge(etf_tbl.read(), values, "etf"), note="etf profiles")
+        schema = profiles.infer_profile_schema(values)
+        for kind, long in (("stock", stock), ("etf", etf)):
+            wide = profiles.wide_profiles(long, schema, kind)
+            VersionedTable(spark, f"{tables_root}/{kind}_profiles_wide").replace(wide, note="wide view")
+    finally:
+        values.unpersist()
 
     report = profiles.mentioned_profiles(tickers, payloads).where(F.col("kind").isin("rejected", "missing"))
     report_path = f"{tables_root}/profile_report/run={uuid.uuid4().hex[:12]}"
     report.write.mode("errorifexists").parquet(report_path)
     log_counts(spark.read.parquet(report_path), "kind", "mentioned tickers without a usable profile")
 
+
+def _refresh_indicators(
+    spark: SparkSession, tickers: DataFrame, bars: DataFrame, tables_root: str, as_of, period: str
+) -> DataFrame:
     clean = bars_ops.clean_bars(bars)
     cut = bars_ops.price_history(clean, tickers, period, as_of)
     new_rows = indicators.indicator_table(bars_ops.fill_business_days(cut))
