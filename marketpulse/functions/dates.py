@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,3 +49,29 @@ def period_start(as_of: Column, period: str) -> Column | None:
     if p.endswith("d"):
         return F.date_sub(as_of, int(p[:-1]))
     raise ValueError(f"unknown period {period!r}; use 1d 5d 1mo 3mo 6mo 1y 2y 5y 10y ytd max")
+
+
+def utc_date(col: Column | str) -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_c(col)) / 86400).cast("int"))
+
+
+def epoch_to_utc_date(seconds: Column) -> Column:
+    """UTC calendar date of epoch seconds, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))
+
+
+def utc_timestamp(value: str | dt.datetime) -> Column:
+    """A timestamp literal read as UTC ('2025-01-01 00:00:00' or a datetime).
+
+    Built with ``make_timestamp(..., 'UTC')`` so the session time zone never
+    shifts it; a value with its own offset is converted to UTC first.
+    """
+    d = value if isinstance(value, dt.datetime) else dt.datetime.fromisoformat(str(value))
+    if d.tzinfo is not None:
+        d = d.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    seconds = d.second + d.microsecond / 1_000_000
+    return F.make_timestamp(
+        F.lit(d.year), F.lit(d.month), F.lit(d.day), F.lit(d.hour), F.lit(d.minute),
+        F.lit(seconds).cast("decimal(8,6)"), F.lit("UTC"),
+    )

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketpulse.functions.dates import next_weekday, prev_weekday
+from marketpulse.functions.dates import next_weekday, prev_weekday, utc_date, utc_timestamp
 from marketpulse.functions.ranking import ranked
 
 NONE_AUTHOR = "None"
@@ -34,7 +34,7 @@ def daily_ticker_mentions(mentions: DataFrame) -> DataFrame:
     """
     return (
         mentions.where(F.col("created_utc").isNotNull())
-        .withColumn("day", F.to_date("created_utc"))
+        .withColumn("day", utc_date("created_utc"))
         .groupBy("ticker", "day")
         .agg(
             F.count(F.lit(1)).alias("n_posts"),
@@ -49,7 +49,7 @@ def ticker_sentiment_daily(mentions: DataFrame, sentiment: DataFrame) -> DataFra
     return (
         mentions.where(F.col("created_utc").isNotNull())
         .join(sentiment.select("id", "title_sentiment"), "id", "left")
-        .withColumn("day", F.to_date("created_utc"))
+        .withColumn("day", utc_date("created_utc"))
         .groupBy("ticker", "day")
         .agg(
             F.count(F.lit(1)).alias("n_posts"),
@@ -87,7 +87,7 @@ def mention_next_day_return(daily: DataFrame, filled: DataFrame) -> DataFrame:
 def post_indicator_context(mentions: DataFrame, indicators: DataFrame) -> DataFrame:
     """Each mention with the ticker's indicator row on the post's UTC day or the last one before."""
     rng = series_range(indicators)
-    day = F.to_date("created_utc")
+    day = utc_date("created_utc")
     asof = F.least(prev_weekday(day), F.col("_last"))
     keyed = mentions.select("ticker", "id", "created_utc").join(rng, "ticker", "left").select(
         "ticker", "id", "created_utc", F.when(day.isNotNull() & (asof >= F.col("_first")), asof).alias("ind_date")
@@ -102,7 +102,7 @@ def post_indicator_context(mentions: DataFrame, indicators: DataFrame) -> DataFr
 
 def trending_tickers(mentions: DataFrame, as_of: str | dt.datetime, window: dt.timedelta, k: int) -> DataFrame:
     """Top ``k`` tickers by posts in (as_of - window, as_of], with the count one window earlier."""
-    end = F.to_timestamp(F.lit(str(as_of)))
+    end = utc_timestamp(as_of)
     secs = int(window.total_seconds())
     start = end - F.make_dt_interval(secs=F.lit(secs))
     prev_start = end - F.make_dt_interval(secs=F.lit(2 * secs))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketpulse.functions.dates import utc_timestamp
 from marketpulse.functions.ranking import ranked
 from marketpulse.sources.frames import WIRE_FIELDS, decode_frames
 
@@ -174,7 +175,7 @@ def top_posts(
         .agg(F.max(F.struct("fetched_at", *cols)).alias("v"))
         .select("id", *[F.col(f"v.{c}").alias(c) for c in cols])
     )
-    end = F.unix_seconds(F.to_timestamp(F.lit(as_of)))
+    end = F.unix_seconds(utc_timestamp(as_of))
     cond = (F.col("subreddit") == F.lit(community)) & (F.col("created_utc") <= end)
     span = TIME_FILTER_SECONDS[time_filter]
     if span is not None:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketpulse.functions.dates import epoch_to_utc_date
 from marketpulse.functions.numeric import round_half_even
 
 # Key changes the stored tables need, per profile kind.
@@ -107,7 +108,7 @@ def profile_values(payloads: DataFrame) -> DataFrame:
         F.when(vk == "string", text).alias("text_value"),
         F.when(
             vk == "date",
-            F.to_date(F.timestamp_seconds(F.expr("try_variant_get(value, '$', 'bigint')"))),
+            epoch_to_utc_date(F.expr("try_variant_get(value, '$', 'bigint')")),
         ).alias("date_value"),
         "payload",
         "value_kind",

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from marketpulse.operators import analytics, bars as bars_ops, cashtags, indicators as ind_ops
 from marketpulse.operators import posts as post_ops, profiles as prof_ops, sentiment as sent_ops, views
 from marketpulse.plans import jobs
+from marketpulse.functions.dates import utc_timestamp
 from marketpulse.session import run_dir
 from marketpulse.sources import frames, tables, topic as topic_ops
 from marketpulse.sources.store import VersionedTable, upsert_by_key
@@ -163,7 +164,7 @@ def latest_post_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts before 2024-07-01 stored first, later messages merged in by id."""
     decoded = _decoded(spark, data_dir)
-    split = F.to_timestamp(F.lit(POSTS_SPLIT_TS))
+    split = utc_timestamp(POSTS_SPLIT_TS)
     old = post_ops.latest_post_versions(decoded.where(F.col("timestamp") < split))
     new = post_ops.latest_post_versions(decoded.where(F.col("timestamp") >= split))
     table = VersionedTable(spark, run_dir(spark, "posts_table"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketpulse.functions.dates import utc_timestamp
 from marketpulse.functions.joins import bounded_broadcast
 from marketpulse.sources.frames import WIRE_FIELDS, frame_value
 
@@ -67,7 +68,7 @@ def plan_publish(encoded: DataFrame, existing: DataFrame, publish_time: str | No
         F.coalesce(F.col("known_partition"), F.pmod(F.hash("key"), F.lit(TOPIC_PARTITIONS))).cast("int"),
     )
     ordered = routed.orderBy("partition", "fetched_at", "id").withColumn("_seq", F.monotonically_increasing_id())
-    ts = F.current_timestamp() if publish_time is None else F.to_timestamp(F.lit(publish_time))
+    ts = F.current_timestamp() if publish_time is None else utc_timestamp(publish_time)
     return ordered.join(bounded_broadcast(base), "partition", "left").select(
         "key", "value", F.lit(TOPIC_NAME).alias("topic"), "partition",
         (F.coalesce(F.col("base"), F.lit(-1)) + 1 + F.col("_seq")).alias("offset"),

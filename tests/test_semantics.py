@@ -201,3 +201,20 @@ def test_caption_shape(spark):
     df = spark.createDataFrame([(("Positive", 97.5),), (("Negative", 97.51),), (("Neutral", 100.0),)], "s struct<label:string,score:double>")
     got = [r[0] for r in df.select(views.caption(F.col("s"))).collect()]
     assert got == ["Positive, 97.5 %", "Negative, 97.51 %", "Neutral, 100.0 %"]
+
+
+def test_results_ignore_session_time_zone(spark, data_root):
+    import os
+
+    from marketpulse.plans import queries
+
+    d = os.path.join(data_root, "sf0.001")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        tokyo = sorted(tuple(r) for r in queries.daily_ticker_mentions(spark, d).collect())
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = sorted(tuple(r) for r in queries.daily_ticker_mentions(spark, d).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert tokyo == utc
