@@ -50,9 +50,11 @@ def enrich_posts(decoded: DataFrame, listings: DataFrame, factory: ClassifierFac
     return with_sentiment(tagged, factory).select(*POSTS_SCHEMA.fieldNames())
 
 
-def write_quarantine(decoded: DataFrame, quarantine_path: str) -> None:
-    bad = posts.quarantine_frames(decoded)
-    bad.write.mode("append").parquet(quarantine_path)
+def write_quarantine(decoded: DataFrame, quarantine_path: str) -> str:
+    """Write this run's undecodable messages to their own folder below ``quarantine_path``."""
+    path = f"{quarantine_path.rstrip('/')}/run={uuid.uuid4().hex[:12]}"
+    posts.quarantine_frames(decoded).write.mode("errorifexists").parquet(path)
+    return path
 
 
 def merge_posts(table: VersionedTable, new_posts: DataFrame) -> DataFrame:
@@ -74,15 +76,18 @@ def posts_ingest(
 
     The decoded topic feeds both the quarantine and the posts, so it is persisted
     (memory and disk) rather than decoded twice; a lost executor recomputes its
-    blocks from lineage.
+    blocks from lineage. The quarantine write and the posts upsert run as
+    concurrent Spark jobs.
     """
     messages = topic_ops.scan_topic(topic, starting_offsets)
     decoded = decode_frames(messages).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_quarantine(decoded, quarantine_path)
-        log_counts(posts.quarantine_frames(decoded), "reason", "quarantined frames per reason")
         table = VersionedTable(spark, table_root, POSTS_SCHEMA)
-        return merge_posts(table, enrich_posts(decoded, listings, factory))
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            bad = pool.submit(write_quarantine, decoded, quarantine_path)
+            stored = pool.submit(merge_posts, table, enrich_posts(decoded, listings, factory))
+            log_counts(spark.read.parquet(bad.result()), "reason", "quarantined frames per reason")
+            return stored.result()
     finally:
         decoded.unpersist()
 
