@@ -84,6 +84,30 @@ def mention_next_day_return(daily: DataFrame, filled: DataFrame) -> DataFrame:
     return out.select("ticker", "day", "n_posts", "close_day", "next_close", ret.alias("ret"))
 
 
+def mention_return_correlation(pairs: DataFrame, min_days: int = 3) -> DataFrame:
+    """Per ticker, the Pearson correlation of daily mentions with next-day returns.
+
+    ``pairs`` is the output of ``mention_next_day_return``. Days without a return
+    are left out; tickers with fewer than ``min_days`` such days get no
+    correlation (null), and a constant series gives null too.
+    """
+    usable = pairs.where(F.col("ret").isNotNull())
+    return usable.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("n_days"),
+        F.sum("n_posts").alias("n_posts"),
+        F.avg("ret").alias("mean_ret"),
+        F.covar_pop(F.col("n_posts").cast("double"), F.col("ret")).alias("_cov"),
+        F.stddev_pop(F.col("n_posts").cast("double")).alias("_sx"),
+        F.stddev_pop("ret").alias("_sy"),
+    ).select(
+        "ticker", "n_days", "n_posts", "mean_ret",
+        # A constant series has no correlation: the division gives null, not an error.
+        F.when(
+            F.col("n_days") >= min_days, F.try_divide(F.col("_cov"), F.col("_sx") * F.col("_sy"))
+        ).alias("corr"),
+    )
+
+
 def post_indicator_context(mentions: DataFrame, indicators: DataFrame) -> DataFrame:
     """Each mention with the ticker's indicator row on the post's UTC day or the last one before."""
     rng = series_range(indicators)

@@ -337,5 +337,14 @@ ENCODE_POST_FRAMES_SQL = _encode_sql()
 # cut first, then filled and computed.
 MARKET_REFRESH_SQL = indicator_table_sql(fill_sql(PRICE_HISTORY_SQL))
 
+MENTION_RETURN_CORRELATION_SQL = f"""
+WITH p AS (SELECT * FROM ({MENTION_NEXT_DAY_RETURN_SQL}) WHERE ret IS NOT NULL),
+g AS (SELECT ticker, count(*) AS n_days, sum(n_posts) AS n_posts, avg(ret) AS mean_ret,
+             corr(CAST(n_posts AS DOUBLE), ret) AS c
+      FROM p GROUP BY ticker)
+SELECT ticker, n_days, n_posts, mean_ret, CASE WHEN n_days >= 3 AND NOT isnan(c) THEN c END AS corr FROM g
+"""
+
+EQUIVALENT_SQL["mention_return_correlation"] = MENTION_RETURN_CORRELATION_SQL
 EQUIVALENT_SQL["encode_post_frames"] = ENCODE_POST_FRAMES_SQL
 EQUIVALENT_SQL["market_refresh"] = MARKET_REFRESH_SQL

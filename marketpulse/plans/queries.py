@@ -287,6 +287,11 @@ def mention_next_day_return(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.mention_next_day_return(daily, _filled(spark, data_dir))
 
 
+def mention_return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker, how daily mention counts correlate with the next day's return."""
+    return analytics.mention_return_correlation(mention_next_day_return(spark, data_dir))
+
+
 def post_indicator_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mention with the indicator row of its day or the last trading day before."""
     return analytics.post_indicator_context(_mentions(spark, data_dir), _indicators(spark, data_dir))
