@@ -22,7 +22,7 @@ from marketpulse.functions.dates import utc_timestamp
 from marketpulse.session import run_dir
 from marketpulse.sources import frames, tables, topic as topic_ops
 from marketpulse.sources.store import VersionedTable, upsert_by_key
-from marketpulse.sources.tables import INDICATORS_SCHEMA, POSTS_SCHEMA
+from marketpulse.sources.tables import INDICATORS_SCHEMA
 from marketpulse.streaming import posts_stream as stream_ops
 
 # Parameters of the standard instances.

@@ -10,7 +10,6 @@ from marketpulse.operators import posts
 from marketpulse.plans import jobs, queries
 from marketpulse.sources import tables, topic
 from marketpulse.sources.store import VersionedTable
-from marketpulse.sources.tables import POSTS_SCHEMA
 
 
 def _sorted(df):
