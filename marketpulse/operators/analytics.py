@@ -108,9 +108,14 @@ def mention_return_correlation(pairs: DataFrame, min_days: int = 3) -> DataFrame
     )
 
 
-def post_indicator_context(mentions: DataFrame, indicators: DataFrame) -> DataFrame:
-    """Each mention with the ticker's indicator row on the post's UTC day or the last one before."""
-    rng = series_range(indicators)
+def post_indicator_context(mentions: DataFrame, indicators: DataFrame, ranges: DataFrame | None = None) -> DataFrame:
+    """Each mention with the ticker's indicator row on the post's UTC day or the last one before.
+
+    ``ranges`` (ticker, _first, _last) of the indicator series may be given when it
+    is cheaper to get elsewhere (from the filled bars instead of re-running the
+    indicator kernel); by default it is taken from ``indicators``.
+    """
+    rng = ranges if ranges is not None else series_range(indicators)
     day = utc_date("created_utc")
     asof = F.least(prev_weekday(day), F.col("_last"))
     keyed = mentions.select("ticker", "id", "created_utc").join(rng, "ticker", "left").select(

@@ -294,7 +294,18 @@ def mention_return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_indicator_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mention with the indicator row of its day or the last trading day before."""
-    return analytics.post_indicator_context(_mentions(spark, data_dir), _indicators(spark, data_dir))
+    filled = _filled(spark, data_dir)
+    # The indicator table keeps every filled row of tickers with enough history, so
+    # its date range comes from the filled bars without running the kernel twice.
+    ranges = (
+        filled.groupBy("ticker")
+        .agg(F.min("date").alias("_first"), F.max("date").alias("_last"), F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= ind_ops.MIN_ROWS)
+        .drop("_n")
+    )
+    return analytics.post_indicator_context(
+        _mentions(spark, data_dir), ind_ops.indicator_table(filled), ranges
+    )
 
 
 def trending_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
