@@ -44,11 +44,12 @@ def daily_ticker_mentions(mentions: DataFrame) -> DataFrame:
     )
 
 
-def ticker_sentiment_daily(mentions: DataFrame, sentiment: DataFrame) -> DataFrame:
+def ticker_sentiment_daily(scored: DataFrame) -> DataFrame:
+    """Daily title-label counts per ticker from tagged posts scored once each."""
     label = F.col("title_sentiment.label")
     return (
-        mentions.where(F.col("created_utc").isNotNull())
-        .join(sentiment.select("id", "title_sentiment"), "id", "left")
+        scored.where(F.col("created_utc").isNotNull())
+        .select(F.explode("cashtags").alias("ticker"), "id", "created_utc", "title_sentiment")
         .withColumn("day", utc_date("created_utc"))
         .groupBy("ticker", "day")
         .agg(
@@ -213,13 +214,15 @@ def mentioned_ticker_summary(mentions: DataFrame, banded: DataFrame) -> DataFram
     )
 
 
-def missing_market_data(tickers: DataFrame, filled: DataFrame, profiles: DataFrame, min_rows: int = 34) -> DataFrame:
-    """Mentioned tickers with no bars, a short history, or no or a rejected profile."""
+def missing_market_data(profiles: DataFrame, filled: DataFrame, min_rows: int = 34) -> DataFrame:
+    """Mentioned tickers with no bars, a short history, or no or a rejected profile.
+
+    ``profiles`` is ``mentioned_profiles`` output, one row per mentioned ticker.
+    """
     n = filled.groupBy("ticker").agg(F.count(F.lit(1)).alias("n_filled"))
     base = (
-        tickers.select("ticker")
+        profiles.select("ticker", F.col("kind").alias("profile_kind"))
         .join(n, "ticker", "left")
-        .join(profiles.select("ticker", F.col("kind").alias("profile_kind")), "ticker", "left")
         .withColumn("n_filled", F.coalesce(F.col("n_filled"), F.lit(0)).cast("long"))
     )
     problems = F.array_sort(

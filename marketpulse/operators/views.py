@@ -109,14 +109,13 @@ def ticker_chart_series(indicators: DataFrame, holidays: DataFrame, range_: str
 
 
 def _pivot_fields(long: DataFrame, fields: list[str]) -> DataFrame:
-    """One row per symbol, one struct column per field (null when the field is absent)."""
-    return (
-        long.where(F.col("field").isin(*fields))
-        .groupBy("symbol")
-        .pivot("field", fields)
-        .agg(F.first(F.struct("num_value", "text_value", "date_value")))
-        .join(long.select("symbol").distinct(), "symbol", "right")
-    )
+    """One row per symbol, one struct column per field (null when the field is absent).
+
+    The pivot runs over all of a symbol's rows (other fields simply fill no
+    column), so every profiled symbol gets a row from one aggregate.
+    """
+    value = F.when(F.col("field").isin(*fields), F.struct("num_value", "text_value", "date_value"))
+    return long.withColumn("_v", value).groupBy("symbol").pivot("field", fields).agg(F.first("_v"))
 
 
 def _card_value(field: str, thousands: list[str], whole: list[str], text: list[str], dates: list[str]) -> Column:
@@ -197,9 +196,13 @@ def caption(sentiment: Column) -> Column:
     ).otherwise(F.concat(sentiment["label"], F.lit(", "), score, F.lit(" %")))
 
 
-def post_digest(mentions: DataFrame, sentiment: DataFrame) -> DataFrame:
-    """Feed entries per (ticker, post) with title and body sentiment captions."""
-    joined = mentions.join(sentiment, "id", "left")
+def post_digest(scored: DataFrame) -> DataFrame:
+    """Feed entries per (ticker, post) with title and body sentiment captions.
+
+    ``scored`` is tagged posts with their sentiment structs; each post is scored
+    once and then repeated per ticker it mentions.
+    """
+    joined = scored.select(F.explode("cashtags").alias("ticker"), *[c for c in scored.columns if c != "cashtags"])
     body = F.when(F.length(F.col("selftext")) == 0, F.lit("")).otherwise(caption(F.col("selftext_sentiment")))
     return joined.select(
         "ticker", "id", "title", "selftext", "created_utc", "score", "num_comments", "author",

@@ -266,8 +266,7 @@ def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed entries per (ticker, post) with sentiment captions."""
-    tagged = _tagged(spark, data_dir)
-    return views.post_digest(cashtags.posts_for_ticker(tagged), sent_ops.score_sentiment(tagged))
+    return views.post_digest(sent_ops.with_sentiment(_tagged(spark, data_dir)))
 
 
 def daily_ticker_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,8 +276,7 @@ def daily_ticker_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticker_sentiment_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily title sentiment counts per ticker."""
-    tagged = _tagged(spark, data_dir)
-    return analytics.ticker_sentiment_daily(cashtags.posts_for_ticker(tagged), sent_ops.score_sentiment(tagged))
+    return analytics.ticker_sentiment_daily(sent_ops.with_sentiment(_tagged(spark, data_dir)))
 
 
 def mention_next_day_return(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -331,9 +329,8 @@ def mentioned_ticker_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_market_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mentioned tickers with missing or short market data and why."""
-    tickers = _tickers(spark, data_dir)
-    prof = prof_ops.mentioned_profiles(tickers, _payloads(spark, data_dir))
-    return analytics.missing_market_data(tickers, _filled(spark, data_dir), prof)
+    prof = prof_ops.mentioned_profiles(_tickers(spark, data_dir), _payloads(spark, data_dir))
+    return analytics.missing_market_data(prof, _filled(spark, data_dir))
 
 
 # ---- bars and indicators -----------------------------------------------------
