@@ -3,8 +3,11 @@
 A frame is one magic byte (0), a 4-byte big-endian schema id, then an Avro record
 of nine strings, each written as a zigzag-varint byte length followed by UTF-8
 bytes. Spark's Avro connector is an optional package, so decoding runs as an
-Arrow-batched ``mapInArrow`` step (one vectorised batch per call, nothing per row
-crosses the JVM boundary) and encoding is composed from built-in binary functions.
+Arrow-batched ``mapInArrow`` step: messages cross to Python in Arrow batches and a
+small helper walks each frame's bytes. (A decoder built only from Spark's
+higher-order functions gave the same rows but ran far slower, because those
+functions are interpreted and each substring walks the whole value.) Encoding is
+composed from built-in binary functions and stays in the JVM.
 """
 
 from __future__ import annotations
