@@ -41,3 +41,14 @@ def test_price_history_pushes_date_filter(spark, data_root):
     plan = df._jdf.queryExecution().sparkPlan().toString()
     scans = [line for line in plan.splitlines() if "daily_bars" in line and "FileScan" in line]
     assert scans and all("PushedFilters" in s and "date" in s.split("PushedFilters")[1] for s in scans)
+
+
+@pytest.mark.parametrize(
+    "name,decodes,kernels",
+    [("post_indicator_context", 1, 1), ("ticker_sentiment_daily", 1, 0), ("missing_market_data", 1, 0),
+     ("post_digest", 1, 0)],
+)
+def test_python_stages_run_once(spark, data_root, name, decodes, kernels):
+    plan = _plan(getattr(queries, name)(spark, os.path.join(data_root, "sf0.001")))
+    assert plan.count("MapInArrow") == decodes
+    assert plan.count("FlatMapGroupsInPandas") == kernels
