@@ -39,11 +39,12 @@ def let(value: Column, body) -> Column:
 FILTER_BITS = 1 << 23
 
 
-def likely_members(df: DataFrame, col: str, ids: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose ``col`` may be among the values of the one column of ``ids``.
+def split_by_ids(df: DataFrame, col: str, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``df`` whose ``col`` may be among the values of the one column of ``ids``, and the others.
 
     The values are hashed into a bitmap of fixed size (1 MB), which is broadcast, so
-    most other rows are dropped before anything is shuffled. A join must follow.
+    the rows are told apart before anything is shuffled. The first part also holds a
+    few rows that only share a hash; a join must settle them.
     """
     def place(c: Column) -> Column:
         return F.pmod(F.xxhash64(c), F.lit(FILTER_BITS)) + 1
@@ -53,15 +54,16 @@ def likely_members(df: DataFrame, col: str, ids: DataFrame) -> DataFrame:
         F.bitmap_construct_agg(F.bitmap_bit_position(member)).alias("_bits"))
     bit = F.bitmap_bit_position(place(F.col(col)))
     byte = F.conv(F.hex(F.substring(F.col("_bits"), (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    hit = F.shiftright(byte, 0).bitwiseAND(F.pow(F.lit(2), bit % 8).cast("int")) != 0
-    return df.withColumn("_bucket", F.bitmap_bucket_number(place(F.col(col)))).join(
-        F.broadcast(bitmaps), "_bucket").where(hit).select(*df.columns)
+    hit = F.coalesce(byte.bitwiseAND(F.pow(F.lit(2), bit % 8).cast("int")) != 0, F.lit(False))
+    marked = df.withColumn("_bucket", F.bitmap_bucket_number(place(F.col(col)))).join(
+        F.broadcast(bitmaps), "_bucket", "left")
+    return marked.where(hit).select(*df.columns), marked.where(~hit).select(*df.columns)
 
 
 def with_texts(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Add ``text_a`` and ``text_b`` to rows that name two documents ``a`` and ``b``."""
     pairs = stored(pairs, "pairs")
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    texts = stored(likely_members(docs, "doc_id", ids), "texts")
+    texts = stored(split_by_ids(docs, "doc_id", ids)[0], "texts")
     return pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
         texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
