@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpulse.llm.common import read, stored, with_texts
+from marketpulse.llm.common import read, split_by_ids, stored, with_texts
 from marketpulse.llm.graph import components
 from marketpulse.llm.words import U64, mix, shingle_hashes, slices, word_hashes
 
@@ -168,6 +168,20 @@ def near_copies(docs: DataFrame, k: int = 5, percent: int = 80, id_col: str = "d
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def without_near_copies(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of near copies, the one with the smallest id.
+
+    Of rows with the same id one stays; rows with a null id are not changed.
+    """
+    groups = stored(near_copies(docs, k, percent).where("doc_id is not null").groupBy("doc_id").agg(
+        F.min("component_id").alias("component_id"), F.count(F.lit(1)).alias("n")), "jaccard")
+    copies = groups.where("component_id <> doc_id").select(F.col("doc_id").alias("_id"))
+    likely, others = split_by_ids(docs, "doc_id", groups.where("component_id <> doc_id or n > 1").select("doc_id"))
+    nameless = likely.where("doc_id is null")
+    settled = likely.where("doc_id is not null").join(copies, F.col("doc_id") == F.col("_id"), "left_anti")
+    return others.unionByName(nameless).unionByName(settled.dropDuplicates(["doc_id"]))
+
+
 def near_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with its group of near copies: three-word shingles, similarity 0.9."""
     return near_copies(read(spark, sf_dir, "documents"), k=3, percent=90)

@@ -17,6 +17,7 @@ from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -100,7 +101,7 @@ def tokenized_pieces(
                     rank = seen.get(length, 0)
                     seen[length] = rank + 1
                     row = (doc_id, piece, start, length, zlib.crc32(part), block, rank)
-                    rows.append((*row, array("i", part)) if with_ids else row)
+                    rows.append((*row, np.frombuffer(part, np.int32)) if with_ids else row)
                     start, stop = stop, stop + capacity
             block += 1
             columns = zip(*rows) if rows else [[] for _ in schema]

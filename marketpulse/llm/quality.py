@@ -17,7 +17,7 @@ from marketpulse.llm.common import WORD, let, read
 
 SYMBOLS = r"[^#*$%&|<>]+"
 WINDOW = 5
-SAMPLE_ROWS = 2000
+SAMPLE_ROWS = 500
 
 Metrics = Mapping[str, Column]
 
@@ -99,15 +99,15 @@ def rule_order(docs: DataFrame, rules: Mapping[str, Callable] = RULES, text_col:
                sample_rows: int = SAMPLE_ROWS) -> list[str]:
     """Rule names by rejections per second on a sample of at most ``sample_rows`` texts."""
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    sample = docs.select(text.alias("text")).sample(0.25, 7).limit(sample_rows).cache()
-    sample.count()
+    # take() reads only as many partitions as it needs.
+    rows = docs.select(text.alias("text")).sample(0.25, 7).take(sample_rows)
+    sample = docs.sparkSession.createDataFrame(rows, "text string")
     gain = {}
     for name in rules:
         broken = let(words_of(F.col("text")), lambda w: first_broken(_FromText(F.col("text"), w), [name], rules))
         began = time.perf_counter()
         rejected = sample.agg(F.count(broken)).first()[0]
         gain[name] = rejected / (time.perf_counter() - began)
-    sample.unpersist()
     return sorted(rules, key=gain.get, reverse=True)
 
 
