@@ -7,8 +7,8 @@ common a shingle is comes from a table of counts of fixed size over all document
 it only makes the filters sharper and never decides about a link.
 
 Groups of thousands of copies would give millions of pairs. So each distinct set
-stands for all documents that have it, and documents that share the first shingle of
-an order are compared with one of them first. Only documents that are not yet
+stands for all documents that have it, and documents with the same smallest hash are
+compared with one of them first. Only documents that are not yet
 connected are then joined through the prefixes.
 """
 
@@ -26,6 +26,7 @@ from marketpulse.llm.graph import components
 from marketpulse.llm.words import U64, mix, shingle_hashes, slices, word_hashes
 
 ORDERS = 3
+HEADS = 4
 CELL_BITS = 20
 BLOCKS = 64
 
@@ -72,27 +73,35 @@ def prefixes(docs: DataFrame, k: int, percent: int) -> DataFrame:
     """Per document the size and signature of its shingle set and its prefix under each order."""
     common = shingle_commonness(docs.select("text"), k)
     schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("signature", pa.binary()),
-                        *((f"prefix{i}", pa.list_(pa.int64())) for i in range(ORDERS))])
+                        ("heads", pa.list_(pa.int64())), ("prefix0", pa.list_(pa.int64())),
+                        *((f"prefix{i}", pa.list_(pa.int32())) for i in range(1, ORDERS))])
+    seeds = mix(np.arange(1, 1 + max(ORDERS, HEADS), dtype=U64))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1):
-            sizes, signatures, first = [], [], [[] for _ in range(ORDERS)]
+            sizes, signatures, heads, first = [], [], [], [[] for _ in range(ORDERS)]
             for hashes in _sets(batch.column(1), k):
                 n = len(hashes)
                 sizes.append(n)
                 sums = [int(np.add.reduce(mix(hashes + U64(i)))) for i in range(2)]
                 signatures.append(np.array(sums, U64).tobytes() if n else None)
+                heads.append([hashes[np.argmin(mix(hashes ^ s))].view(np.int64) for s in seeds[:HEADS]] if n else [])
                 rank = common[(hashes >> U64(64 - CELL_BITS)).astype(np.int64)].astype(U64) << U64(56)
                 length = n - (percent * n + 99) // 100 + 1 if n else 0
                 for i, prefix in enumerate(first):
-                    order = rank | (mix(hashes ^ mix(np.full(1, i + 1, U64))) >> U64(8))
+                    order = rank | (mix(hashes ^ seeds[i]) >> U64(8))
                     picked = np.argpartition(order, length - 1)[:length] if n else slice(0)
-                    prefix.append(hashes[picked][np.argsort(order[picked])].view(np.int64))
+                    if i == 0 and n:
+                        picked = picked[np.argsort(order[picked])]
+                    # The later orders only filter candidates, for which half of the hash is enough.
+                    prefix.append(hashes[picked].view(np.int64) if i == 0 else hashes[picked].astype(np.uint32).view(np.int32))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(signatures, pa.binary()),
-                 *(pa.array(p, pa.list_(pa.int64())) for p in first)], schema=schema)
+                 pa.array(heads, schema.field("heads").type),
+                 *(pa.array(p, schema.field(f"prefix{i}").type) for i, p in enumerate(first))], schema=schema)
 
-    ddl = "doc_id long, n_shingles long, signature binary, " + ", ".join(f"prefix{i} array<long>" for i in range(ORDERS))
+    ddl = "doc_id long, n_shingles long, signature binary, heads array<long>, prefix0 array<long>, " + ", ".join(
+        f"prefix{i} array<int>" for i in range(1, ORDERS))
     return docs.mapInArrow(run, ddl)
 
 
@@ -128,13 +137,11 @@ def near_copies(docs: DataFrame, k: int = 5, percent: int = 80, id_col: str = "d
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     sets = stored(prefixes(docs, k, percent), "jaccard")
     classes = stored(sets.where("n_shingles > 0").groupBy("signature").agg(F.min("doc_id").alias("first_id")), "jaccard")
-    chosen = stored(sets.join(classes, [sets.signature == classes.signature, sets.doc_id == classes.first_id], "left_semi")
-                    .drop("signature"), "jaccard")
+    chosen = sets.join(
+        classes, [sets.signature == classes.signature, sets.doc_id == classes.first_id], "left_semi").drop("signature")
 
-    # One comparison per document and order: with the first document that has the same rarest shingle.
-    heads = chosen.select("doc_id", "n_shingles", F.explode(F.array(
-        *[F.struct(F.lit(i).alias("i"), F.get(f"prefix{i}", F.lit(0)).alias("head")) for i in range(ORDERS)])).alias("h")
-    ).select("doc_id", "n_shingles", "h.*")
+    # A few comparisons per document: each with the first document that has the same smallest hash.
+    heads = chosen.select("doc_id", "n_shingles", F.posexplode("heads").alias("i", "head"))
     pivots = heads.groupBy("i", "head").agg(F.min(F.struct("doc_id", "n_shingles")).alias("p"), F.count(F.lit(1)).alias("n"))
     star = heads.join(pivots.where("n > 1"), ["i", "head"]).where(
         (F.col("doc_id") != F.col("p.doc_id")) & _similar_size(F.col("n_shingles"), F.col("p.n_shingles"), percent)
@@ -143,20 +150,23 @@ def near_copies(docs: DataFrame, k: int = 5, percent: int = 80, id_col: str = "d
     known = components(links)
 
     # Documents of different components that share a shingle of the first prefix.
-    labelled = stored(chosen.join(known, chosen.doc_id == known.node, "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"),
-        *[f"prefix{i}" for i in range(ORDERS)]), "jaccard")
-    postings = labelled.select("doc_id", "n_shingles", "component", F.explode("prefix0").alias("shingle"))
+    postings = chosen.select("doc_id", "n_shingles", "prefix0").join(known, chosen.doc_id == known.node, "left").select(
+        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"), F.posexplode("prefix0").alias("at", "shingle"))
     mixed = postings.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
     postings = stored(postings.join(mixed.select("shingle"), "shingle"), "jaccard")
     x, y = postings.alias("x"), postings.alias("y")
+    # Nothing before the first shared shingle is shared, which bounds what two sets can have in common.
+    most = F.least(F.col("x.n_shingles") - F.col("x.at"), F.col("y.n_shingles") - F.col("y.at"))
     pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.doc_id") < F.col("y.doc_id"))
                    & (F.col("x.component") != F.col("y.component"))
-                   & _similar_size(F.col("x.n_shingles"), F.col("y.n_shingles"), percent)
+                   & ((100 + percent) * most >= percent * (F.col("x.n_shingles") + F.col("y.n_shingles")))
                    ).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
     others = [f"prefix{i}" for i in range(1, ORDERS)]
+    pairs = stored(pairs, "jaccard")
+    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b"))
+    orders = split_by_ids(chosen.select("doc_id", *others), "doc_id", ids)[0]
     for side in ("a", "b"):
-        pairs = pairs.join(labelled.select(F.col("doc_id").alias(side), F.struct(*others).alias(f"of_{side}")), side)
+        pairs = pairs.join(orders.select(F.col("doc_id").alias(side), F.struct(*others).alias(f"of_{side}")), side)
     for name in others:
         pairs = pairs.where(F.arrays_overlap(F.col("of_a")[name], F.col("of_b")[name]))
     more = verified(pairs.select("a", "b"), docs, k, percent)
