@@ -2,6 +2,5 @@
 
 from marketpulse.functions.numeric import round_half_even
 from marketpulse.functions.dates import prev_weekday, next_weekday, is_weekday
-from marketpulse.functions.joins import bounded_broadcast
 
-__all__ = ["round_half_even", "prev_weekday", "next_weekday", "is_weekday", "bounded_broadcast"]
+__all__ = ["round_half_even", "prev_weekday", "next_weekday", "is_weekday"]

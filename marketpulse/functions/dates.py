@@ -57,8 +57,9 @@ def utc_date(col: Column | str) -> Column:
 
 
 def epoch_to_utc_date(seconds: Column) -> Column:
-    """UTC calendar date of epoch seconds, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))
+    """UTC calendar date of epoch seconds, whatever the session time zone; null outside years 1 to 9999."""
+    days = F.floor(seconds / 86400)
+    return F.when(days.between(-719162, 2932896), F.date_from_unix_date(days.try_cast("int")))
 
 
 def utc_timestamp(value: str | dt.datetime) -> Column:

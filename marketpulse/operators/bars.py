@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpulse.functions.dates import period_start
-from marketpulse.functions.joins import bounded_broadcast
 from marketpulse.sources.tables import BAR_COLUMNS
 
 BAR_KEY = ["ticker", "date"]
@@ -41,27 +40,28 @@ def clean_bars(bars: DataFrame) -> DataFrame:
     return validate_bars(bars).where(F.col("status") == "ok").drop("status")
 
 
+def within_period(bars: DataFrame, period: str, as_of: str | dt.date) -> DataFrame:
+    """Bars dated after ``as_of`` minus ``period`` and at most ``as_of``."""
+    end = F.lit(as_of).cast("date")
+    start = period_start(end, period)
+    upto = bars.where(F.col("date") <= end)
+    return upto if start is None else upto.where(F.col("date") > start)
+
+
 def price_history(
     clean: DataFrame,
     tickers: DataFrame | None,
     period: str,
     as_of: str | dt.date,
-    max_broadcast_rows: int = 2_000_000,
 ) -> DataFrame:
     """Clean bars of the given tickers dated after ``as_of`` minus ``period`` and at most ``as_of``.
 
-    The date bounds are pushed into the scan; the ticker list is a semi join,
-    broadcast when its size is proven small.
+    Cut the raw bars with ``within_period`` before cleaning them, so that the scan
+    reads only these dates.
     """
-    end = F.lit(as_of).cast("date")
-    cond = F.col("date") <= end
-    start = period_start(end, period)
-    if start is not None:
-        cond = cond & (F.col("date") > start)
-    cut = clean.where(cond)
+    cut = within_period(clean, period, as_of)
     if tickers is not None:
-        keys = bounded_broadcast(tickers.select(F.col("ticker")).distinct(), max_broadcast_rows)
-        cut = cut.join(keys, "ticker", "left_semi")
+        cut = cut.join(tickers.select("ticker"), "ticker", "left_semi")
     return cut.select("ticker", "date", *BAR_COLUMNS)
 
 

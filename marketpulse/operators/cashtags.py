@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketpulse.functions.joins import bounded_broadcast
 from marketpulse.functions.ranking import ranked
 
 
@@ -35,23 +34,22 @@ def _pieces(text: Column) -> Column:
     return F.transform(F.split(trimmed, " "), lambda p: F.substring_index(p, "$", -1))
 
 
-def _tag_posts_one_pass(posts: DataFrame, dictionary: DataFrame, max_broadcast_rows: int) -> DataFrame:
+def _tag_posts_one_pass(posts: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Posts with ``title_tags`` and ``body_tags`` in one pass over ``posts``.
 
     Each post explodes into its candidate pieces plus one carrier element holding
     the post itself, so the text is not copied per piece and no join back is
-    needed. Pieces are looked up in the broadcast dictionary and the rows are
+    needed. Pieces are looked up in the dictionary and the rows are
     regrouped by ``id``; when ``posts`` is already hash-partitioned by ``id`` (as the
     latest-version aggregate is) the regrouping adds no shuffle.
     """
-    symbols = bounded_broadcast(
-        dictionary.select(F.col("symbol").alias("piece"), F.lit(True).alias("listed")), max_broadcast_rows
-    )
+    symbols = dictionary.select(F.col("symbol").alias("piece"), F.lit(True).alias("listed"))
     others = [c for c in posts.columns if c != "id"]
     carrier = F.array(
         F.struct(
             F.lit(2).alias("src"),
-            F.lit(None).cast("string").alias("piece"),
+            # No symbol starts like this; it spreads the posts when the join shuffles.
+            F.concat(F.lit("\u0000"), F.coalesce(F.col("id"), F.lit(""))).alias("piece"),
             F.struct(*[F.col(c) for c in others]).alias("post"),
         )
     )
@@ -74,13 +72,13 @@ def _tag_posts_one_pass(posts: DataFrame, dictionary: DataFrame, max_broadcast_r
     return grouped.select("id", *[F.col(f"post.{c}").alias(c) for c in others], "title_tags", "body_tags")
 
 
-def extract_cashtags(posts: DataFrame, dictionary: DataFrame, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+def extract_cashtags(posts: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Listed symbols mentioned in each post's title and body.
 
     Returns ``id, title_tags, body_tags, cashtags``: sorted distinct matches of each
     text and their sorted union. Posts without mentions keep ``[]``.
     """
-    out = _tag_posts_one_pass(posts.select("id", "title", "selftext"), dictionary, max_broadcast_rows)
+    out = _tag_posts_one_pass(posts.select("id", "title", "selftext"), dictionary)
     return out.select(
         "id", "title_tags", "body_tags", merge_tags(F.col("title_tags"), F.col("body_tags")).alias("cashtags")
     )
@@ -96,9 +94,9 @@ def merge_tag_sets(tags: DataFrame) -> DataFrame:
     return tags.select("id", merged.alias("cashtags"), F.size(merged).cast("int").alias("n_tags"))
 
 
-def tag_posts(latest: DataFrame, dictionary: DataFrame, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+def tag_posts(latest: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Latest post versions with their ``cashtags`` column."""
-    out = _tag_posts_one_pass(latest, dictionary, max_broadcast_rows)
+    out = _tag_posts_one_pass(latest, dictionary)
     return out.select(*latest.columns, merge_tags(F.col("title_tags"), F.col("body_tags")).alias("cashtags"))
 
 

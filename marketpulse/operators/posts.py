@@ -17,13 +17,13 @@ LATEST_POST_COLUMNS = [
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 # Epoch seconds of 9999-12-31T23:59:59Z, the largest timestamp Spark represents.
 _MAX_EPOCH = 253402300799
+_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
 def _truncated(text: Column) -> Column:
-    """Text read as a decimal number and truncated toward zero; null when not a finite number."""
-    d = text.try_cast("double")
-    ok = d.isNotNull() & ~F.isnan(d) & (F.abs(d) < F.lit(float("inf")))
-    return F.when(ok, F.when(d >= 0, F.floor(d)).otherwise(F.ceil(d)))
+    """Text read as a decimal number and truncated toward zero; null when not a number below 1e15."""
+    d = F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    return F.when(F.abs(d) < F.lit(1e15), F.when(d >= 0, F.floor(d)).otherwise(F.ceil(d)))
 
 
 def text_to_int(text: Column) -> Column:

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpulse.functions.dates import is_weekday
-from marketpulse.functions.joins import bounded_broadcast
 from marketpulse.functions.numeric import round_computed, round_half_even, short_decimal_text, thousands_text
 from marketpulse.operators.bars import FILL_BUSINESS_DAYS_SQL
 from marketpulse.operators.profiles import profile_kinds
@@ -91,8 +90,8 @@ def chart_range(series: DataFrame, range_: str) -> DataFrame:
 
 
 def exclude_closed_days(series: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Drop weekends and listed holidays; the holiday calendar is broadcast after a size check."""
-    closed = bounded_broadcast(holidays.select("date").where(F.col("date").isNotNull()).distinct())
+    """Drop weekends and listed holidays; the calendar, a row per day at most, is broadcast."""
+    closed = F.broadcast(holidays.select("date").where(F.col("date").isNotNull()).distinct())
     return series.where(is_weekday("date")).join(closed, "date", "left_anti").select(*series.columns)
 
 

@@ -162,7 +162,7 @@ def _refresh_profiles(spark: SparkSession, tickers: DataFrame, payloads: DataFra
 def _refresh_indicators(
     spark: SparkSession, tickers: DataFrame, bars: DataFrame, tables_root: str, as_of, period: str
 ) -> DataFrame:
-    clean = bars_ops.clean_bars(bars)
+    clean = bars_ops.clean_bars(bars_ops.within_period(bars, period, as_of))
     cut = bars_ops.price_history(clean, tickers, period, as_of)
     new_rows = indicators.indicator_table(bars_ops.fill_business_days(cut))
     ind_tbl = VersionedTable(spark, f"{tables_root}/indicators", INDICATORS_SCHEMA)

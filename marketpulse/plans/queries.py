@@ -345,7 +345,8 @@ def validate_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One year of clean bars to 2024-12-31 for the mentioned tickers."""
-    return bars_ops.price_history(_clean(spark, data_dir), _tickers(spark, data_dir), "1y", MARKET_AS_OF)
+    cut = bars_ops.within_period(_bars(spark, data_dir), "1y", MARKET_AS_OF)
+    return bars_ops.price_history(bars_ops.clean_bars(cut), _tickers(spark, data_dir), "1y", MARKET_AS_OF)
 
 
 def fill_business_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -410,12 +411,13 @@ def indicator_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indicators to 2023 stored, then 2024's run (cut to one year first) merged in."""
-    clean = _clean(spark, data_dir)
-    stored = ind_ops.indicator_table(bars_ops.fill_business_days(clean.where(F.col("date") <= F.lit(INDICATORS_SPLIT).cast("date"))))
+    bars = _bars(spark, data_dir)
+    old_bars = bars_ops.clean_bars(bars.where(F.col("date") <= F.lit(INDICATORS_SPLIT).cast("date")))
+    stored = ind_ops.indicator_table(bars_ops.fill_business_days(old_bars))
     # The fresh run covers the year before 2024-01-01 through 2024-12-31, cut first.
-    fresh_bars = clean.where(
+    fresh_bars = bars_ops.clean_bars(bars.where(
         (F.col("date") > F.lit(FRESH_FROM).cast("date")) & (F.col("date") <= F.lit(MARKET_AS_OF).cast("date"))
-    )
+    ))
     fresh = ind_ops.indicator_table(bars_ops.fill_business_days(fresh_bars))
     table = VersionedTable(spark, run_dir(spark, "indicators"), INDICATORS_SCHEMA)
     table.replace(stored, note="stored")

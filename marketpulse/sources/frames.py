@@ -73,7 +73,7 @@ def decode_frame(buf: bytes | None, schema_id: int = SCHEMA_ID):
     if not buf:
         return None, None, "empty", None
     magic = buf[0]
-    sid = int.from_bytes(buf[1:5], "big") if len(buf) >= 5 else None
+    sid = int.from_bytes(buf[1:5], "big", signed=True) if len(buf) >= 5 else None
     if magic != MAGIC:
         return magic, sid, "bad_magic", None
     if sid is None:
@@ -139,20 +139,7 @@ def decode_frames(topic: DataFrame, schema_id: int = SCHEMA_ID) -> DataFrame:
     unknown_schema or bad_body. Text is kept byte for byte.
     """
     slim = topic.select("partition", "offset", "timestamp", "value")
-    return spread(slim).mapInArrow(_decode_batches(schema_id), DECODED_SCHEMA)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer splits than the cluster has cores.
-
-    Decoding is CPU-bound Python work; a small topic file (one row group) would
-    otherwise be decoded by one task. Large inputs already have enough splits and
-    are left alone, so this never adds a shuffle at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return slim.mapInArrow(_decode_batches(schema_id), DECODED_SCHEMA)
 
 
 def _varint(n: Column) -> Column:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketpulse.functions.dates import utc_timestamp
-from marketpulse.functions.joins import bounded_broadcast
 from marketpulse.sources.frames import WIRE_FIELDS, frame_value
 
 TOPIC_NAME = "market_posts"
@@ -32,7 +31,8 @@ def scan_topic(topic: DataFrame, starting_offsets: DataFrame | dict[int, int] |
         )
     else:
         starts = starting_offsets.select("partition", "start_offset")
-    joined = msgs.join(bounded_broadcast(starts), "partition", "left")
+    # One row per partition of the topic.
+    joined = msgs.join(F.broadcast(starts), "partition", "left")
     return joined.where(
         F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset"))
     ).select(*TOPIC_COLUMNS)
@@ -69,7 +69,7 @@ def plan_publish(encoded: DataFrame, existing: DataFrame, publish_time: str | No
     )
     ordered = routed.orderBy("partition", "fetched_at", "id").withColumn("_seq", F.monotonically_increasing_id())
     ts = F.current_timestamp() if publish_time is None else utc_timestamp(publish_time)
-    return ordered.join(bounded_broadcast(base), "partition", "left").select(
+    return ordered.join(F.broadcast(base), "partition", "left").select(
         "key", "value", F.lit(TOPIC_NAME).alias("topic"), "partition",
         (F.coalesce(F.col("base"), F.lit(-1)) + 1 + F.col("_seq")).alias("offset"),
         ts.alias("timestamp"),
