@@ -9,11 +9,6 @@ from marketpulse.functions.dates import utc_timestamp
 from marketpulse.functions.ranking import ranked
 from marketpulse.sources.frames import WIRE_FIELDS, decode_frames
 
-LATEST_POST_COLUMNS = [
-    "id", "title", "selftext", "score", "num_comments", "author", "created_utc", "url",
-    "permalink", "subreddit", "version_ts", "version_partition", "version_offset",
-]
-
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 # Epoch seconds of 9999-12-31T23:59:59Z, the largest timestamp Spark represents.
 _MAX_EPOCH = 253402300799
@@ -158,21 +153,18 @@ TIME_FILTER_SECONDS = {
 }
 
 
-def top_posts(
-    forum_posts: DataFrame, community: str, time_filter: str, as_of: str, k: int | None = None
-) -> DataFrame:
-    """A community's top posts for a time filter as of a time, ranked by score then id.
+def listed_posts(forum_posts: DataFrame, community: str, time_filter: str, as_of: str) -> DataFrame:
+    """A community's posts within a time filter as of a time.
 
-    Each id counts once with its latest fetch (greatest fetched_at, then larger
-    score). The final ordering is a distributed top-k (``TakeOrderedAndProject``);
-    only the ``k`` winners are numbered.
+    Each id counts once with its latest fetch (greatest fetched_at, then larger score).
     """
     if time_filter not in TIME_FILTER_SECONDS:
         raise ValueError(f"time filter must be one of {sorted(TIME_FILTER_SECONDS)}")
-    cols = ["subreddit", "score", "num_comments", "title", "created_utc"]
+    first = ["fetched_at", "score"]
+    cols = first + [c for c in forum_posts.columns if c not in ("id", *first)]
     latest = (
         forum_posts.groupBy("id")
-        .agg(F.max(F.struct("fetched_at", *cols)).alias("v"))
+        .agg(F.max(F.struct(*cols)).alias("v"))
         .select("id", *[F.col(f"v.{c}").alias(c) for c in cols])
     )
     end = F.unix_seconds(utc_timestamp(as_of))
@@ -180,7 +172,19 @@ def top_posts(
     span = TIME_FILTER_SECONDS[time_filter]
     if span is not None:
         cond = cond & (F.col("created_utc") > end - F.lit(span))
-    out = ranked(latest.where(cond), [F.desc("score"), F.asc("id")], k)
+    return latest.where(cond)
+
+
+def top_posts(
+    forum_posts: DataFrame, community: str, time_filter: str, as_of: str, k: int | None = None
+) -> DataFrame:
+    """A community's top posts for a time filter as of a time, ranked by score then id.
+
+    The final ordering is a distributed top-k (``TakeOrderedAndProject``); only the
+    ``k`` winners are numbered.
+    """
+    needed = forum_posts.select("id", "fetched_at", "subreddit", "score", "num_comments", "title", "created_utc")
+    out = ranked(listed_posts(needed, community, time_filter, as_of), [F.desc("score"), F.asc("id")], k)
     return out.select(
         F.col("rank").cast("int").alias("rank"),
         "id", F.col("score").cast("long").alias("score"),

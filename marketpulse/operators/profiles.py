@@ -42,15 +42,17 @@ def route_profiles(payloads: DataFrame) -> DataFrame:
     return _route(_parsed(payloads)).select("symbol", "fetched_at", "quote_type", "kind", "reason")
 
 
-def latest_responses(payloads: DataFrame) -> DataFrame:
-    """One response per (symbol, fetched_at): the one with the larger payload text."""
-    return payloads.groupBy("symbol", "fetched_at").agg(F.max("payload").alias("payload"))
+def _accepted_responses(payloads: DataFrame) -> DataFrame:
+    """One stock or ETF response per (symbol, fetched_at): the one with the larger payload text."""
+    routed = _route(_parsed(payloads)).where(F.col("kind").isin(*PROFILE_KINDS))
+    return routed.groupBy("symbol", "fetched_at").agg(
+        F.max("payload").alias("payload"), F.max_by(F.struct("kind", "_v"), "payload").alias("x")
+    ).select("symbol", "fetched_at", "payload", "x.kind", "x._v")
 
 
 def _entries(payloads: DataFrame) -> DataFrame:
     """Routed stock and ETF responses exploded to (key, value) entries, keys cleaned."""
-    routed = _route(_parsed(latest_responses(payloads))).where(F.col("kind").isin(*PROFILE_KINDS))
-    entries = routed.select(
+    entries = _accepted_responses(payloads).select(
         "symbol", "fetched_at", "kind", "payload",
         F.explode(F.expr("try_variant_get(_v, '$', 'map<string,variant>')")).alias("key", "value"),
     )
@@ -122,6 +124,7 @@ def normalize_profile_values(payloads: DataFrame) -> DataFrame:
 def infer_profile_schema(values: DataFrame) -> DataFrame:
     """Widest type per (kind, field) over all responses: bigint < double < string.
 
+    A field with dates is a date column, whatever else it held.
     Stocks always get ``grossprofits`` (as double when never seen).
     """
     vk = F.col("value_kind")
@@ -133,8 +136,8 @@ def infer_profile_schema(values: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"),
     )
     dtype = (
-        F.when(F.col("s") == 1, "string")
-        .when(F.col("d") == 1, "date")
+        F.when(F.col("d") == 1, "date")
+        .when(F.col("s") == 1, "string")
         .when(F.col("f") == 1, "double")
         .when(F.col("i") == 1, "bigint")
         .otherwise("string")
@@ -147,38 +150,29 @@ def infer_profile_schema(values: DataFrame) -> DataFrame:
     return inferred.unionByName(extra.join(inferred, ["kind", "field"], "left_anti"))
 
 
-def _order_key() -> Column:
-    return F.struct(F.col("fetched_at"), F.col("payload"))
+def latest_profile_values(values: DataFrame, kind: str) -> DataFrame:
+    """Newest value per (symbol, field) of one kind, with the response it came from.
+
+    In a stock response a present key sets its value, null included; in an ETF
+    response a null keeps the earlier value. ``fetched_at`` and ``payload`` order
+    the responses, so the result can be merged again with responses of any age.
+    """
+    v = values.where(F.col("kind") == kind)
+    if kind == "etf":
+        v = v.where("num_value is not null or text_value is not null or date_value is not null")
+    cols = ["fetched_at", "payload", "num_value", "text_value", "date_value", "value_kind"]
+    newest = v.groupBy("symbol", "field").agg(F.max(F.struct(*cols)).alias("x"))
+    return newest.select("symbol", "field", *[F.col(f"x.{c}").alias(c) for c in cols])
 
 
 def upsert_stock_profiles(values: DataFrame) -> DataFrame:
     """Stock responses applied in fetch order: a present key sets its value, null included."""
-    v = values.where(F.col("kind") == "stock")
-    return _last_value(v)
+    return latest_profile_values(values, "stock").drop("fetched_at", "payload")
 
 
 def upsert_etf_profiles(values: DataFrame) -> DataFrame:
     """ETF responses applied in fetch order with null values removed first: a null keeps."""
-    v = values.where(
-        (F.col("kind") == "etf")
-        & (F.col("num_value").isNotNull() | F.col("text_value").isNotNull() | F.col("date_value").isNotNull())
-    )
-    return _last_value(v)
-
-
-def _last_value(v: DataFrame) -> DataFrame:
-    last = F.max_by(F.struct("num_value", "text_value", "date_value", "value_kind"), _order_key())
-    return (
-        v.groupBy("symbol", "field")
-        .agg(last.alias("x"))
-        .select(
-            "symbol", "field",
-            F.col("x.num_value").alias("num_value"),
-            F.col("x.text_value").alias("text_value"),
-            F.col("x.date_value").alias("date_value"),
-            F.col("x.value_kind").alias("value_kind"),
-        )
-    )
+    return latest_profile_values(values, "etf").drop("fetched_at", "payload")
 
 
 def profile_kinds(stock: DataFrame, etf: DataFrame) -> DataFrame:
@@ -188,16 +182,27 @@ def profile_kinds(stock: DataFrame, etf: DataFrame) -> DataFrame:
     return s.unionByName(e)
 
 
-def mentioned_profiles(tickers: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Latest response kind of every mentioned ticker, or 'missing' when it has none."""
+def profile_status(tickers: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Latest response of every mentioned ticker: its kind, quote type and reason of rejection.
+
+    A ticker without a response has kind and reason 'missing'.
+    """
     latest = (
         payloads.groupBy("symbol")
         .agg(F.max(F.struct("fetched_at", "payload")).alias("x"))
         .select(F.col("symbol").alias("ticker"), F.col("x.fetched_at").alias("fetched_at"), F.col("x.payload").alias("payload"))
     )
-    routed = _route(_parsed(latest)).select("ticker", F.col("fetched_at").alias("latest_fetch"), "kind")
-    out = tickers.select("ticker").join(routed, "ticker", "left")
-    return out.select("ticker", "latest_fetch", F.coalesce(F.col("kind"), F.lit("missing")).alias("kind"))
+    routed = _route(_parsed(latest)).select("ticker", F.col("fetched_at").alias("latest_fetch"), "kind", "quote_type", "reason")
+    missing = F.when(F.col("kind").isNull(), "missing")
+    return tickers.select("ticker").join(routed, "ticker", "left").select(
+        "ticker", "latest_fetch", F.coalesce("kind", missing).alias("kind"), "quote_type",
+        F.coalesce("reason", missing).alias("reason"),
+    )
+
+
+def mentioned_profiles(tickers: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Latest response kind of every mentioned ticker, or 'missing' when it has none."""
+    return profile_status(tickers, payloads).select("ticker", "latest_fetch", "kind")
 
 
 def lookup_profile(tickers: DataFrame, stock: DataFrame, etf: DataFrame) -> DataFrame:
@@ -259,9 +264,13 @@ FROM (SELECT *, {VALID_PAYLOAD_SQL} FROM profile_payloads)
 """
 
 _ENTRIES_SQL = f"""
-WITH one AS (SELECT symbol, fetched_at, max(payload) AS payload FROM profile_payloads GROUP BY symbol, fetched_at),
-routed AS (SELECT symbol, fetched_at, payload, {PROFILE_KIND_SQL} AS kind FROM (SELECT *, {VALID_PAYLOAD_SQL} FROM one)),
-kept AS (SELECT * FROM routed WHERE kind IN ('stock', 'etf')),
+WITH routed AS (
+  SELECT symbol, fetched_at, payload, {PROFILE_KIND_SQL} AS kind FROM (SELECT *, {VALID_PAYLOAD_SQL} FROM profile_payloads)
+),
+kept AS (
+  SELECT symbol, fetched_at, max(payload) AS payload, arg_max(kind, payload) AS kind
+  FROM routed WHERE kind IN ('stock', 'etf') GROUP BY symbol, fetched_at
+),
 entries AS (
   SELECT k.symbol, k.fetched_at, k.kind, k.payload, j.key AS raw_key, j.type AS jtype, j.value AS jvalue
   FROM kept k, json_each(k.payload) j
@@ -302,8 +311,8 @@ INFER_PROFILE_SCHEMA_SQL = f"""
 WITH v AS ({_VALUES_SQL}),
 t AS (
   SELECT kind, field,
-         CASE WHEN bool_or(value_kind = 'string') THEN 'string'
-              WHEN bool_or(value_kind = 'date') THEN 'date'
+         CASE WHEN bool_or(value_kind = 'date') THEN 'date'
+              WHEN bool_or(value_kind = 'string') THEN 'string'
               WHEN bool_or(value_kind = 'double') THEN 'double'
               WHEN bool_or(value_kind = 'bigint') THEN 'bigint'
               ELSE 'string' END AS data_type,

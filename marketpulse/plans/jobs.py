@@ -32,6 +32,8 @@ PROFILE_LONG_SCHEMA = T.StructType(
         T.StructField("text_value", T.StringType()),
         T.StructField("date_value", T.DateType()),
         T.StructField("value_kind", T.StringType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("payload", T.StringType()),
     ]
 )
 
@@ -93,16 +95,21 @@ def posts_ingest(
 
 
 def profile_merge(stored: DataFrame, values: DataFrame, kind: str) -> DataFrame:
-    """Apply new responses of one kind on top of a stored long profile table."""
-    earliest = F.lit("0001-01-01 00:00:00").cast("timestamp")
-    old = stored.select(
-        "symbol", F.lit(kind).alias("kind"), "field", "num_value", "text_value", "date_value", "value_kind",
-        earliest.alias("fetched_at"), F.lit("").alias("payload"),
-    )
-    new = values.where(F.col("kind") == kind).select(*old.columns)
-    both = old.unionByName(new)
-    merged = profiles.upsert_stock_profiles(both) if kind == "stock" else profiles.upsert_etf_profiles(both)
-    return merged.select(*PROFILE_LONG_SCHEMA.fieldNames())
+    """Merge responses of one kind into a stored long profile table, in fetch order.
+
+    Each stored value keeps the response it came from, so replaying an older
+    response changes nothing. The rows of a symbol are stored side by side, where
+    their repeated payload text compresses to little more than one copy.
+    """
+    both = stored.withColumn("kind", F.lit(kind)).unionByName(values)
+    merged = profiles.latest_profile_values(both.repartition("symbol"), kind)
+    return merged.select(*PROFILE_LONG_SCHEMA.fieldNames()).sortWithinPartitions("symbol", "field")
+
+
+def log_rejected(responses: DataFrame, path: str, what: str) -> None:
+    """Write symbol, quote type and reason of each response to a new log folder; log counts per reason."""
+    responses.write.mode("errorifexists").parquet(path)
+    log_counts(responses.sparkSession.read.schema(responses.schema).parquet(path), "reason", what)
 
 
 def market_refresh(
@@ -139,24 +146,24 @@ def market_refresh(
 
 def _refresh_profiles(spark: SparkSession, tickers: DataFrame, payloads: DataFrame, tables_root: str) -> None:
     wanted = payloads.join(tickers.select(F.col("ticker").alias("symbol")), "symbol", "left_semi")
-    # Parsed values feed two merges and the schema inference: parse once.
+    # Parsed values feed both merges: parse once.
     values = profiles.profile_values(wanted).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stock_tbl = VersionedTable(spark, f"{tables_root}/stock_profiles", PROFILE_LONG_SCHEMA)
         etf_tbl = VersionedTable(spark, f"{tables_root}/etf_profiles", PROFILE_LONG_SCHEMA)
         stock = stock_tbl.replace(profile_merge(stock_tbl.read(), values, "stock"), note="stock profiles")
         etf = etf_tbl.replace(profile_merge(etf_tbl.read(), values, "etf"), note="etf profiles")
-        schema = profiles.infer_profile_schema(values)
         for kind, long in (("stock", stock), ("etf", etf)):
+            # Columns follow the merged table, so a field that this run did not see stays.
+            schema = profiles.infer_profile_schema(long.withColumn("kind", F.lit(kind)))
             wide = profiles.wide_profiles(long, schema, kind)
             VersionedTable(spark, f"{tables_root}/{kind}_profiles_wide").replace(wide, note="wide view")
     finally:
         values.unpersist()
 
-    report = profiles.mentioned_profiles(tickers, payloads).where(F.col("kind").isin("rejected", "missing"))
-    report_path = f"{tables_root}/profile_report/run={uuid.uuid4().hex[:12]}"
-    report.write.mode("errorifexists").parquet(report_path)
-    log_counts(spark.read.parquet(report_path), "kind", "mentioned tickers without a usable profile")
+    report = profiles.profile_status(tickers, payloads).where(F.col("kind").isin("rejected", "missing"))
+    log_rejected(report, f"{tables_root}/profile_report/run={uuid.uuid4().hex[:12]}",
+                 "mentioned tickers without a usable profile")
 
 
 def _refresh_indicators(
@@ -195,10 +202,12 @@ def daily_market_run(
     payloads: DataFrame,
     root: str,
     run_date: str | dt.date,
+    community: str,
     attempts: int = 5,
 ) -> DataFrame:
     """The scheduled run for one day: declare tables, publish, post job, market job.
 
+    Published are the posts that ``community`` lists for the day that ends with ``run_date``.
     Each step is retried up to ``attempts`` times. There is no catch-up: only
     ``run_date`` is processed. Returns one row per step with its attempts and output rows.
     """
@@ -212,8 +221,11 @@ def daily_market_run(
     topic_path = f"{root}/topic"
     batch = str(run_date).replace("-", "")
 
+    day_end = dt.date.fromisoformat(str(run_date)) + dt.timedelta(days=1)
+    listed = posts.listed_posts(forum_posts, community, "day", f"{day_end} 00:00:00")
+
     def publish() -> DataFrame:
-        encoded = topic_ops.encode_post_frames(posts.posts_to_wire(forum_posts))
+        encoded = topic_ops.encode_post_frames(posts.posts_to_wire(listed))
         msgs = topic_ops.plan_publish(encoded, topic.select(*topic_ops.TOPIC_COLUMNS))
         return topic_ops.append_to_topic(msgs, topic_path, batch)
 

@@ -445,6 +445,7 @@ def daily_market_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.daily_market_run(
         spark, _forum(spark, data_dir), _topic(spark, data_dir), _listings(spark, data_dir),
         _bars(spark, data_dir), _payloads(spark, data_dir), run_dir(spark, "daily"), MARKET_AS_OF,
+        TOP_POSTS_COMMUNITY,
     )
 
 
@@ -484,9 +485,10 @@ def ticker_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- profiles ----------------------------------------------------------------------
 
 def route_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kind of every profile response; rejected symbols logged per reason."""
+    """Kind of every profile response; each rejected symbol is logged with its reason."""
     routed = prof_ops.route_profiles(_payloads(spark, data_dir))
-    jobs.log_counts(routed.where(F.col("kind") == "rejected"), "reason", "rejected profile responses")
+    rejected = routed.where(F.col("kind") == "rejected").select("symbol", "quote_type", "reason")
+    jobs.log_rejected(rejected, run_dir(spark, "rejected_profiles"), "rejected profile responses")
     return routed
 
 

@@ -101,12 +101,3 @@ def read_listings(spark: SparkSession, path: str) -> DataFrame:
     else:
         df = spark.read.parquet(path)
     return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
-
-
-def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Declare a table at ``path`` if absent; a rerun leaves an existing table alone."""
-    empty_frame(spark, schema).write.mode("ignore").parquet(path)

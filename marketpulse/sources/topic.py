@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketpulse.functions.dates import utc_timestamp
 from marketpulse.sources.frames import WIRE_FIELDS, frame_value
+from marketpulse.sources.store import VersionedTable
 
 TOPIC_NAME = "market_posts"
 TOPIC_PARTITIONS = 5
@@ -78,12 +79,11 @@ def plan_publish(encoded: DataFrame, existing: DataFrame, publish_time: str | No
 
 
 def append_to_topic(messages: DataFrame, topic_path: str, batch_id: str) -> DataFrame:
-    """Append messages to the topic folder as one new batch; existing files are never touched.
+    """Append messages to the topic folder as one batch and return them as written.
 
-    The batch is one Spark write job into its own sub-folder, which must not exist
-    yet: if any task fails the job fails and the error reaches the caller, so a run
-    never reports success for a partial append. Returns the messages as written.
+    Each attempt writes to a folder of its own, and only after the whole write has
+    succeeded does the batch's manifest name it. So a failed append can be tried
+    again, and a batch that is published twice counts once.
     """
-    path = f"{topic_path.rstrip('/')}/batch={batch_id}"
-    messages.select(*TOPIC_COLUMNS).write.mode("errorifexists").parquet(path)
-    return messages.sparkSession.read.parquet(path).select(*TOPIC_COLUMNS)
+    batch = VersionedTable(messages.sparkSession, f"{topic_path.rstrip('/')}/batch={batch_id}")
+    return batch.replace(messages.select(*TOPIC_COLUMNS), note="published").select(*TOPIC_COLUMNS)

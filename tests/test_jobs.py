@@ -1,8 +1,11 @@
 """Jobs that write tables: reruns change nothing, appends respect the topic's rules."""
 
+import datetime as dt
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -72,3 +75,54 @@ def test_publish_rules(spark, data_root):
     # Round trip: decoding gives back the wire fields.
     dec = posts.valid_frames(new)
     assert dec.count() == new.count()
+
+
+def test_market_refresh_merges_profiles_of_different_runs(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    stored = spark.createDataFrame([("1", ["S", "E", "X", "N"])], "id string, cashtags array<string>")
+    bars = spark.createDataFrame([], tables.BARS_SCHEMA)
+    # Made-up profile responses.
+    old = [
+        ("S", dt.datetime(2024, 1, 1), '{"quoteType": "EQUITY", "sector": "Energy", "beta": 1}'),
+        ("E", dt.datetime(2024, 1, 1), '{"quoteType": "ETF", "beta": 3}'),
+        ("X", dt.datetime(2024, 1, 1), '{"quoteType": "INDEX"}'),
+    ]
+    new = [
+        ("S", dt.datetime(2024, 1, 2), '{"quoteType": "EQUITY", "beta": 2}'),
+        ("E", dt.datetime(2024, 1, 2), '{"quoteType": "ETF", "beta": null}'),
+    ]
+
+    def run(rows):
+        payloads = spark.createDataFrame(rows, "symbol string, fetched_at timestamp, payload string")
+        jobs.market_refresh(spark, stored, bars, payloads, work, "2024-01-02")
+        return {k: VersionedTable(spark, f"{work}/{k}_profiles_wide").read().first().asDict() for k in ("stock", "etf")}
+
+    run(old)
+    merged = run(new)
+    assert merged["stock"]["sector"] == "Energy" and merged["stock"]["beta"] == 2
+    assert merged["etf"]["beta"] == 3
+    assert run(old) == merged
+    report = {(r["ticker"], r["quote_type"], r["reason"]) for r in spark.read.parquet(f"{work}/profile_report").collect()}
+    assert {("X", "INDEX", "quote_type"), ("N", None, "missing")} <= report
+
+
+def test_failed_append_can_be_retried(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    messages = spark.range(20).select(
+        F.lit(b"a").alias("key"), F.lit(b"v").alias("value"), F.lit("t").alias("topic"), F.lit(0).alias("partition"),
+        F.col("id").alias("offset"), F.current_timestamp().alias("timestamp"),
+    )
+    broken = messages.withColumn("topic", F.when(F.col("offset") == 19, F.raise_error(F.lit("lost"))).otherwise("t"))
+    attempts = iter([broken, messages])
+    written, n = jobs.with_retries(lambda: topic.append_to_topic(next(attempts), work, "1"), "publish", wait_s=0)
+    assert n == 2 and sorted(r["offset"] for r in written.collect()) == list(range(20))
+    with pytest.raises(PySparkException):
+        topic.append_to_topic(broken, work, "1")
+
+
+def test_listed_posts_of_one_day(spark):
+    noon = int(dt.datetime(2024, 5, 2, 12, tzinfo=dt.timezone.utc).timestamp())
+    rows = [("a", "x", 1, noon, 1), ("a", "x", 5, noon, 2), ("b", "y", 1, noon, 1), ("c", "x", 1, noon - 86400, 1)]
+    forum = spark.createDataFrame(rows, "id string, subreddit string, score int, created_utc long, fetched_at int")
+    listed = posts.listed_posts(forum, "x", "day", "2024-05-03 00:00:00").collect()
+    assert [(r["id"], r["score"]) for r in listed] == [("a", 5)]
