@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,9 +60,12 @@ def cast_posts(decoded_valid: DataFrame) -> DataFrame:
     )
 
 
-def latest_post_versions(decoded: DataFrame) -> DataFrame:
+def latest_post_versions(decoded: DataFrame, fields: Sequence[str] = WIRE_FIELDS) -> DataFrame:
     """Newest version of every post id among valid messages.
 
+    Only ``fields`` of the messages are shuffled and returned, typed, with the
+    ``subreddit`` when ``permalink`` is among them.
+
     The version order is (timestamp, partition, offset); copies of one message are
     identical, so repeated deliveries cannot change the pick. ``max`` over a struct
     led by the version key is one aggregate with a map-side partial step, and the
@@ -70,24 +75,20 @@ def latest_post_versions(decoded: DataFrame) -> DataFrame:
         F.col("timestamp").alias("ts"),
         F.col("partition").alias("p"),
         F.col("offset").alias("o"),
-        *[F.col(f) for f in WIRE_FIELDS if f != "id"],
+        *[F.col(f) for f in fields if f != "id"],
     )
     latest = (
         decoded.where(F.col("valid") & F.col("id").isNotNull())
         .groupBy("id")
         .agg(F.max(version).alias("v"))
     )
+    typed = {"score": text_to_int, "num_comments": text_to_int, "created_utc": epoch_text_to_timestamp}
+    kept = [typed.get(f, lambda c: c)(F.col(f"v.{f}")).alias(f) for f in WIRE_FIELDS if f in fields and f != "id"]
+    if "permalink" in fields:
+        kept.append(subreddit_of(F.col("v.permalink")).alias("subreddit"))
     return latest.select(
         "id",
-        F.col("v.title").alias("title"),
-        F.col("v.selftext").alias("selftext"),
-        text_to_int(F.col("v.score")).alias("score"),
-        text_to_int(F.col("v.num_comments")).alias("num_comments"),
-        F.col("v.author").alias("author"),
-        epoch_text_to_timestamp(F.col("v.created_utc")).alias("created_utc"),
-        F.col("v.url").alias("url"),
-        F.col("v.permalink").alias("permalink"),
-        subreddit_of(F.col("v.permalink")).alias("subreddit"),
+        *kept,
         F.col("v.ts").alias("version_ts"),
         F.col("v.p").alias("version_partition"),
         F.col("v.o").alias("version_offset"),

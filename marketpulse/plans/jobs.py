@@ -81,7 +81,8 @@ def posts_ingest(
     blocks from lineage. The quarantine write and the posts upsert run as
     concurrent Spark jobs.
     """
-    messages = topic_ops.scan_topic(topic, starting_offsets)
+    # Repeated deliveries fall away in the quarantine and the newest versions.
+    messages = topic_ops.messages_from(topic, starting_offsets)
     decoded = decode_frames(messages).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         table = VersionedTable(spark, table_root, POSTS_SCHEMA)

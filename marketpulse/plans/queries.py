@@ -11,6 +11,7 @@ shared folder (``spark.checkpoint.dir``) and return the stored rows.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,12 +54,12 @@ def _dictionary(spark: SparkSession, d: str) -> DataFrame:
     return cashtags.symbol_dictionary(_listings(spark, d))
 
 
-def _latest(spark: SparkSession, d: str) -> DataFrame:
-    return post_ops.latest_post_versions(_decoded(spark, d))
+def _latest(spark: SparkSession, d: str, fields: Sequence[str] = frames.WIRE_FIELDS) -> DataFrame:
+    return post_ops.latest_post_versions(_decoded(spark, d), fields)
 
 
-def _tagged(spark: SparkSession, d: str) -> DataFrame:
-    return cashtags.tag_posts(_latest(spark, d), _dictionary(spark, d))
+def _tagged(spark: SparkSession, d: str, fields: Sequence[str] = frames.WIRE_FIELDS) -> DataFrame:
+    return cashtags.tag_posts(_latest(spark, d, fields), _dictionary(spark, d))
 
 
 def _mentions(spark: SparkSession, d: str) -> DataFrame:
@@ -66,7 +67,7 @@ def _mentions(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _tickers(spark: SparkSession, d: str) -> DataFrame:
-    return cashtags.mentioned_tickers(_tagged(spark, d))
+    return cashtags.mentioned_tickers(_tagged(spark, d, ["title", "selftext"]))
 
 
 def _bars(spark: SparkSession, d: str) -> DataFrame:
@@ -153,7 +154,7 @@ def cast_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_subreddit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Community name of each post's latest version."""
-    return _latest(spark, data_dir).select("id", "permalink", "subreddit")
+    return _latest(spark, data_dir, ["permalink"]).select("id", "permalink", "subreddit")
 
 
 def latest_post_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,7 +232,7 @@ def symbol_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_cashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title, body and merged ticker tags of each post."""
-    return cashtags.extract_cashtags(_latest(spark, data_dir), _dictionary(spark, data_dir))
+    return cashtags.extract_cashtags(_latest(spark, data_dir, ["title", "selftext"]), _dictionary(spark, data_dir))
 
 
 def merge_tag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,7 +257,7 @@ def mentioned_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticker_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's sorted ticker list, one entry per mentioning post."""
-    return cashtags.ticker_mentions(_tagged(spark, data_dir))
+    return cashtags.ticker_mentions(_tagged(spark, data_dir, ["title", "selftext"]))
 
 
 def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

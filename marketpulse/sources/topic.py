@@ -14,13 +14,13 @@ TOPIC_PARTITIONS = 5
 TOPIC_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
 
 
-def scan_topic(topic: DataFrame, starting_offsets: DataFrame | dict[int, int] | str = "earliest") -> DataFrame:
-    """Messages at or after each partition's starting offset, once per (partition, offset).
+def messages_from(topic: DataFrame, starting_offsets: DataFrame | dict[int, int] | str = "earliest") -> DataFrame:
+    """Messages at or after each partition's starting offset, as delivered (repeats included).
 
     ``starting_offsets`` is 'earliest', a dict or a (partition, start_offset) frame;
     a partition with no start is read from its earliest message.
     """
-    msgs = topic.select(*TOPIC_COLUMNS).dropDuplicates(["partition", "offset"])
+    msgs = topic.select(*TOPIC_COLUMNS)
     if isinstance(starting_offsets, str):
         if starting_offsets != "earliest":
             raise ValueError("starting_offsets must be 'earliest', a dict or a DataFrame")
@@ -39,6 +39,11 @@ def scan_topic(topic: DataFrame, starting_offsets: DataFrame | dict[int, int] |
     ).select(*TOPIC_COLUMNS)
 
 
+def scan_topic(topic: DataFrame, starting_offsets: DataFrame | dict[int, int] | str = "earliest") -> DataFrame:
+    """``messages_from`` with every (partition, offset) once."""
+    return messages_from(topic, starting_offsets).dropDuplicates(["partition", "offset"])
+
+
 def next_offsets(messages: DataFrame) -> DataFrame:
     """Offset to resume from in each partition after reading ``messages``."""
     return messages.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
