@@ -309,7 +309,13 @@ def post_indicator_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trending_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 10 tickers of the 30 days before 2025-01-01, with the previous 30 days' count."""
-    return analytics.trending_tickers(_mentions(spark, data_dir), TREND_AS_OF, dt.timedelta(days=30), 10)
+    window = dt.timedelta(days=30)
+    # Both windows are cut before the texts are searched for tickers.
+    since = dt.datetime.fromisoformat(TREND_AS_OF) - 2 * window
+    recent = _latest(spark, data_dir, ["title", "selftext", "created_utc"]).where(F.col("created_utc") > utc_timestamp(since))
+    tagged = cashtags.tag_posts(recent, _dictionary(spark, data_dir))
+    mentions = tagged.select(F.explode("cashtags").alias("ticker"), "created_utc")
+    return analytics.trending_tickers(mentions, TREND_AS_OF, window, 10)
 
 
 def approx_distinct_posters(spark: SparkSession, data_dir: str) -> DataFrame:
