@@ -265,6 +265,12 @@ def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return sent_ops.score_sentiment(_latest(spark, data_dir))
 
 
+def sentiment_model_eval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of the built-in classifier on labelled post titles."""
+    labels = tables.read_table(spark, data_dir, "sentiment_labels", ["id", "label"])
+    return sent_ops.sentiment_model_eval(_latest(spark, data_dir, ["title"]), labels)
+
+
 def post_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed entries per (ticker, post) with sentiment captions."""
     return views.post_digest(sent_ops.with_sentiment(_tagged(spark, data_dir)))

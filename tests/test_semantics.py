@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketpulse.operators import bars, cashtags, indicators, posts, profiles, views
-from marketpulse.operators.sentiment import score_sentiment
+from marketpulse.operators.sentiment import score_sentiment, sentiment_model_eval
 from marketpulse.sources import frames, topic
 
 D = dt.date
@@ -197,6 +197,22 @@ def test_sentiment_output_shape(spark):
     assert 0 <= s <= 100 and round(s, 2) == s
 
 
+def test_sentiment_eval_counts(spark):
+    # Made-up titles and labels; one label is unknown, one id has no post.
+    titles = spark.createDataFrame([("1", "a"), ("2", "b"), ("3", ""), ("4", None), ("5", "c")], "id string, title string")
+    labels = spark.createDataFrame(
+        [("1", "NEUTRAL"), ("2", "positive"), ("3", "neutral"), ("4", "neutral"), ("5", "mixed"), ("6", "neutral"), (None, None)],
+        "id string, label string")
+
+    def always_neutral():
+        return lambda texts: [("neutral", 1.0) for _ in texts]
+
+    out = {r["label"]: tuple(r)[1:] for r in sentiment_model_eval(titles, labels, always_neutral).collect()}
+    assert out == {
+        "Positive": (1, 0, 1, 0, 0.0), "Neutral": (3, 0, 1, 0, 1 / 3), "Negative": (0, 0, 0, 0, None), "All": (4, 0, 2, 0, 0.25),
+    }
+
+
 def test_caption_shape(spark):
     df = spark.createDataFrame([(("Positive", 97.5),), (("Negative", 97.51),), (("Neutral", 100.0),)], "s struct<label:string,score:double>")
     got = [r[0] for r in df.select(views.caption(F.col("s"))).collect()]
