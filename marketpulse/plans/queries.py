@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpulse.operators import analytics, bars as bars_ops, cashtags, indicators as ind_ops
+from marketpulse.operators import analytics, backtest, bars as bars_ops, cashtags, indicators as ind_ops
 from marketpulse.operators import posts as post_ops, profiles as prof_ops, sentiment as sent_ops, views
 from marketpulse.plans import jobs
 from marketpulse.functions.dates import utc_timestamp
@@ -442,6 +442,12 @@ def latest_indicator_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.latest_indicator_snapshot(_indicators(spark, data_dir), SNAPSHOT_AS_OF)
 
 
+def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns 1, 5 and 20 rows after each indicator signal; the fired signals are written."""
+    table = VersionedTable(spark, run_dir(spark, "signals"))
+    return backtest.signal_returns(table.replace(backtest.fired_signals(_indicators(spark, data_dir)), note="fired signals"))
+
+
 def market_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market job over a freshly ingested posts table, as of 2024-12-31 for one year."""
     root = run_dir(spark, "market")
