@@ -1,8 +1,8 @@
 """Every query of the library as a function of (spark, data_dir).
 
 ``data_dir`` is a folder holding the input tables as ``<name>.parquet``:
-post_topic, forum_posts, listings, daily_bars, profile_payloads and
-market_holidays. Each function reads what it needs from there, applies the
+post_topic, forum_posts, listings, daily_bars, profile_payloads,
+market_holidays and sentiment_labels. Each function reads what it needs from there, applies the
 operators with the parameters stated in its docstring and returns a lazy
 DataFrame. Functions whose job includes writing a table write it below the
 shared folder (``spark.checkpoint.dir``) and return the stored rows.
