@@ -7,7 +7,7 @@ values without a Python parser, and everything stays a native expression.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpulse.functions.dates import epoch_to_utc_date
@@ -175,6 +175,26 @@ def upsert_etf_profiles(values: DataFrame) -> DataFrame:
     return latest_profile_values(values, "etf").drop("fetched_at", "payload")
 
 
+def profile_history(values: DataFrame) -> DataFrame:
+    """Every value a profile field had and from when to when it held.
+
+    Follows the rules of the merges: in a stock response a null is a value, in an ETF
+    response it changes nothing. The rows still open (``valid_to`` null) are the
+    merged profiles.
+    """
+    cols = ["num_value", "text_value", "date_value"]
+    given = values.where((F.col("kind") == "stock") | F.coalesce(*[F.col(c).cast("string") for c in cols]).isNotNull())
+    of_field = Window.partitionBy("symbol", "kind", "field").orderBy("fetched_at", *cols)
+    # Of two keys of one response that give the same field, the merges keep the larger value.
+    later = F.lead("fetched_at").over(of_field)
+    settled = given.withColumn("_later", later).where(F.col("_later").isNull() | (F.col("_later") > F.col("fetched_at")))
+    value = F.struct(*cols)
+    changed = settled.withColumn("_changed", ~value.eqNullSafe(F.lag(value).over(of_field))).where("_changed")
+    return changed.select(
+        "symbol", "kind", "field", F.col("fetched_at").alias("valid_from"),
+        F.lead("fetched_at").over(of_field).alias("valid_to"), *cols)
+
+
 def profile_kinds(stock: DataFrame, etf: DataFrame) -> DataFrame:
     """(symbol, kind) of every profiled symbol; a symbol in both tables is a stock."""
     s = stock.select("symbol").distinct().withColumn("kind", F.lit("stock"))

@@ -348,3 +348,47 @@ SELECT ticker, n_days, n_posts, mean_ret, CASE WHEN n_days >= 3 AND NOT isnan(c)
 EQUIVALENT_SQL["mention_return_correlation"] = MENTION_RETURN_CORRELATION_SQL
 EQUIVALENT_SQL["encode_post_frames"] = ENCODE_POST_FRAMES_SQL
 EQUIVALENT_SQL["market_refresh"] = MARKET_REFRESH_SQL
+
+CO_MENTIONED_TICKERS_SQL = f"""
+WITH {_MENTIONS},
+n AS (SELECT ticker, count(*) AS n FROM mentions GROUP BY ticker),
+p AS (SELECT a.ticker AS ticker_a, b.ticker AS ticker_b, count(*) AS n_both
+      FROM mentions a JOIN mentions b ON a.id = b.id AND a.ticker < b.ticker GROUP BY 1, 2)
+SELECT ticker_a, ticker_b, n_both, x.n AS n_a, y.n AS n_b, n_both / (x.n + y.n - n_both) AS similarity
+FROM p JOIN n x ON x.ticker = ticker_a JOIN n y ON y.ticker = ticker_b
+"""
+
+_NUMBERED = f"""f AS MATERIALIZED (
+  SELECT ticker, date, close, row_number() OVER (PARTITION BY ticker ORDER BY date) AS i FROM ({FILL_BUSINESS_DAYS_SQL}))"""
+
+AUTHOR_TRACK_RECORD_SQL = f"""
+WITH {_MENTIONS}, {_NUMBERED},
+calls AS (SELECT DISTINCT author, ticker, CAST(created_utc AS DATE) AS day FROM mentions
+          WHERE created_utc IS NOT NULL AND author <> 'None'),
+entered AS (SELECT c.author, c.ticker, f.i, f.close FROM calls c ASOF LEFT JOIN f ON c.ticker = f.ticker AND c.day >= f.date),
+r AS (SELECT e.author, e.ticker, CASE WHEN e.close <> 0 THEN x.close / e.close - 1 END AS gain
+      FROM entered e LEFT JOIN f x ON x.ticker = e.ticker AND x.i = e.i + 5)
+SELECT author, count(*) AS n_calls, count(DISTINCT ticker) AS n_tickers, count(gain) AS n_scored,
+       avg(gain) AS mean_return, avg(CASE WHEN gain IS NOT NULL THEN CAST(gain > 0 AS INTEGER) END) AS hit_rate
+FROM r GROUP BY author
+"""
+
+CROWD_PORTFOLIO_SQL = f"""
+WITH {_MENTIONS}, {_NUMBERED},
+mondays AS (SELECT a.ticker, a.date AS week, b.close / a.close - 1 AS gain
+            FROM f a JOIN f b ON a.ticker = b.ticker AND b.date = a.date + 7 WHERE isodow(a.date) = 1 AND a.close <> 0),
+c AS (SELECT w.week, w.ticker, w.gain, count(DISTINCT m.id) AS n
+      FROM mondays w JOIN mentions m ON m.ticker = w.ticker
+       AND m.created_utc >= CAST(w.week - 7 AS TIMESTAMP) AND m.created_utc < CAST(w.week AS TIMESTAMP)
+      GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY week ORDER BY n DESC, ticker) AS place FROM c),
+g AS (SELECT week, list(ticker ORDER BY place) FILTER (WHERE place <= 3) AS tickers,
+             avg(gain) FILTER (WHERE place <= 3) AS crowd_return, avg(gain) AS all_return
+      FROM r GROUP BY week)
+SELECT *, product(1 + crowd_return) OVER (ORDER BY week) AS crowd_growth, product(1 + all_return) OVER (ORDER BY week) AS all_growth
+FROM g
+"""
+
+EQUIVALENT_SQL["co_mentioned_tickers"] = CO_MENTIONED_TICKERS_SQL
+EQUIVALENT_SQL["author_track_record"] = AUTHOR_TRACK_RECORD_SQL
+EQUIVALENT_SQL["crowd_portfolio"] = CROWD_PORTFOLIO_SQL

@@ -16,8 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpulse.operators import analytics, backtest, bars as bars_ops, cashtags, indicators as ind_ops
-from marketpulse.operators import posts as post_ops, profiles as prof_ops, sentiment as sent_ops, views
+from marketpulse.operators import analytics, backtest, bars as bars_ops, cashtags, crowd, indicators as ind_ops
+from marketpulse.operators import panel, posts as post_ops, profiles as prof_ops, sentiment as sent_ops, views
 from marketpulse.plans import jobs
 from marketpulse.functions.dates import utc_timestamp
 from marketpulse.session import run_dir
@@ -324,6 +324,34 @@ def trending_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.trending_tickers(mentions, TREND_AS_OF, window, 10)
 
 
+def co_mentioned_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of tickers that one post mentions, with counts and similarity."""
+    return crowd.co_mentioned_tickers(_tagged(spark, data_dir, ["title", "selftext"]))
+
+
+def author_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tickers an author posted about moved in the following trading week."""
+    tagged = _tagged(spark, data_dir, ["title", "selftext", "author", "created_utc"])
+    mentions = tagged.select(F.explode("cashtags").alias("ticker"), "author", "created_utc")
+    return crowd.author_track_record(mentions, _filled(spark, data_dir))
+
+
+def crowd_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly returns of the three most-mentioned tickers against all mentioned ones."""
+    tagged = _tagged(spark, data_dir, ["title", "selftext", "created_utc"])
+    mentions = tagged.select(F.explode("cashtags").alias("ticker"), "created_utc")
+    return crowd.crowd_portfolio(mentions, _filled(spark, data_dir), k=3)
+
+
+def research_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price, indicators, chatter and profile known on each trading day, with the next return; written."""
+    tagged = _tagged(spark, data_dir, ["title", "selftext", "author", "created_utc"])
+    mentions = tagged.select(F.explode("cashtags").alias("ticker"), "author", "created_utc")
+    history = prof_ops.profile_history(_values(spark, data_dir))
+    rows = panel.research_panel(_indicators(spark, data_dir), mentions, history)
+    return VersionedTable(spark, run_dir(spark, "research_panel")).replace(rows, note="panel")
+
+
 def approx_distinct_posters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch estimate of distinct authors per ticker."""
     return analytics.approx_distinct_posters(_mentions(spark, data_dir))
@@ -542,6 +570,12 @@ def upsert_etf_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return long.drop("value_kind")
 
 
+def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value a profile field had and when it held; the history table is written."""
+    history = prof_ops.profile_history(_values(spark, data_dir))
+    return VersionedTable(spark, run_dir(spark, "profile_history")).replace(history, note="history")
+
+
 def mentioned_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest profile kind of every mentioned ticker, 'missing' when none."""
     return prof_ops.mentioned_profiles(_tickers(spark, data_dir), _payloads(spark, data_dir))
