@@ -109,7 +109,7 @@ def verified(pairs: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFra
     """The pairs (a, b) whose whole texts reach the similarity."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in slices([whole], 2):
+            for batch in slices([whole], 2, 3):
                 keep = []
                 for x, y in zip(_sets(batch.column(2), k), _sets(batch.column(3), k)):
                     shared = len(np.intersect1d(x, y, assume_unique=True))

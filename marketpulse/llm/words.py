@@ -69,10 +69,11 @@ def shingle_hashes(words: np.ndarray, k: int) -> np.ndarray:
     return mix(total + U64(k))
 
 
-def slices(batches: Iterator[pa.RecordBatch], text_column: int) -> Iterator[pa.RecordBatch]:
-    """The batches cut so that each holds about ``SLICE_BYTES`` of text, or one longer text."""
+def slices(batches: Iterator[pa.RecordBatch], *text_columns: int) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that each holds about ``SLICE_BYTES`` of text in these columns, or one row of more."""
     for batch in batches:
-        sizes = np.cumsum(np.asarray(pc.binary_length(batch.column(text_column)).fill_null(0)))
+        lengths = (pc.binary_length(batch.column(c)).fill_null(0) for c in text_columns)
+        sizes = np.cumsum(sum(np.asarray(n, np.int64) for n in lengths))
         start = 0
         while start < batch.num_rows:
             done = sizes[start - 1] if start else 0
