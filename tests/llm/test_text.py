@@ -128,6 +128,19 @@ def test_shared_passages_are_found_and_cut(docs, rows):
     assert left[33] == rows[33][1] and 60 <= len(left[34].split()) < 75
 
 
+def test_passages_are_found_beside_their_repeated_lines(spark):
+    # Random words; the earlier text also has two lines of the passage further up.
+    rng = random.Random(8)
+    passage = made_up(rng, 80).split()
+    edited = [*passage[:40], "edited", *passage[41:]]
+    earlier = [*passage[10:20], *made_up(rng, 300).split(), *passage[50:60], *made_up(rng, 90).split(), *passage]
+    texts = [earlier, [*made_up(rng, 70).split(), *passage], [*made_up(rng, 70).split(), *edited]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {(r.doc_id, r.first_word, r.last_word, r.earlier_first_word) for r in passages.repeated_passages(docs).collect()
+             if r.earlier_id == 0}
+    assert found == {(1, 70, 149, 410), (2, 70, 149, 410)}
+
+
 def test_mix_reaches_its_weights(spark):
     rows = [(i, "word " * 100, "en" if i % 4 else "de", f"s{i % 3}", "b") for i in range(4000)]
     docs = spark.createDataFrame(rows, SCHEMA)
