@@ -27,8 +27,10 @@ BLOCKS = (
     "html body main article section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table tr td th blockquote pre figure "
     "figcaption header footer nav aside form fieldset address details"
 ).split()
-#: Elements whose content is never text of the page.
-HIDDEN = "script style noscript template head title svg iframe select button textarea"
+#: Elements whose content is never text of the page. Without an end tag, those that hold
+#: plain characters run to the end of the page; of the others only the tag is left out.
+RAW = "script style"
+HIDDEN = "noscript template title svg iframe select button textarea"
 #: Words in class and id attributes that tell page furniture and main text.
 FURNITURE = set((
     "ad ads advert advertisement banner promo sponsor sponsored cookie consent notice notification popup modal overlay "
@@ -37,7 +39,11 @@ FURNITURE = set((
     "pagination tags legal copyright").split())
 MAIN = set("article content post entry story main body text page".split())
 NODE = re.compile(
-    r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(?P<hidden>" + HIDDEN.replace(" ", "|") + r")\b[^>]*>.*?(?:</(?P=hidden)\s*>|$)"
+    r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(?P<raw>" + RAW.replace(" ", "|") + r")\b[^>]*>.*?(?:</(?P=raw)\s*>|$)"
+    # The head ends at its end tag, at the body or at the first block, whichever comes first.
+    r"|<head\b[^>]*>(?:<!--.*?-->|<(?P<inner>script|style|title|noscript|template)\b[^>]*>.*?</(?P=inner)\s*>"
+    r"|(?!</head\b|<(?:" + "|".join(BLOCKS) + r")\b).)*(?:</head\s*>)?"
+    r"|<(?P<hidden>" + HIDDEN.replace(" ", "|") + r")\b(?:\"[^\"]*\"|'[^']*'|[^>\"'])*(?<!/)>.*?</(?P=hidden)\s*>"
     r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>", re.S | re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 LABEL = re.compile(r"data-keep=(\d)")

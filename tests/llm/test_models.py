@@ -36,6 +36,18 @@ def test_page_text_leaves_out_furniture(spark):
     assert got == {1: "Fish & chips\nOne line of text.\nAnother line of the same text.", 2: "", 3: ""}
 
 
+def test_text_after_unclosed_elements_stays():
+    # Made-up pages.
+    def texts(page):
+        return [text for _, text in html_text.parse(page).texts]
+
+    assert texts("<head><title>T</title><script>'<p>'</script><meta x=1><body><p>One") == ["One"]
+    assert texts("<html><head><title>T</title><p>One<p>Two") == ["One", "Two"]
+    assert texts("<p>One <svg width=1 /> two <svg><text>x</text></svg>three") == ["One two three"]
+    assert texts("<p>One<button>Go<p>Two<select><option>x<p>Three")[-1] == "Three"
+    assert texts("<p>One<script>var a = 1;<p>Two") == ["One"]
+
+
 def test_page_blocks_on_unseen_layouts():
     model, rng, right = html_text.fit_blocks(200), random.Random(5), []
     for _ in range(60):
