@@ -5,7 +5,9 @@ gets a hierarchical navigable small-world graph: on every level a vector is link
 with its nearest ones and a few random ones, and a level holds a sixteenth of the one
 below. Every vector is searched in every shard of its label. A search keeps expanding
 the best vectors found and every one that is close enough to link; it widens its beam
-until an audit against all vectors of the shard finds enough of the links. Only
+until an audit against all vectors of the shard finds enough of the links. Each shard
+is first audited with slightly moved vectors of its own, which are known to have
+links, and the widest beam of a label's shards serves for all of them. Only
 counts and one edge per vector leave a task, never all pairs of a group.
 """
 
@@ -55,14 +57,15 @@ def build_graph(vectors: np.ndarray) -> list[Level]:
         size //= STEP
 
 
-def search(vectors: np.ndarray, levels: list[Level], queries: np.ndarray, cosine: float) -> np.ndarray:
-    """Cosine of each query (rows) with the vectors it reached; -1 for the others."""
+def search(vectors: np.ndarray, levels: list[Level], queries: np.ndarray, cosine: float,
+           beam: int = BEAM) -> tuple[np.ndarray, int]:
+    """Cosine of each query (rows) with the vectors it reached, -1 for the others, and the beam that was needed."""
     found = np.full((len(queries), len(vectors)), -1.0)
     top = levels[0][0]
     found[:, top] = queries @ vectors[top].T
     audited = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
     wanted = queries[audited] @ vectors.T >= cosine
-    beam = BEAM
+    audited, wanted = audited[wanted.any(1)], wanted[wanted.any(1)]
     while True:
         for _, begin, neighbours in levels:
             done = np.zeros(found.shape, bool)
@@ -80,11 +83,24 @@ def search(vectors: np.ndarray, levels: list[Level], queries: np.ndarray, cosine
                 for part in np.array_split(flat, len(flat) // 100_000 + 1):
                     q, v = np.divmod(part, len(vectors))
                     found[q, v] = np.einsum("ij,ij->i", queries[q], vectors[v])
-        if (wanted & (found[audited] >= cosine)).sum() >= RECALL * wanted.sum() or beam >= len(vectors):
-            return found
+        # Each query counts alike, so that a large group does not hide what small ones miss.
+        shares = (wanted & (found[audited] >= cosine)).sum(1) / wanted.sum(1)
+        if shares.sum() >= RECALL * len(shares) or beam >= len(vectors):
+            return found, beam
         beam *= 2
 
 
+def needed_beam(vectors: np.ndarray, levels: list[Level], cosine: float) -> int:
+    """The beam that finds the neighbours of moved vectors, each still close enough to its origin to link."""
+    rng = np.random.default_rng(1)
+    origin = vectors[rng.choice(len(vectors), min(AUDITED, len(vectors)), replace=False)]
+    aside = rng.normal(size=origin.shape)
+    aside -= (aside * origin).sum(1, keepdims=True) * origin
+    aside /= np.maximum(np.sqrt((aside * aside).sum(1, keepdims=True)), 1e-12)
+    near = rng.uniform(cosine, 1, (len(origin), 1))
+    return search(vectors, levels, near * origin + np.sqrt(1 - near * near) * aside, cosine)[1]
+
+
 def _units(vectors: list) -> np.ndarray:
     x = np.array([np.asarray(v, np.float64) for v in vectors])
     return x / np.sqrt((x * x).sum(1, keepdims=True))
@@ -96,10 +112,11 @@ def shard_links(batches: Iterator[pd.DataFrame], cosine: float) -> Iterator[pd.D
         for row in batch.itertuples():
             shard, levels = _units(row.vectors), [tuple(np.asarray(x) for x in level) for level in row.levels]
             ids, weights, others = np.asarray(row.ids), np.asarray(row.copies), np.asarray(row.query_ids)
-            queries = _units(row.query_vectors)
+            queries, beam = _units(row.query_vectors), int(row.beam)
             for start in range(0, len(queries), QUERIES):
                 own = others[start:start + QUERIES]
-                linked = search(shard, levels, queries[start:start + QUERIES], cosine) >= cosine
+                reached, beam = search(shard, levels, queries[start:start + QUERIES], cosine, beam)
+                linked = reached >= cosine
                 linked &= own[:, None] != ids
                 # The smallest id spreads over the links until nothing changes.
                 left, right = own.copy(), ids.copy()
@@ -137,13 +154,17 @@ def link_embeddings(rows: DataFrame, cosine: float = COSINE) -> DataFrame:
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch["levels"] = [[[list(x) for x in level] for level in build_graph(_units(v))] for v in batch["vectors"]]
+            units = [_units(v) for v in batch["vectors"]]
+            graphs = [build_graph(x) for x in units]
+            batch["levels"] = [[[list(x) for x in level] for level in levels] for levels in graphs]
+            batch["beam"] = [needed_beam(x, levels, cosine) for x, levels in zip(units, graphs)]
             yield batch
 
     graphs = stored(blocks.mapInPandas(
         build, f"kind {blocks.schema['kind'].dataType.simpleString()}, ids array<long>, copies array<long>, "
-        "vectors array<array<double>>, levels array<array<array<long>>>"), "embeddings")
-    searches = graphs.join(blocks.select("kind", F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors")), "kind")
+        "vectors array<array<double>>, levels array<array<array<long>>>, beam long"), "embeddings")
+    beams = graphs.groupBy("kind").agg(F.max("beam").alias("beam"))
+    searches = graphs.drop("beam").join(beams, "kind").join(blocks.select("kind", F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors")), "kind")
     found = stored(searches.drop("kind").repartition("query_ids").mapInPandas(
         lambda batches: shard_links(batches, cosine), "vec_id long, first_id long, links long"), "embeddings")
     totals = found.groupBy(F.col("vec_id").alias("first_id")).agg(F.sum("links").alias("links"))

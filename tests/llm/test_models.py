@@ -72,6 +72,18 @@ def test_embedding_links_match_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(301, 305))
 
 
+def test_rare_links_between_shards_are_found(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "SHARD", 2500)
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(5000, 48))
+    x[:60] = x[60:120] + rng.normal(0, 0.2, (60, 48))
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(x)]
+    got = embeddings.link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    linked = (unit @ unit.T >= embeddings.COSINE).sum() - len(x)
+    assert linked >= 100 and got.agg(F.sum("n_links")).first()[0] >= 0.97 * linked
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(2)
     sounds = {"aa": ["ka", "lo", "mi"], "bb": ["sch", "ung", "eit"]}
