@@ -84,6 +84,21 @@ def test_rare_links_between_shards_are_found(spark, monkeypatch):
     assert linked >= 100 and got.agg(F.sum("n_links")).first()[0] >= 0.97 * linked
 
 
+def test_links_that_no_audited_query_has_are_found():
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(150, 48))[np.arange(4000) % 150] + rng.normal(0, 0.35, (4000, 48))
+    queries = rng.normal(size=(1024, 48))
+    rare = np.setdiff1d(np.arange(1024), np.linspace(0, 1023, embeddings.AUDITED).astype(int))[:300]
+    queries[rare] = x[rng.choice(4000, 300, replace=False)] + rng.normal(0, 0.25, (300, 48))
+    x, queries = (v / np.linalg.norm(v, axis=1)[:, None] for v in (x, queries))
+    graph, wanted = embeddings.build_graph(x), (queries @ x.T >= embeddings.COSINE).sum()
+    found, _ = embeddings.search(x, graph, queries, embeddings.COSINE)
+    assert (found >= embeddings.COSINE).sum() < wanted
+    beam = embeddings.needed_beam(x, graph, embeddings.COSINE)
+    found, _ = embeddings.search(x, graph, queries, embeddings.COSINE, beam)
+    assert (found >= embeddings.COSINE).sum() == wanted
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(2)
     sounds = {"aa": ["ka", "lo", "mi"], "bb": ["sch", "ung", "eit"]}
