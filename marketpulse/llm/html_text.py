@@ -41,7 +41,8 @@ MAIN = set("article content post entry story main body text page".split())
 NODE = re.compile(
     r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(?P<raw>" + RAW.replace(" ", "|") + r")\b[^>]*>.*?(?:</(?P=raw)\s*>|$)"
     # The head ends at its end tag, at the body or at the first block, whichever comes first.
-    r"|<head\b[^>]*>(?:<!--.*?-->|<(?P<inner>script|style|title|noscript|template)\b[^>]*>.*?</(?P=inner)\s*>"
+    r"|<head\b[^>]*>(?:<!--.*?(?:-->|$)|<(?P<code>script|style)\b[^>]*>.*?(?:</(?P=code)\s*>|$)"
+    r"|<(?P<inner>title|noscript|template)\b[^>]*>.*?</(?P=inner)\s*>"
     r"|(?!</head\b|<(?:" + "|".join(BLOCKS) + r")\b).)*(?:</head\s*>)?"
     r"|<(?P<hidden>" + HIDDEN.replace(" ", "|") + r")\b(?:\"[^\"]*\"|'[^']*'|[^>\"'])*(?<!/)>.*?</(?P=hidden)\s*>"
     r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>", re.S | re.I)

@@ -46,6 +46,7 @@ def test_text_after_unclosed_elements_stays():
     assert texts("<p>One <svg width=1 /> two <svg><text>x</text></svg>three") == ["One two three"]
     assert texts("<p>One<button>Go<p>Two<select><option>x<p>Three")[-1] == "Three"
     assert texts("<p>One<script>var a = 1;<p>Two") == ["One"]
+    assert texts("<head><script>var a = 1;<p>Two") == []
 
 
 def test_page_blocks_on_unseen_layouts():
