@@ -24,13 +24,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketpulse.llm.common import read, stored
+from marketpulse.llm.words import slices
 
 CAPACITY = 1024
 END_ID = 2
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 # The vocabulary's split pattern: contractions, words, numbers, symbols, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_CACHED_WORDS = 700_000
+CACHE_BYTES = 32 << 20
 
 
 class WordIds(dict):
@@ -38,7 +39,7 @@ class WordIds(dict):
 
     A space between two other characters always starts a new segment for this
     vocabulary, so segments are encoded independently and repeated words cost one
-    look-up.
+    look-up. The cache starts anew when it has grown to about ``CACHE_BYTES``.
     """
 
     def __init__(self, ranks: bytes):
@@ -49,11 +50,15 @@ class WordIds(dict):
             "byte_bpe", pat_str=SPLIT_PATTERN, special_tokens={},
             mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs},
         ).encode_ordinary
+        self._bytes = 0
 
     def __missing__(self, segment: str) -> bytes:
-        if len(self) >= MAX_CACHED_WORDS:
-            self.clear()
         ids = array("I", self._encode(segment)).tobytes()
+        # An entry takes about 200 bytes besides its text and ids.
+        self._bytes += 200 + 2 * len(segment) + len(ids)
+        if self._bytes > CACHE_BYTES:
+            self.clear()
+            self._bytes = 0
         self[segment] = ids
         return ids
 
@@ -90,7 +95,7 @@ def tokenized_pieces(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, end = WordIds(ranks), array("I", [END_ID]).tobytes()
         block = TaskContext.get().partitionId() << 32
-        for batch in batches:
+        for batch in slices(batches, 1):
             rows, seen = [], {}
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 data = words.encode(text.as_py() or "") + end
