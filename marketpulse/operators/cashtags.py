@@ -24,14 +24,15 @@ def symbol_dictionary(listings: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _pieces(text: Column) -> Column:
-    """Candidate symbols of a text.
+def candidate_symbols(text: Column) -> Column:
+    """What a text may mention as symbols; an empty text mentions none.
 
     One final line terminator is dropped, the text is split on single spaces and
     each piece keeps what follows its last '$'.
     """
     trimmed = F.regexp_replace(text, "(\\r\\n|\\n)\\z", "")
-    return F.transform(F.split(trimmed, " "), lambda p: F.substring_index(p, "$", -1))
+    pieces = F.transform(F.split(trimmed, " "), lambda p: F.substring_index(p, "$", -1))
+    return F.when(text == "", _empty_tags()).otherwise(pieces)
 
 
 def _tag_posts_one_pass(posts: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -57,7 +58,7 @@ def _tag_posts_one_pass(posts: DataFrame, dictionary: DataFrame) -> DataFrame:
 
     def pieces(src: int, text: str):
         return F.transform(
-            _pieces(F.coalesce(F.col(text), F.lit(""))),
+            candidate_symbols(F.coalesce(F.col(text), F.lit(""))),
             lambda p: F.struct(F.lit(src).alias("src"), p.alias("piece"), F.lit(None).cast(post_type).alias("post")),
         )
 

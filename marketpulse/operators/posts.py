@@ -47,8 +47,8 @@ def valid_frames(topic: DataFrame) -> DataFrame:
     )
 
 
-def cast_posts(decoded_valid: DataFrame) -> DataFrame:
-    """Type the wire strings: counts to int, epoch text to timestamp, add the community."""
+def cast_posts(decoded_valid: DataFrame, *others: str) -> DataFrame:
+    """Type the wire strings: counts to int, epoch text to timestamp, add the community; keep ``others`` as they are."""
     return decoded_valid.select(
         "partition", "offset", "timestamp", "id", "title", "selftext",
         text_to_int(F.col("score")).alias("score"),
@@ -57,6 +57,7 @@ def cast_posts(decoded_valid: DataFrame) -> DataFrame:
         epoch_text_to_timestamp(F.col("created_utc")).alias("created_utc"),
         "url", "permalink",
         subreddit_of(F.col("permalink")).alias("subreddit"),
+        *others,
     )
 
 
@@ -95,8 +96,8 @@ def latest_post_versions(decoded: DataFrame, fields: Sequence[str] = WIRE_FIELDS
     )
 
 
-def latest_by_version(posts: DataFrame) -> DataFrame:
-    """Keep the row with the greatest (version_ts, version_partition, version_offset) per id.
+def latest_by_version(posts: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
+    """Keep the row with the greatest (version_ts, version_partition, version_offset) per ``key``.
 
     Used to merge a stored posts table with a new batch; merging the same batch
     again gives the same rows.
@@ -108,7 +109,7 @@ def latest_by_version(posts: DataFrame) -> DataFrame:
         F.col("version_offset").alias("_o"),
         F.struct(*[F.col(c) for c in cols]).alias("_row"),
     )
-    return posts.groupBy("id").agg(F.max(version).alias("_v")).select(
+    return posts.groupBy(*key).agg(F.max(version).alias("_v")).select(
         *[F.col(f"_v._row.{c}").alias(c) for c in cols]
     )
 

@@ -19,6 +19,7 @@ from marketpulse.operators import cashtags, indicators, posts, profiles
 from marketpulse.operators.sentiment import ClassifierFactory, lexicon_classifier, with_sentiment
 from marketpulse.sources import topic as topic_ops
 from marketpulse.sources.frames import decode_frames
+from marketpulse.sources.posts_table import upsert_posts
 from marketpulse.sources.store import VersionedTable, upsert_by_key
 from marketpulse.sources.tables import INDICATORS_SCHEMA, POSTS_SCHEMA
 
@@ -59,12 +60,6 @@ def write_quarantine(decoded: DataFrame, quarantine_path: str) -> str:
     return path
 
 
-def merge_posts(table: VersionedTable, new_posts: DataFrame) -> DataFrame:
-    """Upsert by id: the greater (version_ts, version_partition, version_offset) wins."""
-    merged = posts.latest_by_version(table.read().unionByName(new_posts.select(*POSTS_SCHEMA.fieldNames())))
-    return table.replace(merged, note="posts upsert")
-
-
 def posts_ingest(
     spark: SparkSession,
     topic: DataFrame,
@@ -85,10 +80,9 @@ def posts_ingest(
     messages = topic_ops.messages_from(topic, starting_offsets)
     decoded = decode_frames(messages).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        table = VersionedTable(spark, table_root, POSTS_SCHEMA)
         with ThreadPoolExecutor(max_workers=2) as pool:
             bad = pool.submit(write_quarantine, decoded, quarantine_path)
-            stored = pool.submit(merge_posts, table, enrich_posts(decoded, listings, factory))
+            stored = pool.submit(upsert_posts, spark, table_root, enrich_posts(decoded, listings, factory))
             log_counts(spark.read.parquet(bad.result()), "reason", "quarantined frames per reason")
             return stored.result()
     finally:
@@ -213,8 +207,7 @@ def daily_market_run(
     ``run_date`` is processed. Returns one row per step with its attempts and output rows.
     """
     steps = []
-    for name, schema in (("posts", POSTS_SCHEMA), ("indicators", INDICATORS_SCHEMA)):
-        VersionedTable(spark, f"{root}/tables/{name}", schema).ensure()
+    VersionedTable(spark, f"{root}/tables/indicators", INDICATORS_SCHEMA).ensure()
     for name in ("stock_profiles", "etf_profiles"):
         VersionedTable(spark, f"{root}/tables/{name}", PROFILE_LONG_SCHEMA).ensure()
     steps.append(("declare_tables", 1, 0))

@@ -21,7 +21,7 @@ from marketpulse.operators import panel, posts as post_ops, profiles as prof_ops
 from marketpulse.plans import jobs
 from marketpulse.functions.dates import utc_timestamp
 from marketpulse.session import run_dir
-from marketpulse.sources import frames, tables, topic as topic_ops
+from marketpulse.sources import frames, posts_table, tables, topic as topic_ops
 from marketpulse.sources.store import VersionedTable, upsert_by_key
 from marketpulse.sources.tables import INDICATORS_SCHEMA
 from marketpulse.streaming import posts_stream as stream_ops
@@ -168,9 +168,9 @@ def upsert_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     split = utc_timestamp(POSTS_SPLIT_TS)
     old = post_ops.latest_post_versions(decoded.where(F.col("timestamp") < split))
     new = post_ops.latest_post_versions(decoded.where(F.col("timestamp") >= split))
-    table = VersionedTable(spark, run_dir(spark, "posts_table"))
-    table.replace(old, note="stored")
-    return table.replace(post_ops.latest_by_version(table.read().unionByName(new)), note="merged")
+    root = run_dir(spark, "posts_table")
+    posts_table.upsert_posts(spark, root, old)
+    return posts_table.upsert_posts(spark, root, new)
 
 
 def posts_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

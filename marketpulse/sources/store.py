@@ -90,95 +90,3 @@ def upsert_by_key(stored: DataFrame, new: DataFrame, key: list[str]) -> DataFram
     kept = stored.join(new.select(*key).distinct(), key, "left_anti")
     return new.unionByName(kept.select(*new.columns))
 
-
-_LOG_MANIFEST_SCHEMA = T.StructType(
-    [
-        T.StructField("seq", T.LongType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("path", T.StringType()),
-        T.StructField("note", T.StringType()),
-    ]
-)
-
-
-class MergeOnReadTable:
-    """A keyed table whose upserts append deltas and whose reads merge them.
-
-    A micro-batch writes only its own rows (a delta folder, then a manifest row),
-    so its cost follows the batch, not the table. A read unions the newest base
-    with the deltas committed after it and applies ``merge`` (for posts: newest
-    version per id). ``compact`` folds everything into a new base; ``append`` does
-    so automatically once ``compact_every`` deltas have accumulated. Merging is
-    idempotent, so a delta committed twice by a retried batch changes nothing.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        schema: T.StructType,
-        merge,
-        compact_every: int = 32,
-    ):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.merge = merge
-        self.compact_every = compact_every
-
-    @property
-    def _manifest(self) -> str:
-        return f"{self.root}/_manifest"
-
-    def entries(self) -> list:
-        """Manifest rows (seq, kind, path) from the newest base on, in commit order."""
-        return self._entries()
-
-    def raw(self, entries: list) -> DataFrame:
-        """Rows of the given manifest entries, unmerged."""
-        if not entries:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*[e["path"] for e in entries])
-
-    def _entries(self) -> list:
-        try:
-            m = self.spark.read.schema(_LOG_MANIFEST_SCHEMA).parquet(self._manifest)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
-        # Only entries from the newest base on are needed; their number is bounded
-        # by the compaction interval.
-        last_base = m.where(F.col("kind") == "base").agg(F.max("seq")).first()[0]
-        live = m if last_base is None else m.where(F.col("seq") >= last_base)
-        return live.orderBy("seq").collect()
-
-    def _commit(self, kind: str, df: DataFrame, note: str, entries: list) -> None:
-        seq = (entries[-1]["seq"] + 1) if entries else 0
-        path = f"{self.root}/{kind}-{seq:09d}-{uuid.uuid4().hex[:8]}"
-        df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(path)
-        row = self.spark.createDataFrame([(seq, kind, path, note)], _LOG_MANIFEST_SCHEMA)
-        row.coalesce(1).write.mode("append").parquet(self._manifest)
-
-    def read(self) -> DataFrame:
-        entries = self._entries()
-        if not entries:
-            return self.spark.createDataFrame([], self.schema)
-        paths = [e["path"] for e in entries]
-        rows = self.spark.read.schema(self.schema).parquet(*paths)
-        if len(paths) == 1 and entries[0]["kind"] == "base":
-            return rows
-        return self.merge(rows)
-
-    def append(self, df: DataFrame, note: str = "") -> None:
-        entries = self._entries()
-        self._commit("delta", df, note, entries)
-        deltas = sum(1 for e in entries if e["kind"] == "delta") + 1
-        if deltas >= self.compact_every:
-            self.compact()
-
-    def compact(self) -> None:
-        entries = self._entries()
-        if not entries:
-            return
-        self._commit("base", self.read(), "compaction", entries)
