@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpulse.functions.dates import utc_timestamp
@@ -123,8 +124,8 @@ def quarantine_frames(decoded: DataFrame) -> DataFrame:
     )
 
 
-def posts_to_wire(forum_posts: DataFrame) -> DataFrame:
-    """Nine-string wire record of each fetched post; nulls become the text 'None'."""
+def posts_to_wire(forum_posts: DataFrame, *others: str) -> DataFrame:
+    """Nine-string wire record of each fetched post; nulls become the text 'None'. ``others`` stay as they are."""
 
     def text(c: Column) -> Column:
         return F.coalesce(c, F.lit("None"))
@@ -141,6 +142,7 @@ def posts_to_wire(forum_posts: DataFrame) -> DataFrame:
         text(F.col("url")).alias("url"),
         text(F.col("permalink")).alias("permalink"),
         "fetched_at",
+        *others,
     )
 
 
@@ -155,6 +157,34 @@ TIME_FILTER_SECONDS = {
 }
 
 
+def latest_fetches(forum_posts: DataFrame) -> DataFrame:
+    """Each post once, by its latest fetch (greatest fetched_at, then larger score)."""
+    first = ["fetched_at", "score"]
+    cols = first + [c for c in forum_posts.columns if c not in ("id", *first)]
+    return (
+        forum_posts.groupBy("id")
+        .agg(F.max(F.struct(*cols)).alias("v"))
+        .select("id", *[F.col(f"v.{c}").alias(c) for c in cols])
+    )
+
+
+def daily_top_posts(
+    forum_posts: DataFrame, first: dt.date, last: dt.date, communities: Sequence[str] | None = None, k: int | None = None
+) -> DataFrame:
+    """Each community's top posts of every day, as ``top_posts`` gives them for the day that ends with the run date.
+
+    Adds ``run_date`` and ``rank``. A post is created within one day only, so all days
+    from ``first`` to ``last`` take one pass.
+    """
+    # Created after the run date minus one day and not after the run date, 00:00 UTC.
+    day = F.date_add(F.lit(dt.date(1970, 1, 1)), F.ceil(F.col("created_utc") / 86400).cast("int")).alias("run_date")
+    posts = forum_posts if communities is None else forum_posts.where(F.col("subreddit").isin(*communities))
+    within = latest_fetches(posts).select("*", day).where(F.col("run_date").between(first, last))
+    order = Window.partitionBy("run_date", "subreddit").orderBy(F.desc("score"), "id")
+    ranked_posts = within.withColumn("rank", F.row_number().over(order))
+    return ranked_posts if k is None else ranked_posts.where(F.col("rank") <= k)
+
+
 def listed_posts(forum_posts: DataFrame, community: str, time_filter: str, as_of: str) -> DataFrame:
     """A community's posts within a time filter as of a time.
 
@@ -162,13 +192,7 @@ def listed_posts(forum_posts: DataFrame, community: str, time_filter: str, as_of
     """
     if time_filter not in TIME_FILTER_SECONDS:
         raise ValueError(f"time filter must be one of {sorted(TIME_FILTER_SECONDS)}")
-    first = ["fetched_at", "score"]
-    cols = first + [c for c in forum_posts.columns if c not in ("id", *first)]
-    latest = (
-        forum_posts.groupBy("id")
-        .agg(F.max(F.struct(*cols)).alias("v"))
-        .select("id", *[F.col(f"v.{c}").alias(c) for c in cols])
-    )
+    latest = latest_fetches(forum_posts)
     end = F.unix_seconds(utc_timestamp(as_of))
     cond = (F.col("subreddit") == F.lit(community)) & (F.col("created_utc") <= end)
     span = TIME_FILTER_SECONDS[time_filter]

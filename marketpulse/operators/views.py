@@ -11,17 +11,44 @@ from marketpulse.operators.bars import FILL_BUSINESS_DAYS_SQL
 from marketpulse.operators.profiles import profile_kinds
 from marketpulse.sources.tables import BAR_COLUMNS, INDICATOR_COLUMNS
 
-# Stock card fields in display order.
-STOCK_CARD_FIELDS = [
-    "previousclose", "fulltimeemployees", "overallrisk", "dividendrate", "dividendyield",
-    "exdividenddate", "fiveyearavgdividendyield", "beta", "trailingpe", "forwardpe",
-    "averagedailyvolume10day", "marketcap", "fiftytwoweeklow", "fiftytwoweekhigh",
-    "profitmargins", "sharesoutstanding", "sharesshort", "bookvalue", "pricetobook",
-    "trailingeps", "forwardeps", "targethighprice", "targetlowprice", "targetmeanprice",
-    "recommendationkey", "numberofanalystopinions", "totalcashpershare", "currentratio",
-    "debttoequity", "revenuepershare", "returnonequity", "earningsgrowth", "grossmargins",
-    "operatingmargins",
-]
+# Stock card fields in display order, with the labels that readers see.
+STOCK_LABELS = {
+    "previousclose": "Previous Close",
+    "fulltimeemployees": "Fulltime Employees",
+    "overallrisk": "Overall Risk",
+    "dividendrate": "Dividend Rate",
+    "dividendyield": "Dividend Yield",
+    "exdividenddate": "ExDividend Date",
+    "fiveyearavgdividendyield": "5 Year Avg Dividend Yield",
+    "beta": "Beta",
+    "trailingpe": "Trailing PE",
+    "forwardpe": "Forward PE",
+    "averagedailyvolume10day": "Avg Daily Volume 10 Day",
+    "marketcap": "Market Cap",
+    "fiftytwoweeklow": "52 Week Low",
+    "fiftytwoweekhigh": "52 Week High",
+    "profitmargins": "Profit Margins",
+    "sharesoutstanding": "Shares Outstanding",
+    "sharesshort": "Shares Short",
+    "bookvalue": "Book Value",
+    "pricetobook": "Price to Book",
+    "trailingeps": "Trailing EPS",
+    "forwardeps": "Forward EPS",
+    "targethighprice": "Target High Price",
+    "targetlowprice": "Target Low Price",
+    "targetmeanprice": "Target Mean Price",
+    "recommendationkey": "Recommendation Key",
+    "numberofanalystopinions": "Number of Analyst Opinions",
+    "totalcashpershare": "Total Cash per Share",
+    "currentratio": "Current Ratio",
+    "debttoequity": "Debt to Equity",
+    "revenuepershare": "Revenue per Share",
+    "returnonequity": "Return on Equity",
+    "earningsgrowth": "Earnings Growth",
+    "grossmargins": "Gross Margins",
+    "operatingmargins": "Operating Margins",
+}
+STOCK_CARD_FIELDS = list(STOCK_LABELS)
 # Stock card fields shown as whole numbers with thousands separators.
 STOCK_THOUSANDS = ["fulltimeemployees", "averagedailyvolume10day", "marketcap", "sharesoutstanding", "sharesshort"]
 # Stock card fields shown as plain whole numbers.
@@ -29,13 +56,24 @@ STOCK_WHOLE = ["overallrisk", "numberofanalystopinions"]
 STOCK_TEXT = ["recommendationkey"]
 STOCK_DATES = ["exdividenddate"]
 
-# ETF card fields in display order.
-ETF_CARD_FIELDS = [
-    "ytdreturn", "threeyearaveragereturn", "fiveyearaveragereturn", "beta3year",
-    "averagedailyvolume10day", "averagevolume", "fiftydayaverage", "twohundreddayaverage",
-    "fiftytwoweekhigh", "fiftytwoweeklow", "totalassets", "trailingannualdividendrate",
-    "trailingannualdividendyield", "trailingpe",
-]
+# The same for ETF cards.
+ETF_LABELS = {
+    "ytdreturn": "YTD Return",
+    "threeyearaveragereturn": "3 Year Average Return",
+    "fiveyearaveragereturn": "5 Year Average Return",
+    "beta3year": "Beta 3 Year",
+    "averagedailyvolume10day": "Average Daily Volume 10 Day",
+    "averagevolume": "Average Volume",
+    "fiftydayaverage": "50 Day Average",
+    "twohundreddayaverage": "200 Day Average",
+    "fiftytwoweekhigh": "52 Week High",
+    "fiftytwoweeklow": "52 Week Low",
+    "totalassets": "Total Assets",
+    "trailingannualdividendrate": "Trailing Annual Dividend Rate",
+    "trailingannualdividendyield": "Trailing Annual Dividend Yield",
+    "trailingpe": "Trailing PE",
+}
+ETF_CARD_FIELDS = list(ETF_LABELS)
 ETF_THOUSANDS = ["averagedailyvolume10day", "averagevolume", "totalassets"]
 
 STOCK_SUMMARY = ["shortname", "longbusinesssummary", "industry", "sector", "website"]
@@ -119,9 +157,8 @@ def _pivot_fields(long: DataFrame, fields: list[str]) -> DataFrame:
 
 def _card_value(field: str, thousands: list[str], whole: list[str], text: list[str], dates: list[str]) -> Column:
     c = F.col(f"`{field}`")
-    present = c.isNotNull()
     if field in thousands:
-        out = F.when(present, thousands_text(c["num_value"]))
+        out = thousands_text(c["num_value"])
     elif field in whole:
         out = c["num_value"].try_cast("long")
     elif field in text:
@@ -143,7 +180,9 @@ def stock_card(stock: DataFrame) -> DataFrame:
 
 def etf_card(etf: DataFrame) -> DataFrame:
     wide = _pivot_fields(etf, ETF_CARD_FIELDS)
-    return wide.select("symbol", *[_card_value(f, ETF_THOUSANDS, [], [], []) for f in ETF_CARD_FIELDS])
+    # An ETF field that no response ever had stays null.
+    return wide.select("symbol", *[
+        F.when(F.col(f"`{f}`").isNotNull(), _card_value(f, ETF_THOUSANDS, [], [], [])).alias(f) for f in ETF_CARD_FIELDS])
 
 
 def _as_text(card: DataFrame, field: str) -> Column:
@@ -174,6 +213,15 @@ def card_rows(stock_cards: DataFrame, etf_cards: DataFrame) -> DataFrame:
     return stocks.unionByName(etfs).select("symbol", "kind", F.col("position").cast("int"), "field", "value")
 
 
+def with_labels(rows: DataFrame) -> DataFrame:
+    """Card rows with a readable ``label`` beside each ``field``."""
+    label = F.create_map(*[
+        F.lit(x) for kind, labels in (("stock", STOCK_LABELS), ("etf", ETF_LABELS))
+        for field, text in labels.items() for x in (f"{kind} {field}", text)])
+    named = label[F.concat_ws(" ", "kind", "field")].alias("label")
+    return rows.select("symbol", "kind", "position", "field", named, "value")
+
+
 def profile_summary(stock: DataFrame, etf: DataFrame) -> DataFrame:
     """Name and summary text of each profiled symbol, with the kind-specific descriptors."""
     kinds = profile_kinds(stock, etf)
@@ -236,14 +284,18 @@ WHERE isodow(date) <= 5 AND date NOT IN (SELECT date FROM market_holidays WHERE
 """
 
 
-def _card_sql(long_sql: str, fields: list[str], thousands: list[str], whole: list[str], text: list[str], dates: list[str]) -> str:
-    """Equivalent SQL of a card: one conditional aggregate per field over the long profile rows."""
+def _card_sql(long_sql: str, fields: list[str], thousands: list[str], whole: list[str], text: list[str], dates: list[str],
+              absent: str = "NULL") -> str:
+    """Equivalent SQL of a card: one conditional aggregate per field over the long profile rows.
+
+    ``absent`` is shown for a thousands field that no response ever had.
+    """
     cols = []
     for f in fields:
         present = f"max(CASE WHEN field = '{f}' THEN 1 END) = 1"
         num = f"max(CASE WHEN field = '{f}' THEN num_value END)"
         if f in thousands:
-            expr = f"CASE WHEN {present} THEN coalesce(format('{{:,}}', CAST(trunc({num}) AS BIGINT)), '') END"
+            expr = f"CASE WHEN {present} THEN coalesce(format('{{:,}}', CAST(trunc({num}) AS BIGINT)), '') ELSE {absent} END"
         elif f in whole:
             expr = f"CAST(trunc({num}) AS BIGINT)"
         elif f in text:
@@ -268,7 +320,7 @@ def _card_rows_sql(card_sql: str, fields: list[str], kind: str, doubles: list[st
 def _equivalent_card_sql():
     from marketpulse.operators.profiles import UPSERT_ETF_PROFILES_SQL, UPSERT_STOCK_PROFILES_SQL
 
-    stock = _card_sql(UPSERT_STOCK_PROFILES_SQL, STOCK_CARD_FIELDS, STOCK_THOUSANDS, STOCK_WHOLE, STOCK_TEXT, STOCK_DATES)
+    stock = _card_sql(UPSERT_STOCK_PROFILES_SQL, STOCK_CARD_FIELDS, STOCK_THOUSANDS, STOCK_WHOLE, STOCK_TEXT, STOCK_DATES, "''")
     etf = _card_sql(UPSERT_ETF_PROFILES_SQL, ETF_CARD_FIELDS, ETF_THOUSANDS, [], [], [])
     stock_doubles = [f for f in STOCK_CARD_FIELDS if f not in STOCK_THOUSANDS + STOCK_WHOLE + STOCK_TEXT + STOCK_DATES]
     etf_doubles = [f for f in ETF_CARD_FIELDS if f not in ETF_THOUSANDS]

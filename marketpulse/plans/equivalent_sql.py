@@ -349,6 +349,22 @@ EQUIVALENT_SQL["mention_return_correlation"] = MENTION_RETURN_CORRELATION_SQL
 EQUIVALENT_SQL["encode_post_frames"] = ENCODE_POST_FRAMES_SQL
 EQUIVALENT_SQL["market_refresh"] = MARKET_REFRESH_SQL
 
+_ROUNDED = ", ".join(
+    f"round_even(round({c}, 9) * 1000, 0) / 1000 AS {c}"
+    for c in ("open", "high", "low", "close", "volume", "rsi", "macd_hist", "ema_21", "ema_50", "ema_200", "atr",
+              "bb_lower", "bb_mid", "bb_upper"))
+TICKER_PAGE_SQL = f"""
+WITH t AS (SELECT * FROM ({MARKET_REFRESH_SQL}) WHERE ticker = 'ZRB')
+SELECT ticker, date, {_ROUNDED},
+       CASE WHEN open - close <= 0 THEN 'green' ELSE 'red' END AS volume_direction,
+       CASE WHEN macd_hist >= 0 THEN 'green' ELSE 'red' END AS macd_direction
+FROM t
+WHERE date > CAST((SELECT max(date) FROM t) - INTERVAL 6 MONTH AS DATE) AND isodow(date) <= 5
+  AND date NOT IN (SELECT date FROM market_holidays WHERE date IS NOT NULL)
+"""
+
+EQUIVALENT_SQL["ticker_page"] = TICKER_PAGE_SQL
+
 CO_MENTIONED_TICKERS_SQL = f"""
 WITH {_MENTIONS},
 n AS (SELECT ticker, count(*) AS n FROM mentions GROUP BY ticker),

@@ -93,11 +93,11 @@ def profile_merge(stored: DataFrame, values: DataFrame, kind: str) -> DataFrame:
     """Merge responses of one kind into a stored long profile table, in fetch order.
 
     Each stored value keeps the response it came from, so replaying an older
-    response changes nothing. The rows of a symbol are stored side by side, where
-    their repeated payload text compresses to little more than one copy.
+    response changes nothing. Symbols are stored in order, so that a look-up reads few
+    files, and a symbol's repeated payload text compresses to little more than one copy.
     """
     both = stored.withColumn("kind", F.lit(kind)).unionByName(values)
-    merged = profiles.latest_profile_values(both.repartition("symbol"), kind)
+    merged = profiles.latest_profile_values(both.repartitionByRange("symbol"), kind)
     return merged.select(*PROFILE_LONG_SCHEMA.fieldNames()).sortWithinPartitions("symbol", "field")
 
 
@@ -171,7 +171,8 @@ def _refresh_indicators(
     staged = VersionedTable(spark, f"{tables_root}/indicator_runs", INDICATORS_SCHEMA).replace(
         new_rows, note=f"run {as_of} {period}"
     )
-    ind_tbl.replace(upsert_by_key(ind_tbl.read(), staged, ["ticker", "date"]), note="indicator upsert")
+    # In ticker order, so that the page of one ticker reads few files.
+    ind_tbl.replace(upsert_by_key(ind_tbl.read(), staged, ["ticker", "date"]).orderBy("ticker", "date"), note="indicator upsert")
     return staged
 
 

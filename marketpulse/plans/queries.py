@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from marketpulse.operators import analytics, backtest, bars as bars_ops, cashtags, crowd, indicators as ind_ops
 from marketpulse.operators import panel, posts as post_ops, profiles as prof_ops, sentiment as sent_ops, views
-from marketpulse.plans import jobs
+from marketpulse.plans import backfill, jobs, pages
 from marketpulse.functions.dates import utc_timestamp
 from marketpulse.session import run_dir
 from marketpulse.sources import frames, posts_table, tables, topic as topic_ops
@@ -29,6 +29,8 @@ from marketpulse.streaming import posts_stream as stream_ops
 # Parameters of the standard instances.
 MARKET_AS_OF = "2024-12-31"
 SNAPSHOT_AS_OF = "2024-06-28"
+PAGE_TICKER = "ZRB"
+BACKFILL_DAYS = ("2024-01-01", "2025-01-01")
 TREND_AS_OF = "2025-01-01 00:00:00"
 TOP_POSTS_COMMUNITY = "marketmoonshots"
 POSTS_SPLIT_TS = "2024-07-01 00:00:00"
@@ -218,6 +220,13 @@ def publish_posts_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_ops.append_to_topic(msgs, run_dir(spark, "topic"), "1")
 
 
+def backfill_daily_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top posts of every community and day from 2024-01-01 to 2025-01-01, appended to the topic."""
+    return backfill.backfill_daily_posts(
+        spark, _forum(spark, data_dir), _topic(spark, data_dir), run_dir(spark, "backfill"), *BACKFILL_DAYS,
+    ).select("listing.*", "value", "partition", "offset")
+
+
 def top_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 25 posts of marketmoonshots for the past year as of 2025-01-01."""
     return post_ops.top_posts(_forum(spark, data_dir), TOP_POSTS_COMMUNITY, "year", "2025-01-01 00:00:00", 25)
@@ -529,6 +538,20 @@ def ticker_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.ticker_chart_series(_indicators(spark, data_dir), _holidays(spark, data_dir), "6m")
 
 
+def ticker_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 6-month chart of one ticker from stored tables; its card and feed are written beside it."""
+    root = run_dir(spark, "ticker_page")
+    posts = jobs.posts_ingest(
+        spark, _topic(spark, data_dir), _listings(spark, data_dir), f"{root}/posts", f"{root}/quarantine")
+    jobs.market_refresh(
+        spark, posts, _bars(spark, data_dir), _payloads(spark, data_dir), f"{root}/tables", MARKET_AS_OF, "1y")
+    pages.store_feeds(spark, posts, f"{root}/tables")
+    page = pages.ticker_page(spark, f"{root}/tables", _holidays(spark, data_dir), PAGE_TICKER, "6m")
+    for name, rows in (("card", page.card), ("feed", page.feed)):
+        VersionedTable(spark, f"{root}/page/{name}").replace(rows, note=PAGE_TICKER)
+    return page.chart
+
+
 # ---- profiles ----------------------------------------------------------------------
 
 def route_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,23 +51,26 @@ def next_offsets(messages: DataFrame) -> DataFrame:
     return messages.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
 
 
-def encode_post_frames(wire: DataFrame) -> DataFrame:
-    """Key (UTF-8 author) and framed value of each wire record."""
+def encode_post_frames(wire: DataFrame, *others: str) -> DataFrame:
+    """Key (UTF-8 author) and framed value of each wire record; ``others`` stay as they are."""
     return wire.select(
         "id", "fetched_at",
         F.encode(F.col("author"), "UTF-8").alias("key"),
         frame_value([F.col(f) for f in WIRE_FIELDS]).alias("value"),
+        *others,
     )
 
 
-def plan_publish(encoded: DataFrame, existing: DataFrame, publish_time: str | None = None) -> DataFrame:
+def plan_publish(
+    encoded: DataFrame, existing: DataFrame, publish_time: str | None = None, order: Sequence[str] = ("fetched_at", "id")
+) -> DataFrame:
     """Assign partitions and offsets to new messages for an append to the topic.
 
     A key already on the topic keeps its partition; a new key goes to
     ``pmod(hash(key), 5)``. Offsets continue after each partition's largest offset
-    and grow with ``fetched_at`` within a partition; they are unique but may have
+    and grow in ``order`` within a partition; they are unique but may have
     gaps (a globally sorted, range-partitioned id, so no task sees every message).
-    ``fetched_at`` is kept for auditing; the append writes only the topic columns.
+    Other columns are kept after those of the topic.
     """
     known = existing.groupBy("key").agg(F.min("partition").alias("known_partition"))
     base = existing.groupBy("partition").agg(F.max("offset").alias("base"))
@@ -73,13 +78,13 @@ def plan_publish(encoded: DataFrame, existing: DataFrame, publish_time: str | No
         "partition",
         F.coalesce(F.col("known_partition"), F.pmod(F.hash("key"), F.lit(TOPIC_PARTITIONS))).cast("int"),
     )
-    ordered = routed.orderBy("partition", "fetched_at", "id").withColumn("_seq", F.monotonically_increasing_id())
+    ordered = routed.orderBy("partition", *order).withColumn("_seq", F.monotonically_increasing_id())
     ts = F.current_timestamp() if publish_time is None else utc_timestamp(publish_time)
     return ordered.join(F.broadcast(base), "partition", "left").select(
         "key", "value", F.lit(TOPIC_NAME).alias("topic"), "partition",
         (F.coalesce(F.col("base"), F.lit(-1)) + 1 + F.col("_seq")).alias("offset"),
         ts.alias("timestamp"),
-        "fetched_at",
+        *[c for c in encoded.columns if c not in ("id", "key", "value")],
     )
 
 
