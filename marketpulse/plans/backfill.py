@@ -11,40 +11,24 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketpulse.operators.posts import daily_top_posts, posts_to_wire
+from marketpulse.sources.store import finished_runs, record_finished
 from marketpulse.sources.tables import TOPIC_SCHEMA
 from marketpulse.sources.topic import TOPIC_COLUMNS, encode_post_frames, plan_publish
 
 LISTING = "listing struct<run_date:date,subreddit:string,rank:int,id:string,score:bigint>"
 
 
-def finished_days(spark: SparkSession, root: str) -> dict[dt.date, str]:
-    """Folder that holds the messages of each finished run date."""
-    try:
-        rows = spark.read.schema("run_date date, path string").parquet(f"{root}/finished").collect()
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return {}
-    return {r["run_date"]: r["path"] for r in rows}
-
-
 def published_messages(spark: SparkSession, root: str) -> DataFrame:
     """All messages of finished days, each with the ``listing`` entry that it publishes."""
     schema = ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in TOPIC_SCHEMA), LISTING])
-    paths = sorted(set(finished_days(spark, root).values()))
+    paths = sorted(set(finished_runs(spark, root).values()))
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
-def record_finished(spark: SparkSession, root: str, days: list[dt.date], path: str) -> None:
-    rows = spark.createDataFrame([(d, path) for d in days], "run_date date, path string")
-    rows.coalesce(1).write.mode("append").parquet(f"{root}/finished")
-
-
 def backfill_daily_posts(
     spark: SparkSession, forum_posts: DataFrame, topic: DataFrame, root: str, first: str, last: str,
     communities: list[str] | None = None, k: int | None = None, days_at_once: int = 100,
@@ -56,8 +40,8 @@ def backfill_daily_posts(
     those of earlier days, if days are first run in order.
     """
     start, end = dt.date.fromisoformat(first), dt.date.fromisoformat(last)
-    done = finished_days(spark, root)
-    days = [d for d in (start + dt.timedelta(i) for i in range((end - start).days + 1)) if d not in done]
+    done = finished_runs(spark, root)
+    days = [d for d in (start + dt.timedelta(i) for i in range((end - start).days + 1)) if str(d) not in done]
     for i in range(0, len(days), days_at_once):
         block = days[i:i + days_at_once]
         posts = daily_top_posts(forum_posts, block[0], block[-1], communities, k).where(F.col("run_date").isin(block))
@@ -67,5 +51,5 @@ def backfill_daily_posts(
             encode_post_frames(posts_to_wire(listed, "listing"), "listing"), existing, order=("listing.run_date", "fetched_at", "id"))
         path = f"{root}/messages/{block[0]}-{uuid.uuid4().hex[:8]}"
         messages.select(*TOPIC_COLUMNS, "listing").write.parquet(path)
-        record_finished(spark, root, block, path)
+        record_finished(spark, root, [str(d) for d in block], path)
     return published_messages(spark, root).where(F.col("listing.run_date").between(start, end))

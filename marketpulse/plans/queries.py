@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from marketpulse.operators import analytics, backtest, bars as bars_ops, cashtags, crowd, indicators as ind_ops
 from marketpulse.operators import panel, posts as post_ops, profiles as prof_ops, sentiment as sent_ops, views
-from marketpulse.plans import backfill, jobs, pages
+from marketpulse.plans import backfill, indicator_runs, jobs, pages
 from marketpulse.functions.dates import utc_timestamp
 from marketpulse.session import run_dir
 from marketpulse.sources import frames, posts_table, tables, topic as topic_ops
@@ -29,6 +29,7 @@ from marketpulse.streaming import posts_stream as stream_ops
 # Parameters of the standard instances.
 MARKET_AS_OF = "2024-12-31"
 SNAPSHOT_AS_OF = "2024-06-28"
+EXTEND_UNTIL = ("2024-06-30", "2024-07-31", "2024-08-31", "2024-09-30", "2024-10-31", "2024-11-30", "2024-12-31")
 PAGE_TICKER = "ZRB"
 BACKFILL_DAYS = ("2024-01-01", "2025-01-01")
 TREND_AS_OF = "2025-01-01 00:00:00"
@@ -459,6 +460,15 @@ def indicator_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.replace(_indicators(spark, data_dir), note="full history")
 
 
+def extend_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Indicators stored up to mid-2024, then carried forward with the bars of one month at a time."""
+    root, bars = run_dir(spark, "indicator_runs"), _bars(spark, data_dir)
+    for after, until in zip([None, *EXTEND_UNTIL], EXTEND_UNTIL):
+        arrived = bars.where(F.col("date") <= until)
+        indicator_runs.extend_indicators(spark, root, arrived if after is None else arrived.where(F.col("date") > after), until)
+    return indicator_runs.carried_indicators(spark, root)
+
+
 def upsert_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indicators to 2023 stored, then 2024's run (cut to one year first) merged in."""
     bars = _bars(spark, data_dir)
@@ -677,6 +687,7 @@ SELECT s.* FROM s ANTI JOIN n ON s.ticker = n.ticker AND s.date = n.date
 """
     return {
         "indicator_table": INDICATOR_TABLE_SQL,
+        "extend_indicators": INDICATOR_TABLE_SQL,
         "indicator_series": series,
         "macd_direction": macd,
         "latest_indicator_snapshot": snapshot,

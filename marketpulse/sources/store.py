@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -90,3 +91,22 @@ def upsert_by_key(stored: DataFrame, new: DataFrame, key: list[str]) -> DataFram
     kept = stored.join(new.select(*key).distinct(), key, "left_anti")
     return new.unionByName(kept.select(*new.columns))
 
+
+def finished_runs(spark: SparkSession, root: str) -> dict[str, str]:
+    """The folder that each finished run of a restartable job has written, by the run's name.
+
+    A folder counts only once it is recorded here, so what a stopped run left is never read.
+    """
+    try:
+        rows = spark.read.schema("run string, path string").parquet(f"{root}/finished").collect()
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    return {r["run"]: r["path"] for r in rows}
+
+
+def record_finished(spark: SparkSession, root: str, runs: list[str], path: str) -> None:
+    """Record runs whose rows have all been written to ``path``."""
+    rows = spark.createDataFrame([(run, path) for run in runs], "run string, path string")
+    rows.coalesce(1).write.mode("append").parquet(f"{root}/finished")
