@@ -1,14 +1,15 @@
 """Link embeddings of the same label by cosine similarity and keep one of each group.
 
-The distinct vectors of a label are dealt into shards of bounded size. Each shard
-gets a hierarchical navigable small-world graph: on every level a vector is linked
-with its nearest ones and a few random ones, and a level holds a sixteenth of the one
-below. Every vector is searched in every shard of its label. A search keeps expanding
-the best vectors found and every one that is close enough to link; it widens its beam
-until an audit against all vectors of the shard finds enough of the links. Each shard
-is first audited with slightly moved vectors of its own, which are known to have
-links, and the widest beam of a label's shards serves for all of them. Only
-counts and one edge per vector leave a task, never all pairs of a group.
+The distinct vectors of a label are dealt into shards, each with a hierarchical navigable
+small-world graph: a level holds a sixteenth of the one below, and every vector is linked
+with the nearest ones that a search of the graph built so far finds for it. Blocks of
+vectors are then searched in every shard of their label. A search keeps a short list of
+the best vectors reached (the beam). The beam is widened until an audit of vectors that
+are known to have a link finds nearly all of them.
+
+Searches only have to connect each vector with its group. All links are then counted
+within groups, block against block, so a count is exact even where thousands of vectors
+are alike, and no list of pairs is ever written.
 """
 
 from __future__ import annotations
@@ -24,81 +25,125 @@ from marketpulse.llm.common import read, stored
 from marketpulse.llm.graph import components
 
 COSINE = 0.93
-SHARD = 4096
-NEAREST, RANDOM = 12, 4
-STEP = 16
-BEAM = 24
-MARGIN = 0.05
-AUDITED, RECALL = 64, 0.99
-QUERIES = 1024
+SHARD, BLOCK = 1 << 15, 1 << 12
+NEAREST, RANDOM = 8, 2
+FIRST = 256
+BEAM, EXPANDED = 8, 4
+AUDITED, RECALL = 256, 0.99
 
-Level = tuple[np.ndarray, np.ndarray, np.ndarray]
+Level = tuple[np.ndarray, np.ndarray]
+
+
+def _level(a: np.ndarray, b: np.ndarray, size: int) -> Level:
+    """Where the neighbours of each of ``size`` vectors begin, and these; links go both ways."""
+    pairs = np.unique(np.concatenate([a * size + b, b * size + a]))
+    return np.searchsorted(pairs, np.arange(size + 1) * size), pairs % size
+
+
+def _best(query: np.ndarray, node: np.ndarray, cosine: np.ndarray, done: np.ndarray, beam: int) -> tuple[np.ndarray, ...]:
+    """The ``beam`` best different nodes of each query, best first."""
+    # Of a node reached twice the entry that is already expanded stays.
+    order = np.lexsort((~done, node, query))
+    query, node, cosine, done = query[order], node[order], cosine[order], done[order]
+    new = np.ones(len(query), bool)
+    new[1:] = (query[1:] != query[:-1]) | (node[1:] != node[:-1])
+    query, node, cosine, done = query[new], node[new], cosine[new], done[new]
+    order = np.lexsort((-cosine, query))
+    query, node, cosine, done = query[order], node[order], cosine[order], done[order]
+    keep = _rank(query) < beam
+    return query[keep], node[keep], cosine[keep], done[keep]
+
+
+def _rank(query: np.ndarray) -> np.ndarray:
+    """Position of each entry within its query; entries are sorted by query."""
+    return np.arange(len(query)) - np.searchsorted(query, query)
+
+
+def search(
+    vectors: np.ndarray, levels: list[Level], queries: np.ndarray, beam: int, first: np.ndarray | None = None,
+    cosine: float = 2.0,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Query and vector of the best vectors reached, at most ``beam`` a query.
+
+    ``first`` (one entry a query) receives the smallest vector that was seen at ``cosine``
+    or more on the way, so that the members of a large group point to few of them.
+    """
+    top = min(len(levels[0][0]) - 1, FIRST)
+    near = queries @ vectors[:top].T
+    picked = np.argpartition(-near, min(beam, top) - 1, axis=1)[:, :beam]
+    query = np.repeat(np.arange(len(queries)), picked.shape[1])
+    node = picked.ravel()
+    near = near[query, node]
+    for begin, neighbours in levels:
+        done = np.zeros(len(query), bool)
+        query, node, near, done = _best(query, node, near, done, beam)
+        settled = []
+        while len(query):
+            open_ = np.flatnonzero(~done)
+            now = open_[_rank(query[open_]) < EXPANDED]
+            active = np.zeros(len(queries), bool)
+            active[query[now]] = True
+            rest = active[query]
+            # A query leaves when all vectors in its beam are expanded.
+            settled.append((query[~rest], node[~rest], near[~rest]))
+            done[now] = True
+            n = begin[node[now] + 1] - begin[node[now]]
+            to = neighbours[np.repeat(begin[node[now]] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+            of = np.repeat(query[now], n)
+            reached = np.einsum("ij,ij->i", queries[of], vectors[to])
+            if first is not None:
+                close = reached >= cosine
+                np.minimum.at(first, of[close], to[close])
+            query, node, near, done = _best(
+                np.concatenate([query[rest], of]), np.concatenate([node[rest], to]),
+                np.concatenate([near[rest], reached]), np.concatenate([done[rest], np.zeros(len(to), bool)]), beam)
+        query, node, near = (np.concatenate(x) for x in zip(*settled))
+    return query, node
 
 
 def build_graph(vectors: np.ndarray) -> list[Level]:
-    """Levels from the top: their vectors, and for each vector where its neighbours begin, and these."""
-    rng = np.random.default_rng(0)
-    order, size, levels = rng.permutation(len(vectors)), len(vectors), []
-    while True:
-        nodes = np.sort(order[:size])
-        near = min(NEAREST + 1, size)
-        links = []
-        for start in range(0, size, QUERIES):
-            part = vectors[nodes[start:start + QUERIES]] @ vectors[nodes].T
-            links.append(np.argpartition(-part, near - 1, axis=1)[:, :near])
-        to = np.concatenate([np.concatenate(links), rng.integers(0, size, (size, RANDOM))], 1)
-        a, b = np.repeat(nodes, to.shape[1]), nodes[to.ravel()]
-        # Links go both ways, so that every vector can be reached from its neighbours.
-        pairs = np.unique(np.concatenate([a * len(vectors) + b, b * len(vectors) + a]))
-        begin = np.searchsorted(pairs, np.arange(len(vectors) + 1) * len(vectors))
-        levels.insert(0, (nodes, begin, pairs % len(vectors)))
-        if size <= 4 * STEP:
-            return levels
-        size //= STEP
-
-
-def search(vectors: np.ndarray, levels: list[Level], queries: np.ndarray, cosine: float,
-           beam: int = BEAM) -> tuple[np.ndarray, int]:
-    """Cosine of each query (rows) with the vectors it reached, -1 for the others, and the beam that was needed."""
-    found = np.full((len(queries), len(vectors)), -1.0)
-    top = levels[0][0]
-    found[:, top] = queries @ vectors[top].T
-    audited = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
-    wanted = queries[audited] @ vectors.T >= cosine
-    audited, wanted = audited[wanted.any(1)], wanted[wanted.any(1)]
-    while True:
-        for _, begin, neighbours in levels:
-            done = np.zeros(found.shape, bool)
-            while True:
-                k = min(beam, len(vectors))
-                bound = np.partition(found, -k, axis=1)[:, -k]
-                query, node = np.nonzero((found >= np.minimum(bound, cosine - MARGIN)[:, None]) & (found > -1) & ~done)
-                if not len(query):
-                    break
-                done[query, node] = True
-                n = begin[node + 1] - begin[node]
-                each = np.repeat(begin[node] - np.cumsum(n) + n, n) + np.arange(n.sum())
-                flat = np.unique(np.repeat(query, n) * len(vectors) + neighbours[each])
-                flat = flat[found.ravel()[flat] == -1]
-                for part in np.array_split(flat, len(flat) // 100_000 + 1):
-                    q, v = np.divmod(part, len(vectors))
-                    found[q, v] = np.einsum("ij,ij->i", queries[q], vectors[v])
-        # Each query counts alike, so that a large group does not hide what small ones miss.
-        shares = (wanted & (found[audited] >= cosine)).sum(1) / wanted.sum(1)
-        if shares.sum() >= RECALL * len(shares) or beam >= len(vectors):
-            return found, beam
-        beam *= 2
+    """Levels from the top. Level sizes are prefixes, so ``vectors`` must be in random order."""
+    sizes = [len(vectors)]
+    while sizes[0] > 16 * FIRST:
+        sizes.insert(0, sizes[0] // 16)
+    rng, levels, above = np.random.default_rng(0), [], FIRST
+    for size in sizes:
+        start = min(size, above)
+        near = vectors[:start] @ vectors[:start].T
+        b = np.argpartition(-near, min(NEAREST, start - 1), axis=1)[:, :NEAREST + 1].ravel()
+        a = np.repeat(np.arange(start), len(b) // start)
+        while start < size:
+            # New vectors are linked with the nearest ones found among those before them.
+            stop, grown, added = min(2 * start, size), [*levels, _level(a, b, start)], []
+            for i in range(start, stop, BLOCK):
+                query, node = search(vectors, grown, vectors[i:min(i + BLOCK, stop)], NEAREST)
+                added.append((query + i, node))
+            far = rng.integers(0, start, (stop - start, RANDOM))
+            added.append((np.repeat(np.arange(start, stop), RANDOM), far.ravel()))
+            a, b = np.concatenate([a, *(x for x, _ in added)]), np.concatenate([b, *(y for _, y in added)])
+            start = stop
+        levels.append(_level(a, b, size))
+        above = size
+    return levels
 
 
 def needed_beam(vectors: np.ndarray, levels: list[Level], cosine: float) -> int:
-    """The beam that finds the neighbours of moved vectors, each still close enough to its origin to link."""
+    """The beam that finds a link for nearly all of some moved vectors, each still close enough to its origin."""
     rng = np.random.default_rng(1)
     origin = vectors[rng.choice(len(vectors), min(AUDITED, len(vectors)), replace=False)]
     aside = rng.normal(size=origin.shape)
     aside -= (aside * origin).sum(1, keepdims=True) * origin
     aside /= np.maximum(np.sqrt((aside * aside).sum(1, keepdims=True)), 1e-12)
     near = rng.uniform(cosine, 1, (len(origin), 1))
-    return search(vectors, levels, near * origin + np.sqrt(1 - near * near) * aside, cosine)[1]
+    moved = (near * origin + np.sqrt(1 - near * near) * aside).astype(vectors.dtype)
+    beam = BEAM
+    while beam < len(vectors):
+        query, node = search(vectors, levels, moved, beam)
+        linked = np.einsum("ij,ij->i", moved[query], vectors[node]) >= cosine - 1e-6
+        if len(np.unique(query[linked])) >= RECALL * len(moved):
+            break
+        beam *= 2
+    return beam
 
 
 def _units(vectors: list) -> np.ndarray:
@@ -106,29 +151,52 @@ def _units(vectors: list) -> np.ndarray:
     return x / np.sqrt((x * x).sum(1, keepdims=True))
 
 
+def build_shards(batches: Iterator[pd.DataFrame], cosine: float) -> Iterator[pd.DataFrame]:
+    """The graph of each shard, with its vectors in the random order that the levels need."""
+    for batch in batches:
+        for row in batch.itertuples():
+            order = np.random.default_rng(0).permutation(len(row.ids))
+            units = _units(row.vectors)[order]
+            levels = build_graph(units.astype(np.float32))
+            yield pd.DataFrame({
+                "kind": [row.kind], "ids": [np.asarray(row.ids)[order].tobytes()], "vectors": [units.tobytes()],
+                "levels": [[part.astype(np.int64).tobytes() for level in levels for part in level]],
+                "beam": [needed_beam(units.astype(np.float32), levels, cosine)]})
+
+
 def shard_links(batches: Iterator[pd.DataFrame], cosine: float) -> Iterator[pd.DataFrame]:
-    """Search blocks of vectors in shards: per vector its links there and the group's smallest id."""
+    """Search blocks of vectors in shards: links that connect each vector with its group, by exact cosine."""
     for batch in batches:
         for row in batch.itertuples():
-            shard, levels = _units(row.vectors), [tuple(np.asarray(x) for x in level) for level in row.levels]
-            ids, weights, others = np.asarray(row.ids), np.asarray(row.copies), np.asarray(row.query_ids)
-            queries, beam = _units(row.query_vectors), int(row.beam)
-            for start in range(0, len(queries), QUERIES):
-                own = others[start:start + QUERIES]
-                reached, beam = search(shard, levels, queries[start:start + QUERIES], cosine, beam)
-                linked = reached >= cosine
-                linked &= own[:, None] != ids
-                # The smallest id spreads over the links until nothing changes.
-                left, right = own.copy(), ids.copy()
-                while True:
-                    before = left.sum() + right.sum()
-                    left = np.minimum(left, np.where(linked, right, np.iinfo(np.int64).max).min(1))
-                    right = np.minimum(right, np.where(linked, left[:, None], np.iinfo(np.int64).max).min(0))
-                    if left.sum() + right.sum() == before:
-                        break
-                yield pd.DataFrame({
-                    "vec_id": np.concatenate([own, ids]), "first_id": np.concatenate([left, right]),
-                    "links": np.concatenate([linked @ weights, np.zeros(len(ids), np.int64)])})
+            queries, own, ids = _units(row.query_vectors), np.asarray(row.query_ids), np.frombuffer(row.ids, np.int64)
+            shard = np.frombuffer(row.vectors).reshape(len(ids), -1)
+            parts = [np.frombuffer(part, np.int64) for part in row.levels]
+            first = np.full(len(own), len(ids))
+            query, node = search(
+                shard.astype(np.float32), list(zip(parts[::2], parts[1::2])), queries.astype(np.float32), row.beam, first, cosine)
+            seen = np.flatnonzero(first < len(ids))
+            query, node = np.concatenate([query, seen]), np.concatenate([node, first[seen]])
+            linked = (np.einsum("ij,ij->i", queries[query], shard[node]) >= cosine) & (own[query] != ids[node])
+            yield pd.DataFrame({"a": own[query[linked]], "b": ids[node[linked]]}).drop_duplicates()
+
+
+def count_links(batches: Iterator[pd.DataFrame], cosine: float) -> Iterator[pd.DataFrame]:
+    """How many vectors of one block of a group each vector of another links with."""
+    for batch in batches:
+        for row in batch.itertuples():
+            own, ids = np.asarray(row.ids), np.asarray(row.other_ids)
+            linked = _units(row.vectors) @ _units(row.other_vectors).T >= cosine
+            linked &= own[:, None] != ids
+            yield pd.DataFrame({"first_id": own, "links": linked @ np.asarray(row.copies)})
+
+
+def _blocks(vectors: DataFrame, group: str, size: int) -> DataFrame:
+    """``ids``, ``copies`` and ``vectors`` of random blocks of about ``size`` of each ``group``."""
+    counts = vectors.groupBy(F.col(group).alias("_group")).agg(F.ceil(F.count(F.lit(1)) / size).alias("_blocks"))
+    return vectors.join(counts, F.col(group) == F.col("_group")).groupBy(
+        group, F.pmod(F.xxhash64("first_id"), "_blocks")).agg(
+        F.collect_list(F.struct("first_id", "copies", "vector")).alias("v")).select(
+        group, F.col("v.first_id").alias("ids"), F.col("v.copies").alias("copies"), F.col("v.vector").alias("vectors"))
 
 
 def link_embeddings(rows: DataFrame, cosine: float = COSINE) -> DataFrame:
@@ -145,33 +213,26 @@ def link_embeddings(rows: DataFrame, cosine: float = COSINE) -> DataFrame:
                           vector.alias("vector"), F.coalesce(usable, F.lit(False)).alias("usable"))
     distinct = stored(checked.where("usable").groupBy("kind", "vector").agg(
         F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("copies")), "embeddings")
-    shards = distinct.groupBy("kind").agg(F.ceil(F.count(F.lit(1)) / SHARD).alias("shards"))
-    blocks = stored(distinct.join(shards, "kind").groupBy(
-        "kind", F.pmod(F.xxhash64("first_id"), "shards").alias("shard")).agg(
-        F.collect_list(F.struct("first_id", "copies", "vector")).alias("v")).select(
-        "kind", F.col("v.first_id").alias("ids"), F.col("v.copies").alias("copies"), F.col("v.vector").alias("vectors")),
-        "embeddings")
-
-    def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            units = [_units(v) for v in batch["vectors"]]
-            graphs = [build_graph(x) for x in units]
-            batch["levels"] = [[[list(x) for x in level] for level in levels] for levels in graphs]
-            batch["beam"] = [needed_beam(x, levels, cosine) for x, levels in zip(units, graphs)]
-            yield batch
-
-    graphs = stored(blocks.mapInPandas(
-        build, f"kind {blocks.schema['kind'].dataType.simpleString()}, ids array<long>, copies array<long>, "
-        "vectors array<array<double>>, levels array<array<array<long>>>, beam long"), "embeddings")
-    beams = graphs.groupBy("kind").agg(F.max("beam").alias("beam"))
-    searches = graphs.drop("beam").join(beams, "kind").join(blocks.select("kind", F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors")), "kind")
-    found = stored(searches.drop("kind").repartition("query_ids").mapInPandas(
-        lambda batches: shard_links(batches, cosine), "vec_id long, first_id long, links long"), "embeddings")
-    totals = found.groupBy(F.col("vec_id").alias("first_id")).agg(F.sum("links").alias("links"))
-    groups = components(found.where("vec_id <> first_id").select("vec_id", "first_id"))
-    named = distinct.join(totals, "first_id", "left").join(groups, F.col("first_id") == F.col("node"), "left").select(
+    kind = distinct.schema["kind"].dataType.simpleString()
+    graphs = stored(_blocks(distinct, "kind", SHARD).drop("copies").mapInPandas(
+        lambda batches: build_shards(batches, cosine),
+        f"kind {kind}, ids binary, vectors binary, levels array<binary>, beam long"), "embeddings")
+    queries = _blocks(distinct, "kind", BLOCK).select(
+        "kind", F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"))
+    links = stored(graphs.join(queries, "kind").drop("kind").repartition("query_ids").mapInPandas(
+        lambda batches: shard_links(batches, cosine), "a long, b long"), "embeddings")
+
+    groups = stored(components(links), "embeddings")
+    members = groups.union(groups.select("component", "component").distinct()).toDF("first_id", "component_id")
+    grouped = stored(_blocks(distinct.join(members, "first_id"), "component_id", BLOCK), "embeddings")
+    others = grouped.select("component_id", F.col("ids").alias("other_ids"), F.col("copies").alias("other_copies"),
+                            F.col("vectors").alias("other_vectors"))
+    counts = grouped.drop("copies").join(others.withColumnRenamed("other_copies", "copies"), "component_id").drop(
+        "component_id").mapInPandas(lambda batches: count_links(batches, cosine), "first_id long, links long")
+    totals = counts.groupBy("first_id").agg(F.sum("links").alias("links")).join(members, "first_id")
+    named = distinct.join(totals, "first_id", "left").select(
         "kind", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("component", "first_id").alias("component_id"))
+        F.coalesce("component_id", "first_id").alias("component_id"))
     linked = checked.where("usable").join(named, ["kind", "vector"]).select("vec_id", "n_links", "component_id")
     alone = checked.where("not usable").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     return linked.union(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

@@ -85,19 +85,26 @@ def test_rare_links_between_shards_are_found(spark, monkeypatch):
     assert linked >= 100 and got.agg(F.sum("n_links")).first()[0] >= 0.97 * linked
 
 
-def test_links_that_no_audited_query_has_are_found():
+def test_large_and_small_groups_over_several_shards_equal_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "SHARD", 1500)
+    monkeypatch.setattr(embeddings, "BLOCK", 400)
     rng = np.random.default_rng(2)
-    x = rng.normal(size=(150, 48))[np.arange(4000) % 150] + rng.normal(0, 0.35, (4000, 48))
-    queries = rng.normal(size=(1024, 48))
-    rare = np.setdiff1d(np.arange(1024), np.linspace(0, 1023, embeddings.AUDITED).astype(int))[:300]
-    queries[rare] = x[rng.choice(4000, 300, replace=False)] + rng.normal(0, 0.25, (300, 48))
-    x, queries = (v / np.linalg.norm(v, axis=1)[:, None] for v in (x, queries))
-    graph, wanted = embeddings.build_graph(x), (queries @ x.T >= embeddings.COSINE).sum()
-    found, _ = embeddings.search(x, graph, queries, embeddings.COSINE)
-    assert (found >= embeddings.COSINE).sum() < wanted
-    beam = embeddings.needed_beam(x, graph, embeddings.COSINE)
-    found, _ = embeddings.search(x, graph, queries, embeddings.COSINE, beam)
-    assert (found >= embeddings.COSINE).sum() == wanted
+    # One group of 900 vectors, 150 loose groups that hang together by some links only, and pairs.
+    x = np.concatenate([
+        rng.normal(size=(1, 48)) + rng.normal(0, 0.2, (900, 48)),
+        rng.normal(size=(150, 48))[np.arange(2400) % 150] + rng.normal(0, 0.3, (2400, 48)),
+        np.repeat(rng.normal(size=(150, 48)), 2, 0) + rng.normal(0, 0.15, (300, 48)), rng.normal(size=(900, 48))])
+    got = embeddings.link_embeddings(spark.createDataFrame(
+        [(i, v.tolist(), 0) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")).toPandas()
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    linked = unit @ unit.T >= embeddings.COSINE
+    component = np.arange(len(x))
+    while (smaller := np.where(linked, component, len(x)).min(1)).sum() < component.sum():
+        component = smaller
+    got = got.sort_values("vec_id")
+    n_links = linked.sum(1) - 1
+    assert (got.n_links <= n_links).all() and got.n_links.sum() >= 0.99 * n_links.sum()
+    assert (got.component_id == component).mean() > 0.99
 
 
 def test_languages_are_told_apart(spark):
