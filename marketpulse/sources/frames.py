@@ -3,8 +3,8 @@
 A frame is one magic byte (0), a 4-byte big-endian schema id, then an Avro record
 of nine strings, each written as a zigzag-varint byte length followed by UTF-8
 bytes. Spark's Avro connector is an optional package, so decoding runs as an
-Arrow-batched ``mapInArrow`` step: messages cross to Python in Arrow batches and a
-small helper walks each frame's bytes. (A decoder built only from Spark's
+Arrow-batched ``mapInArrow`` step that reads one field of a whole batch at a time
+with numpy. (A decoder built only from Spark's
 higher-order functions gave the same rows but ran far slower, because those
 functions are interpreted and each substring walks the whole value.) Encoding is
 composed from built-in binary functions and stays in the JVM.
@@ -14,7 +14,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,92 +43,95 @@ DECODED_SCHEMA = T.StructType(
 )
 
 
-def _read_strings(buf: bytes, pos: int, count: int) -> list[str] | None:
-    """Read ``count`` zigzag-length-prefixed UTF-8 strings that end exactly at the buffer's end."""
-    out = []
-    end = len(buf)
-    for _ in range(count):
-        shift = 0
-        raw = 0
-        while True:
-            if pos >= end or shift > 63:
-                return None
-            b = buf[pos]
-            pos += 1
-            raw |= (b & 0x7F) << shift
-            if not b & 0x80:
-                break
-            shift += 7
-        length = (raw >> 1) ^ -(raw & 1)
-        if length < 0 or pos + length > end:
-            return None
+def _read_lengths(
+    data: np.ndarray, pos: np.ndarray, end: np.ndarray, ok: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Read a zigzag varint at ``pos`` of every message that is still ``ok``.
+
+    Returns the lengths, the positions after them, and the messages that hold as many bytes.
+    """
+    length, pos, more = np.zeros(len(pos), np.int64), pos.copy(), ok
+    for shift in range(0, 70, 7):
+        ok = ok & ~(more & (pos >= end))
+        more = more & ok
+        byte = data[np.minimum(pos, len(data) - 1)].astype(np.int64)
+        if shift < 63:
+            length[more] |= (byte[more] & 0x7F) << shift
+        else:
+            ok = ok & ~(more & (byte > 0))
+        pos += more
+        more = more & (byte >= 0x80)
+        if not more.any():
+            break
+    # An odd number stands for a negative length.
+    return length >> 1, pos, ok & (length & 1 == 0) & ((length >> 1) <= end - pos)
+
+
+def _cut_out(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> pa.Array:
+    """The given stretches of ``data`` as a binary column."""
+    ends = np.cumsum(length)
+    places = np.repeat((start - ends + length).astype(np.int32), length) + np.arange(ends[-1], dtype=np.int32)
+    offsets = np.concatenate([[0], ends]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(length), [None, pa.py_buffer(offsets), pa.py_buffer(data[places])])
+
+
+def _is_text(column: pa.Array) -> np.ndarray:
+    """Which values are valid UTF-8. Single values are looked at only where a column has a broken one."""
+    def valid(value: bytes) -> bool:
         try:
-            out.append(buf[pos : pos + length].decode("utf-8"))
+            value.decode("utf-8")
         except UnicodeDecodeError:
-            return None
-        pos += length
-    return out if pos == end else None
-
-
-def decode_frame(buf: bytes | None, schema_id: int = SCHEMA_ID):
-    """Return ``(magic, schema_id, reason, fields)``; ``reason`` is None for a valid frame."""
-    if not buf:
-        return None, None, "empty", None
-    magic = buf[0]
-    sid = int.from_bytes(buf[1:5], "big", signed=True) if len(buf) >= 5 else None
-    if magic != MAGIC:
-        return magic, sid, "bad_magic", None
-    if sid is None:
-        return magic, sid, "short_header", None
-    if sid != schema_id:
-        return magic, sid, "unknown_schema", None
-    fields = _read_strings(buf, 5, len(WIRE_FIELDS))
-    if fields is None:
-        return magic, sid, "bad_body", None
-    return magic, sid, None, fields
+            return False
+        return True
+
+    try:
+        column.cast(pa.string())
+    except pa.ArrowInvalid:
+        return np.array([valid(value) for value in column.to_pylist()])
+    return np.ones(len(column), bool)
 
 
 def _decode_batches(schema_id: int):
-    arrow_schema = pa.schema(
-        [
-            ("partition", pa.int32()),
-            ("offset", pa.int64()),
-            ("timestamp", pa.timestamp("us", tz="UTC")),
-            ("magic", pa.int32()),
-            ("schema_id", pa.int32()),
-            ("valid", pa.bool_()),
-            ("reason", pa.string()),
-        ]
-        + [(f, pa.string()) for f in WIRE_FIELDS]
-    )
+    """Decode whole Arrow batches: each step handles one field of all messages at once."""
+    header = [
+        ("partition", pa.int32()), ("offset", pa.int64()), ("timestamp", pa.timestamp("us", tz="UTC")),
+        ("magic", pa.int32()), ("schema_id", pa.int32()), ("valid", pa.bool_()), ("reason", pa.string())]
+    arrow_schema = pa.schema(header + [(f, pa.string()) for f in WIRE_FIELDS])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = batch.column("value").to_pylist()
-            magic, sid, valid, reason = [], [], [], []
-            cols = [[] for _ in WIRE_FIELDS]
-            for buf in values:
-                m, s, r, fields = decode_frame(buf, schema_id)
-                magic.append(m)
-                sid.append(s)
-                valid.append(r is None)
-                reason.append(r)
-                if fields is None:
-                    for c in cols:
-                        c.append(None)
-                else:
-                    for c, v in zip(cols, fields):
-                        c.append(v)
-            arrays = [
-                batch.column("partition").cast(pa.int32()),
-                batch.column("offset").cast(pa.int64()),
-                batch.column("timestamp").cast(pa.timestamp("us", tz="UTC")),
-                pa.array(magic, pa.int32()),
-                pa.array(sid, pa.int32()),
-                pa.array(valid, pa.bool_()),
-                pa.array(reason, pa.string()),
-            ] + [pa.array(c, pa.string()) for c in cols]
-            yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+            values = batch.column("value").cast(pa.large_binary()).fill_null(b"")
+            offsets = np.frombuffer(values.buffers()[1], np.int64)[values.offset:values.offset + len(values) + 1]
+            # Zeros at the end let a header be read from any message, however short.
+            data = np.concatenate([np.frombuffer(values.buffers()[2] or b"", np.uint8), np.zeros(5, np.uint8)])
+            start, end = offsets[:-1], offsets[1:]
+            magic = data[start].astype(np.int32)
+            found_id = sum(data[start + i].astype(np.int64) << (8 * (4 - i)) for i in range(1, 5)).astype(np.int32)
+            whole = end - start >= 5
+            checks = [(end > start, "empty"), (magic == MAGIC, "bad_magic"), (whole, "short_header"),
+                      (found_id == schema_id, "unknown_schema")]
+            ok = np.logical_and.reduce([passed for passed, _ in checks])
+
+            pos, places = start + 5, []
+            for _ in WIRE_FIELDS:
+                length, pos, ok = _read_lengths(data, pos, end, ok)
+                places.append((pos, length))
+                pos = np.where(ok, pos + length, pos)
+            ok &= pos == end
+            fields = [_cut_out(data, at, np.where(ok, length, 0)) for at, length in places] if len(values) else []
+            for column in fields:
+                ok &= _is_text(column)
+
+            valid = pa.array(ok)
+            reason = pa.array(np.select([~passed for passed, _ in checks], [name for _, name in checks], "bad_body"), pa.string())
+            nothing = pa.scalar(None, pa.string())
+            yield pa.RecordBatch.from_arrays([
+                *(batch.column(name).cast(kind) for name, kind in header[:3]),
+                pa.array(magic, mask=end == start), pa.array(found_id, mask=~whole), valid,
+                pc.if_else(valid, nothing, reason),
+                *(pc.if_else(valid, column.view(pa.string()), nothing) for column in fields),
+                *(pa.nulls(0, pa.string()) for _ in WIRE_FIELDS[len(fields):]),
+            ], schema=arrow_schema)
 
     return run
 
