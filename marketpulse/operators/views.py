@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -127,6 +128,45 @@ def chart_range(series: DataFrame, range_: str) -> DataFrame:
     return series.withColumn("_keep", cond).where("_keep").drop("_keep")
 
 
+def _thinned(n: int):
+    """Keeps ``n`` rows of one ticker that show its line best, by the largest triangle in each of ``n - 2`` groups."""
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("date", ignore_index=True)
+        last = len(rows) - 1
+        if last < n:
+            return rows
+        x = pd.to_datetime(rows["date"]).to_numpy().astype("datetime64[D]").astype(float)
+        y = rows["close"].to_numpy(float)
+        extremes = {int(y.argmax()), int(y.argmin())}
+        starts = [1 + i * (last - 1) // (n - 2) for i in range(n - 1)]
+        kept = [0]
+        for i, start in enumerate(starts[:-1]):
+            stop = starts[i + 1]
+            group = sorted(e for e in extremes if start <= e < stop)
+            if not group:
+                following = slice(stop, starts[i + 2]) if i + 2 < len(starts) else slice(last, last + 1)
+                dx, dy = x[following].mean() - x[kept[-1]], y[following].mean() - y[kept[-1]]
+                area = abs(dx * (y[start:stop] - y[kept[-1]]) - dy * (x[start:stop] - x[kept[-1]])) / 2
+                group = [start + int(area.round(6).argmax())]
+            kept += group
+        return rows.iloc[[*kept, last]]
+
+    return run
+
+
+def thin_series(series: DataFrame, n: int) -> DataFrame:
+    """At most ``n`` closes of each ticker (one more if a group holds both extremes) that keep the line's shape.
+
+    The first, last, highest and lowest close always stay. Which row stands for a group
+    depends on the row kept before it, so a ticker is thinned as a whole; its rows are
+    bounded by the calendar.
+    """
+    if n < 3:
+        raise ValueError("a line needs at least 3 points")
+    return series.select("ticker", "date", "close").groupBy("ticker").applyInPandas(
+        _thinned(n), "ticker string, date date, close double")
+
+
 def exclude_closed_days(series: DataFrame, holidays: DataFrame) -> DataFrame:
     """Drop weekends and listed holidays; the calendar, a row per day at most, is broadcast."""
     closed = F.broadcast(holidays.select("date").where(F.col("date").isNotNull()).distinct())

@@ -20,6 +20,7 @@ from marketpulse.operators import analytics, backtest, bars as bars_ops, cashtag
 from marketpulse.operators import panel, posts as post_ops, profiles as prof_ops, sentiment as sent_ops, views
 from marketpulse.plans import backfill, indicator_runs, jobs, pages
 from marketpulse.functions.dates import utc_timestamp
+from marketpulse.functions.quantiles import exact_medians
 from marketpulse.session import run_dir
 from marketpulse.sources import frames, posts_table, tables, topic as topic_ops
 from marketpulse.sources.store import VersionedTable, upsert_by_key
@@ -137,11 +138,7 @@ def quarantine_bad_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_scan_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic read from each partition's median offset (a restart), next offsets recorded."""
     topic = _topic(spark, data_dir)
-    starts = (
-        topic.select("partition", "offset").distinct()
-        .groupBy("partition")
-        .agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY offset)").cast("long").alias("start_offset"))
-    )
+    starts = exact_medians(topic, "partition", "offset").withColumnRenamed("median", "start_offset")
     msgs = topic_ops.scan_topic(topic, starts)
     path = run_dir(spark, "topic_scan")
     msgs.write.parquet(f"{path}/messages")
@@ -537,6 +534,11 @@ def chart_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.chart_range(_filled(spark, data_dir).select("ticker", "date", "close"), "6m")
 
 
+def thin_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """100 points of every ticker's full price line that keep its shape."""
+    return views.thin_series(_filled(spark, data_dir), 100)
+
+
 def exclude_closed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filled bars without weekends and listed holidays."""
     filled = _filled(spark, data_dir).drop("filled")
