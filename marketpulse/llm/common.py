@@ -50,13 +50,16 @@ def split_by_ids(df: DataFrame, col: str, ids: DataFrame) -> tuple[DataFrame, Da
         return F.pmod(F.xxhash64(c), F.lit(FILTER_BITS)) + 1
 
     member = place(F.col(ids.columns[0]))
-    bitmaps = ids.groupBy(F.bitmap_bucket_number(member).alias("_bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(member)).alias("_bits"))
+    # Longer than every name of the caller, so that none of its columns is overwritten.
+    own = "_" * (1 + max(map(len, df.columns)))
+    bucket, bits = f"{own}bucket", f"{own}bits"
+    bitmaps = ids.groupBy(F.bitmap_bucket_number(member).alias(bucket)).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(member)).alias(bits))
     bit = F.bitmap_bit_position(place(F.col(col)))
-    byte = F.conv(F.hex(F.substring(F.col("_bits"), (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    byte = F.conv(F.hex(F.substring(F.col(bits), (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
     hit = F.coalesce(byte.bitwiseAND(F.pow(F.lit(2), bit % 8).cast("int")) != 0, F.lit(False))
-    marked = df.withColumn("_bucket", F.bitmap_bucket_number(place(F.col(col)))).join(
-        F.broadcast(bitmaps), "_bucket", "left")
+    marked = df.withColumn(bucket, F.bitmap_bucket_number(place(F.col(col)))).join(
+        F.broadcast(bitmaps), bucket, "left")
     return marked.where(hit).select(*df.columns), marked.where(~hit).select(*df.columns)
 
 

@@ -25,7 +25,7 @@ from marketpulse.llm.words import slices
 
 BLOCKS = (
     "html body main article section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table tr td th blockquote pre figure "
-    "figcaption header footer nav aside form fieldset address details"
+    "figcaption header footer nav aside form fieldset address details summary caption legend center menu hgroup dialog"
 ).split()
 #: Elements whose content is never text of the page. Without an end tag, those that hold
 #: plain characters run to the end of the page; of the others only the tag is left out.
@@ -96,15 +96,17 @@ def parse(source: str) -> Page:
         tag = (match["tag"] or "").lower()
         if tag == "br":
             run.append(" ")
+        elif tag == "hr":
+            close_text()
         elif tag == "a":
             links = 0 if match["end"] else 1
         elif tag not in BLOCKS:
             page.blocks[open_[-1]].tags += bool(tag)
         elif match["end"]:
-            same = [i for i, b in enumerate(open_) if i and page.blocks[b].tag == tag]
+            same = next((i for i in range(len(open_) - 1, 0, -1) if page.blocks[open_[i]].tag == tag), 0)
             if same:
                 close_text()
-                del open_[same[-1]:]
+                del open_[same:]
         else:
             close_text()
             if page.blocks[open_[-1]].tag == "p" or (tag in ("li", "tr", "td", "dt", "dd") and page.blocks[open_[-1]].tag == tag):

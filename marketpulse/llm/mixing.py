@@ -74,15 +74,15 @@ def mix(docs: DataFrame, domain: Column, weights: Mapping[str, Mapping[str, floa
 
     The budget is ``share`` of the corpus's tokens. A null or missing label is a node
     of its own. Rows with 0 epochs are left out; repeated rows count one by one. The
-    columns of ``docs`` keep their names and order.
+    columns of ``docs`` keep their names, order and values, but for one named ``epochs``.
     """
-    own = docs.columns
+    own = [c for c in docs.columns if c != "epochs"]
     keys = [domain, F.col("lang").cast("string"), F.col("source").cast("string")]
     names = [f"_{level}" for level in LEVELS]
     order = F.xxhash64(F.lit(seed), *[F.col(c) for c in ("doc_id", text_col)])
-    rows = docs.withColumns(
-        {n: F.coalesce(k, F.lit("")) for n, k in zip(names, keys)}
-        | {"_tokens": token_estimate(F.col(text_col)), "_order": order, "_range": F.pmod(order, F.lit(RANGES))})
+    rows = docs.select(
+        F.struct(*own).alias("_row"), *[F.coalesce(k, F.lit("")).alias(n) for n, k in zip(names, keys)],
+        token_estimate(F.col(text_col)).alias("_tokens"), order.alias("_order"), F.pmod(order, F.lit(RANGES)).alias("_range"))
     ranges = rows.groupBy(*names, "_range").agg(F.sum("_tokens").alias("tokens"))
     leaves = ranges.groupBy(*names).agg(F.sum("tokens").alias("tokens"))
     by_level = {f"_{level}": w for level, w in weights.items()}
@@ -104,10 +104,10 @@ def mix(docs: DataFrame, domain: Column, weights: Mapping[str, Mapping[str, floa
     placed = rows.join(cuts, names)
     whole = placed.where(F.col("_range") != F.col("_cut.at")).withColumn(
         "epochs", F.col("_whole") + (F.col("_range") < F.col("_cut.at")).cast("int"))
-    ranked = Window.partitionBy(*names).orderBy("_order", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = Window.partitionBy(*names).orderBy("_order", "_row.doc_id").rowsBetween(Window.unboundedPreceding, 0)
     edge = placed.where(F.col("_range") == F.col("_cut.at")).withColumn(
         "epochs", F.col("_whole") + (F.sum("_tokens").over(ranked) <= F.col("_cut.left")).cast("int"))
-    return whole.unionByName(edge).where("epochs > 0").select(*own, "epochs")
+    return whole.unionByName(edge).where("epochs > 0").select("_row.*", "epochs")
 
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -169,9 +169,9 @@ def toxic_spans(docs: DataFrame, model: SpanTagger, id_col: str = "doc_id", text
         weight = _Scores(model).__getitem__
         for batch in slices(batches, 1):
             texts = [t or "" for t in batch.column(1).to_pylist()]
-            lines = [[LETTERS.findall(line) for line in t.lower().split("\n")] for t in texts]
+            lines = [[LETTERS.findall(line) for line in t.split("\n")] for t in texts]
             lengths = np.array([len(line) for doc in lines for line in doc], int)
-            weights = np.fromiter((weight(w) for doc in lines for line in doc for w in line), float, lengths.sum())
+            weights = np.fromiter((weight(w.lower()) for doc in lines for line in doc for w in line), float, lengths.sum())
             chance = marginals(weights, lengths, model.follow)
             ends = np.cumsum([sum(map(len, doc)) for doc in lines])
             scores, spans = [], []

@@ -43,6 +43,8 @@ def test_text_after_unclosed_elements_stays():
 
     assert texts("<head><title>T</title><script>'<p>'</script><meta x=1><body><p>One") == ["One"]
     assert texts("<html><head><title>T</title><p>One<p>Two") == ["One", "Two"]
+    assert texts("Two<hr>Three") == ["Two", "Three"]
+    assert texts("<details><summary>A</summary>B</details>") == ["A", "B"]
     assert texts("<p>One <svg width=1 /> two <svg><text>x</text></svg>three") == ["One two three"]
     assert texts("<p>One<button>Go<p>Two<select><option>x<p>Three")[-1] == "Three"
     assert texts("<p>One<script>var a = 1;<p>Two") == ["One"]
@@ -111,7 +113,7 @@ def test_languages_are_told_apart(spark):
     rng = random.Random(2)
     sounds = {"aa": ["ka", "lo", "mi"], "bb": ["sch", "ung", "eit"]}
     rows = [(i, " ".join("".join(rng.choices(sounds[n], k=3)) for _ in range(20)), n) for i in range(120) for n in sounds]
-    docs = spark.createDataFrame([*rows, (900, None, None), (901, "12 !", "aa")], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame([*rows, (900, None, None), (901, "12 ! ½²", "aa")], "doc_id long, text string, lang string")
     model, names = language.fit_languages(docs.where("doc_id < 60"))
     got = language.predict_languages(docs, model, names).join(docs, "doc_id")
     assert got.where("doc_id between 60 and 899").count() and {
@@ -126,7 +128,7 @@ def language_of(text, sounds):
     return "aa" if any(s in text for s in sounds["aa"]) else "bb"
 
 
-def test_toxic_words_and_new_forms_are_found():
+def test_toxic_words_and_new_forms_are_found(spark):
     # "grobl" is a made-up insult stem.
     rng = random.Random(4)
 
@@ -139,3 +141,8 @@ def test_toxic_words_and_new_forms_are_found():
     words = "alle groblung stein".split()
     chance = toxicity.marginals(np.array([model(w) for w in words]), np.array([3]), model.follow)
     assert chance[1] > 0.7 and max(chance[0], chance[2]) < 0.3
+    # Lower-casing the first word adds a character, which must not move the offsets.
+    rows = [(1, "İnsta es Groblung teins", "x"), (2, None, None), (3, "", None), (None, "12", None)]
+    got = {r.doc_id: r for r in toxicity.toxic_spans(spark.createDataFrame(rows, "doc_id long, text string, spans string"), model).collect()}
+    assert [rows[0][1][s.start:s.end] for s in got[1].spans] == ["Groblung"]
+    assert all(got[i].score == 0 and not got[i].spans for i in (2, 3, None))

@@ -141,6 +141,15 @@ def test_passages_are_found_beside_their_repeated_lines(spark):
     assert found == {(1, 70, 149, 410), (2, 70, 149, 410)}
 
 
+def test_callers_columns_keep_their_values(docs):
+    for result in (jaccard.without_near_copies(docs), passages.without_repeats(docs), mixing.mix(docs, F.lit("all"))):
+        assert {r["_bucket"] for r in result.collect()} <= {"b", None}
+    clashing = docs.withColumns({"_range": F.lit("r"), "_tokens": F.lit("t"), "_row": F.lit("w"), "epochs": F.lit("e")})
+    mixed = mixing.mix(clashing, F.lit("all"))
+    assert mixed.columns == [*docs.columns, "_range", "_tokens", "_row", "epochs"]
+    assert {(r["_range"], r["_tokens"], r["_row"]) for r in mixed.collect()} == {("r", "t", "w")}
+
+
 def test_mix_reaches_its_weights(spark):
     rows = [(i, "word " * 100, "en" if i % 4 else "de", f"s{i % 3}", "b") for i in range(4000)]
     docs = spark.createDataFrame(rows, SCHEMA)
