@@ -389,6 +389,18 @@ SELECT author, count(*) AS n_calls, count(DISTINCT ticker) AS n_tickers, count(g
 FROM r GROUP BY author
 """
 
+SHARED_AUDIENCES_SQL = f"""
+WITH {_MENTIONS},
+a AS (SELECT DISTINCT ticker, author FROM mentions
+      WHERE author <> 'None' AND CAST(created_utc AS DATE) BETWEEN DATE '2024-07-01' AND DATE '2024-12-31'),
+n AS (SELECT ticker, count(*) AS n FROM a GROUP BY ticker HAVING count(*) >= 20),
+p AS (SELECT x.ticker AS ticker_a, y.ticker AS ticker_b, count(*) AS n_both
+      FROM a x JOIN a y ON x.author = y.author AND x.ticker < y.ticker GROUP BY 1, 2)
+SELECT ticker_a, ticker_b, s.n AS n_a, t.n AS n_b, n_both, n_both / (s.n + t.n - n_both) AS similarity
+FROM p JOIN n s ON s.ticker = ticker_a JOIN n t ON t.ticker = ticker_b
+WHERE n_both / (s.n + t.n - n_both) >= 0.1
+"""
+
 CROWD_PORTFOLIO_SQL = f"""
 WITH {_MENTIONS}, {_NUMBERED},
 mondays AS (SELECT a.ticker, a.date AS week, b.close / a.close - 1 AS gain
@@ -408,3 +420,5 @@ FROM g
 EQUIVALENT_SQL["co_mentioned_tickers"] = CO_MENTIONED_TICKERS_SQL
 EQUIVALENT_SQL["author_track_record"] = AUTHOR_TRACK_RECORD_SQL
 EQUIVALENT_SQL["crowd_portfolio"] = CROWD_PORTFOLIO_SQL
+# Audiences of the test tables are small enough for the sketches to be exact.
+EQUIVALENT_SQL["shared_audiences"] = SHARED_AUDIENCES_SQL

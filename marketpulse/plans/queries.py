@@ -16,7 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpulse.operators import analytics, backtest, bars as bars_ops, cashtags, crowd, indicators as ind_ops
+from marketpulse.operators import analytics, audiences, backtest, bars as bars_ops, cashtags, crowd
+from marketpulse.operators import indicators as ind_ops
 from marketpulse.operators import panel, posts as post_ops, profiles as prof_ops, sentiment as sent_ops, views
 from marketpulse.plans import backfill, indicator_runs, jobs, pages
 from marketpulse.functions.dates import utc_timestamp
@@ -350,6 +351,14 @@ def crowd_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     return crowd.crowd_portfolio(mentions, _filled(spark, data_dir), k=3)
 
 
+def shared_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickers followed by the same authors in the second half of 2024, from stored daily summaries."""
+    tagged = _tagged(spark, data_dir, ["title", "selftext", "author", "created_utc"])
+    mentions = tagged.select(F.explode("cashtags").alias("ticker"), "author", "created_utc")
+    daily = VersionedTable(spark, run_dir(spark, "audiences")).replace(audiences.daily_audiences(mentions), note="daily")
+    return audiences.shared_audiences(daily, "2024-07-01", "2024-12-31")
+
+
 def research_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price, indicators, chatter and profile known on each trading day, with the next return; written."""
     tagged = _tagged(spark, data_dir, ["title", "selftext", "author", "created_utc"])
