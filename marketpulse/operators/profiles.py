@@ -51,21 +51,29 @@ def _accepted_responses(payloads: DataFrame) -> DataFrame:
 
 
 def _entries(payloads: DataFrame) -> DataFrame:
-    """Routed stock and ETF responses exploded to (key, value) entries, keys cleaned."""
-    entries = _accepted_responses(payloads).select(
-        "symbol", "fetched_at", "kind", "payload",
-        F.explode(F.expr("try_variant_get(_v, '$', 'map<string,variant>')")).alias("key", "value"),
-    )
+    """Routed stock and ETF responses exploded to (field, value) entries, keys cleaned.
+
+    Of keys that give the same field, such as two that differ only in case, the last in
+    alphabetical order counts.
+    """
     stock = F.col("kind") == "stock"
-    dropped = (stock & F.col("key").isin(*STOCK_DROPS)) | (~stock & F.col("key").isin(*ETF_DROPS))
-    renamed = F.col("key")
-    for old, new in STOCK_RENAMES.items():
-        renamed = F.when(stock & (F.col("key") == old), F.lit(new)).otherwise(renamed)
-    return entries.where(~dropped).select(
-        "symbol", "fetched_at", "kind", "payload",
-        F.lower(renamed).alias("field"),
-        "value",
-    )
+
+    def cleaned(key: Column) -> Column:
+        for old, new in STOCK_RENAMES.items():
+            key = F.when(stock & (key == old), F.lit(new)).otherwise(key)
+        return F.lower(key)
+
+    dropped = F.when(stock, F.array(*map(F.lit, STOCK_DROPS))).otherwise(F.array(*map(F.lit, ETF_DROPS)))
+    entries = F.filter(F.map_entries(F.expr("try_variant_get(_v, '$', 'map<string,variant>')")),
+                       lambda e: ~F.array_contains(dropped, e.key))
+    fields = F.transform(F.col("entries"), lambda e: cleaned(e.key))
+    # Responses with such keys are rare, so only they are searched for them.
+    last = F.filter("entries", lambda e: ~F.exists("entries", lambda other: (
+        cleaned(other.key) == cleaned(e.key)) & (other.key > e.key)))
+    clean = _accepted_responses(payloads).withColumn("entries", entries).withColumn(
+        "entries", F.when(F.size(F.array_distinct(fields)) < F.size("entries"), last).otherwise(F.col("entries")))
+    return clean.select("symbol", "fetched_at", "kind", "payload", F.inline("entries")).select(
+        "symbol", "fetched_at", "kind", "payload", cleaned(F.col("key")).alias("field"), "value")
 
 
 def clean_profile_keys(payloads: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketpulse.functions.dates import epoch_to_utc_date
-from marketpulse.operators import sentiment
+from marketpulse.operators import profiles, sentiment
 from marketpulse.operators.posts import epoch_text_to_timestamp, text_to_int
 from marketpulse.sources.frames import decode_frames
 
@@ -45,3 +45,13 @@ def test_classifiers_used_in_turn_do_not_mix(spark):
 
             row = sentiment.score_sentiment(posts, factory).first()
             assert row.title_sentiment[0] == label.capitalize()
+
+
+def test_keys_that_differ_in_case_give_one_field(spark):
+    # A made-up response.
+    payload = '{"quoteType": "EQUITY", "trailingPE": 1.5, "trailingpe": 2.5, "52WeekChange": 3, "weekChange52": null, "fax": "1"}'
+    rows = spark.createDataFrame([("S", dt.datetime(2024, 1, 1), payload)], "symbol string, fetched_at timestamp, payload string")
+    keys = [(r.field, r.has_value) for r in profiles.clean_profile_keys(rows).collect()]
+    assert sorted(keys) == [("quotetype", True), ("trailingpe", True), ("weekchange52", False)]
+    values = {r.field: r.num_value for r in profiles.normalize_profile_values(rows).collect()}
+    assert values == {"quotetype": None, "trailingpe": 2.5, "weekchange52": None}
