@@ -158,19 +158,23 @@ def infer_profile_schema(values: DataFrame) -> DataFrame:
     return inferred.unionByName(extra.join(inferred, ["kind", "field"], "left_anti"))
 
 
-def latest_profile_values(values: DataFrame, kind: str) -> DataFrame:
-    """Newest value per (symbol, field) of one kind, with the response it came from.
+def merged_profiles(values: DataFrame) -> DataFrame:
+    """Newest value per (symbol, kind, field), with the response it came from.
 
     In a stock response a present key sets its value, null included; in an ETF
     response a null keeps the earlier value. ``fetched_at`` and ``payload`` order
     the responses, so the result can be merged again with responses of any age.
     """
-    v = values.where(F.col("kind") == kind)
-    if kind == "etf":
-        v = v.where("num_value is not null or text_value is not null or date_value is not null")
+    given = F.coalesce(*[F.col(c).cast("string") for c in ("num_value", "text_value", "date_value")]).isNotNull()
     cols = ["fetched_at", "payload", "num_value", "text_value", "date_value", "value_kind"]
-    newest = v.groupBy("symbol", "field").agg(F.max(F.struct(*cols)).alias("x"))
-    return newest.select("symbol", "field", *[F.col(f"x.{c}").alias(c) for c in cols])
+    newest = values.where((F.col("kind") == "stock") | given).groupBy("symbol", "kind", "field").agg(
+        F.max(F.struct(*cols)).alias("x"))
+    return newest.select("symbol", "kind", "field", *[F.col(f"x.{c}").alias(c) for c in cols])
+
+
+def latest_profile_values(values: DataFrame, kind: str) -> DataFrame:
+    """The merged profiles of one kind."""
+    return merged_profiles(values.where(F.col("kind") == kind)).drop("kind")
 
 
 def upsert_stock_profiles(values: DataFrame) -> DataFrame:

@@ -115,8 +115,15 @@ def _forum(spark: SparkSession, d: str) -> DataFrame:
     return tables.read_table(spark, d, "forum_posts")
 
 
-def _cards(spark: SparkSession, d: str) -> DataFrame:
-    return views.card_rows(views.stock_card(_stock(spark, d)), views.etf_card(_etf(spark, d)))
+def _profiles(spark: SparkSession, d: str) -> tuple[DataFrame, DataFrame]:
+    """Stock and ETF profiles, merged and written once, so that no response is parsed again when both are used."""
+    merged = prof_ops.merged_profiles(_values(spark, d)).drop("fetched_at", "payload")
+    stored = VersionedTable(spark, run_dir(spark, "profiles")).replace(merged, note="merged")
+    return tuple(stored.where(F.col("kind") == kind).drop("kind") for kind in prof_ops.PROFILE_KINDS)
+
+
+def _cards(stock: DataFrame, etf: DataFrame) -> DataFrame:
+    return views.card_rows(views.stock_card(stock), views.etf_card(etf))
 
 
 # ---- topic and posts ---------------------------------------------------------
@@ -627,7 +634,7 @@ def mentioned_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock-then-ETF profile lookup of every mentioned ticker."""
-    return prof_ops.lookup_profile(_tickers(spark, data_dir), _stock(spark, data_dir), _etf(spark, data_dir))
+    return prof_ops.lookup_profile(_tickers(spark, data_dir), *_profiles(spark, data_dir))
 
 
 def stock_card(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -642,18 +649,18 @@ def etf_card(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cards as ordered (field, value) text rows."""
-    return _cards(spark, data_dir)
+    return _cards(*_profiles(spark, data_dir))
 
 
 def profile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name, summary and descriptors of each profiled symbol."""
-    return views.profile_summary(_stock(spark, data_dir), _etf(spark, data_dir))
+    return views.profile_summary(*_profiles(spark, data_dir))
 
 
 def ticker_info_card(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card rows of every mentioned ticker, stock table first."""
-    lookup = prof_ops.lookup_profile(_tickers(spark, data_dir), _stock(spark, data_dir), _etf(spark, data_dir))
-    return views.ticker_info_card(lookup, _cards(spark, data_dir))
+    stock, etf = _profiles(spark, data_dir)
+    return views.ticker_info_card(prof_ops.lookup_profile(_tickers(spark, data_dir), stock, etf), _cards(stock, etf))
 
 
 # ---- equivalent SQL (DuckDB) of the standard instances above --------------------

@@ -56,3 +56,10 @@ def test_python_stages_run_once(spark, data_root, name, decodes, kernels):
     plan = _plan(getattr(queries, name)(spark, os.path.join(data_root, "sf0.001")))
     assert plan.count("MapInArrow") == decodes
     assert plan.count("FlatMapGroupsInPandas") == kernels
+
+
+@pytest.mark.parametrize("name", ["card_rows", "profile_summary", "lookup_profile", "ticker_info_card"])
+def test_profile_views_parse_no_response_twice(spark, data_root, name):
+    # The responses were parsed when the merged profiles were written; the view reads only those.
+    plan = _plan(getattr(queries, name)(spark, os.path.join(data_root, "sf0.001")))
+    assert "profile_payloads" not in plan and "parse_json" not in plan
