@@ -141,6 +141,18 @@ def test_passages_are_found_beside_their_repeated_lines(spark):
     assert found == {(1, 70, 149, 410), (2, 70, 149, 410)}
 
 
+def test_passages_are_found_when_the_first_documents_have_only_parts_of_them(spark):
+    # Random words: parts of 40 words in the first documents, then the whole passages and edited copies of them.
+    rng = random.Random(5)
+    passages_of_60 = [made_up(rng, 60).split() for _ in range(20)]
+    parts = [[*made_up(rng, 20).split(), *p[at:at + 40], *made_up(rng, 20).split()] for p in passages_of_60 for at in (0, 10, 20)]
+    whole = [[*made_up(rng, 20).split(), *p] for p in passages_of_60]
+    edited = [[*made_up(rng, 20).split(), *p[:30], "edited", *p[31:]] for p in passages_of_60]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate([*parts, *whole, *edited])], "doc_id long, text string")
+    found = {(r.doc_id, r.first_word, r.last_word, r.earlier_id) for r in passages.repeated_passages(docs).collect()}
+    assert found == {(80 + i, 20, 79, 60 + i) for i in range(20)}
+
+
 def test_callers_columns_keep_their_values(docs):
     for result in (jaccard.without_near_copies(docs), passages.without_repeats(docs), mixing.mix(docs, F.lit("all"))):
         assert {r["_bucket"] for r in result.collect()} <= {"b", None}
