@@ -25,6 +25,9 @@ from marketpulse.sources.tables import BAR_COLUMNS, INDICATOR_COLUMNS
 
 EMA_LENGTHS = (12, 26, 21, 50, 200)
 SIGNAL, WILDER, BAND = 9, 14, 20
+# Tickers are handed to Python in so many groups: one call for each ticker would cost more than its numbers.
+# The fixed number of tasks keeps Spark from joining them into one, since their bytes are few.
+GROUPS, TASKS = 256, 32
 STATE = ["n_rows", *(f"mean_{n}" for n in EMA_LENGTHS), "signal", "n_signals", "n_missing", "gain", "loss", "n_changes", "spread", "spread_weight", "n_spreads"]
 RUN_SCHEMA = ", ".join([
     "ticker string, date date", *(f"{c} double" for c in [*BAR_COLUMNS, *INDICATOR_COLUMNS]),
@@ -37,8 +40,14 @@ def decayed(x: np.ndarray, alpha: float, start: float, missing: int = 0) -> np.n
     ``missing`` values came after ``start``; the next value then counts for more, as it
     does after missing values within ``x``.
     """
-    whole = np.concatenate([[start], np.full(missing, np.nan), x])
-    return pd.Series(whole).ewm(alpha=alpha, adjust=False).mean().to_numpy()[1 + missing:]
+    out, value, old = [], float(start), (1 - alpha) ** missing
+    for new in x.tolist():
+        old *= 1 - alpha
+        if new == new:
+            value = (old * value + alpha * new) / (old + alpha) if value == value else new
+            old = 1.0
+        out.append(value)
+    return np.array(out, float)
 
 
 def seeded(x: np.ndarray, n: int, seen: int, value: float, missing: int = 0) -> tuple[np.ndarray, float]:
@@ -59,23 +68,41 @@ def seeded(x: np.ndarray, n: int, seen: int, value: float, missing: int = 0) ->
     return out, out[-1] if len(x) else value
 
 
-def extend_ticker(new: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
-    """Indicator rows of one ticker's new filled bars, and its state after them.
+def extend_tickers(new: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
+    """Indicator rows of the new filled bars of some tickers, and the state of each ticker after them.
 
-    ``state`` is the ticker's one row of earlier runs, empty but for its newest bar if it is new.
+    ``state`` has one row for each ticker, from earlier runs; it is empty but for the newest bar if the ticker is new.
     """
-    last_date, closes = state["last_date"].iloc[0], state["closes"].iloc[0]
+    new = new.sort_values(["ticker", "date"])
+    names = new["ticker"].to_numpy()
+    starts = np.flatnonzero(np.append(True, names[1:] != names[:-1])) if len(names) else []
+    bars = {c: new[c].to_numpy(object if c == "date" else float) for c in ["date", *BAR_COLUMNS]}
+    places = {names[a]: slice(a, b) for a, b in zip(starts, [*starts[1:], len(names)])}
+    parts, after = [], []
+    for row in state.to_dict("records"):
+        place = places.get(row["ticker"], slice(0, 0))
+        rows, row = extend_ticker({c: values[place] for c, values in bars.items()}, row)
+        after.append(row)
+        if rows:
+            parts.append({"ticker": np.full(len(rows["date"]), row["ticker"], object), **rows})
+    rows = pd.DataFrame({c: np.concatenate([part[c] for part in parts]) for c in parts[0]} if parts else {})
+    return pd.concat([part.reindex(columns=_columns()).astype(object) for part in (rows, pd.DataFrame(after))], ignore_index=True).astype(
+        {c: float for c in [*BAR_COLUMNS, *INDICATOR_COLUMNS, *STATE]})
+
+
+def extend_ticker(new: dict[str, np.ndarray], state: dict) -> tuple[dict[str, np.ndarray], dict]:
+    """Indicators of one ticker's new bars, which are in order of date, and its state after them."""
     # A mean is missing for good if a value of its warm-up was.
-    is_new = np.isnan(state["n_rows"].iloc[0])
-    s = {c: 0.0 if is_new else float(state[c].iloc[0]) for c in STATE}
-    closes = np.frombuffer(closes) if isinstance(closes, bytes) else np.zeros(0)
+    is_new = np.isnan(state["n_rows"])
+    s = {c: 0.0 if is_new else float(state[c]) for c in STATE}
+    closes = np.frombuffer(state["closes"]) if isinstance(state["closes"], bytes) else np.zeros(0)
     if len(closes):
-        new = new[new["date"] > last_date]
-    if not len(new):
-        return state[_columns()]
-    new = new.sort_values("date").reset_index(drop=True)
-    close, high, low = (new[c].to_numpy(float) for c in ("close", "high", "low"))
-    seen, k = int(s["n_rows"]), len(new)
+        later = new["date"] > state["last_date"]
+        new = {c: values[later] for c, values in new.items()}
+    if not len(new["date"]):
+        return {}, state
+    close, high, low = (new[c] for c in ("close", "high", "low"))
+    seen, k = int(s["n_rows"]), len(close)
     series = np.concatenate([closes, close])
     before = np.concatenate([closes[-1:] if seen else [np.nan], close[:-1]])
 
@@ -118,9 +145,7 @@ def extend_ticker(new: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
     new["bb_lower"], new["bb_mid"], new["bb_upper"] = middle - width, middle, middle + width
 
     s["n_rows"] = seen + k
-    after = state.assign(**s, last_date=new["date"].iloc[-1], closes=series[-(BAND - 1):].tobytes())
-    rows = new.assign(closes=None, last_date=None, bar_date=None).reindex(columns=_columns())
-    return pd.concat([rows, after[_columns()]], ignore_index=True)
+    return new, {**state, **s, "last_date": new["date"][-1], "closes": series[-(BAND - 1):].tobytes()}
 
 
 def _columns() -> list[str]:
@@ -159,6 +184,7 @@ def extend_indicators(spark: SparkSession, root: str, bars: DataFrame, until: st
         F.col("t").alias("ticker"), F.col("bar.date").alias("bar_date"), *[F.col(f"bar.{c}").alias(c) for c in BAR_COLUMNS])
     before = newest.join(state.drop("bar_date", *BAR_COLUMNS), "ticker", "left").select(_columns())
     path = f"{root}/runs/{until}-{uuid.uuid4().hex[:8]}"
-    fill_business_days(known).drop("filled").groupBy("ticker").cogroup(before.groupBy("ticker")).applyInPandas(
-        extend_ticker, RUN_SCHEMA).write.parquet(path)
+    new, old = (df.withColumn("group", F.pmod(F.xxhash64("ticker"), F.lit(GROUPS))).repartition(TASKS, "group").groupBy("group")
+                for df in (fill_business_days(known).drop("filled"), before))
+    new.cogroup(old).applyInPandas(extend_tickers, RUN_SCHEMA).write.parquet(path)
     record_finished(spark, root, [until], path)

@@ -6,6 +6,7 @@ import tempfile
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from marketpulse.operators.bars import clean_bars, fill_business_days
 from marketpulse.operators.indicators import indicator_table
@@ -71,3 +72,16 @@ def test_stopped_and_repeated_runs_change_nothing(spark, monkeypatch):
     for _ in range(2):
         indicator_runs.extend_indicators(spark, root, later, "2024-08-31")
     assert_equal_tables(indicator_runs.carried_indicators(spark, root), indicator_table(fill_business_days(_bars(spark, days))))
+
+
+def test_tickers_handed_over_together_equal_the_whole_history(spark, monkeypatch):
+    monkeypatch.setattr(indicator_runs, "GROUPS", 1)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    days = [dt.date(2024, 6, 3) + dt.timedelta(i) for i in range(90)]
+    # "A" ends before the second run, "Z" begins in it.
+    spans = {"A": days[:50], "T": days, "Z": days[40:]}
+    parts = [_bars(spark, some, i).withColumn("ticker", F.lit(t)) for i, (t, some) in enumerate(spans.items())]
+    bars = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    for after, until in (("2024-01-01", "2024-07-22"), ("2024-07-22", "2024-12-31")):
+        indicator_runs.extend_indicators(spark, root, bars.where(f"date > '{after}' and date <= '{until}'"), until)
+    assert_equal_tables(indicator_runs.carried_indicators(spark, root), indicator_table(fill_business_days(bars)))
