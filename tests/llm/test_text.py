@@ -5,10 +5,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from marketpulse.llm import jaccard, mixing, packing, passages, quality
+from marketpulse.llm.words import shingle_hashes
 
 SCHEMA = "doc_id long, text string, lang string, source string, _bucket string"
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -153,6 +155,18 @@ def test_passages_are_found_when_the_first_documents_have_only_parts_of_them(spa
     assert found == {(80 + i, 20, 79, 60 + i) for i in range(20)}
 
 
+def test_passages_are_found_in_texts_with_very_many_common_lines():
+    # Random numbers stand for words: lines of 30 in random order, and one passage of 60 that is edited in its middle.
+    rng = np.random.default_rng(4)
+    lines, passage = rng.integers(1, 1 << 60, (20, 30), np.uint64), rng.integers(1, 1 << 60, 60, np.uint64)
+    edited = passage.copy()
+    edited[30] = 7
+    texts = [np.concatenate([*lines[rng.integers(0, 20, 150)], p, *lines[rng.integers(0, 20, 150)]]) for p in (passage, edited)]
+    a, b = (shingle_hashes(t, passages.SHINGLE) for t in texts)
+    found = passages.common_passages(a, b, 46)
+    assert any(first <= 4500 and last >= 4555 and other <= 4500 for first, last, other, *_ in found)
+
+
 def test_callers_columns_keep_their_values(docs):
     for result in (jaccard.without_near_copies(docs), passages.without_repeats(docs), mixing.mix(docs, F.lit("all"))):
         assert {r["_bucket"] for r in result.collect()} <= {"b", None}
