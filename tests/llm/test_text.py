@@ -167,6 +167,19 @@ def test_passages_are_found_in_texts_with_very_many_common_lines():
     assert any(first <= 4500 and last >= 4555 and other <= 4500 for first, last, other, *_ in found)
 
 
+def test_a_common_phrase_among_other_words_needs_no_further_comparison(spark):
+    # Random words: 20 texts share a phrase of 40 words only, the last one also has an edited copy of what is around it.
+    rng = random.Random(6)
+    phrase = made_up(rng, 40).split()
+    texts = [[*made_up(rng, 60).split(), *phrase, *made_up(rng, 60).split()] for _ in range(20)]
+    texts.append([*texts[7][:80], "edited", *texts[7][81:]])
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    holders = passages.run_keys(docs, 22, 14).where(F.col("at").between(60, 86)).cache()
+    places = holders.withColumnRenamed("doc_id", "a")
+    left = passages.repeatable_places(places, holders, docs, 46, 14).collect()
+    assert {r.a for r in left} == {20} and len(left) == places.where("a = 20").count()
+
+
 def test_callers_columns_keep_their_values(docs):
     for result in (jaccard.without_near_copies(docs), passages.without_repeats(docs), mixing.mix(docs, F.lit("all"))):
         assert {r["_bucket"] for r in result.collect()} <= {"b", None}
