@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpulse.llm.common import read, split_by_ids, stored, with_texts
+from marketpulse.llm.common import read, small_batches, split_by_ids, stored, with_texts
 from marketpulse.llm.graph import components
 from marketpulse.llm.words import U64, mix, shingle_hashes, slices, word_hashes
 
@@ -61,7 +61,8 @@ def shingle_commonness(texts: DataFrame, k: int) -> np.ndarray:
             names=["block", "counts"])
 
     schema = "block int, counts binary"
-    summed = texts.mapInArrow(count, schema).repartition("block").mapInArrow(total, schema).collect()
+    with small_batches(texts.sparkSession):
+        summed = texts.mapInArrow(count, schema).repartition("block").mapInArrow(total, schema).collect()
     counts = np.zeros((BLOCKS, cells // BLOCKS), np.int64)
     for row in summed:
         counts[row["block"]] += np.frombuffer(row["counts"], np.int64)

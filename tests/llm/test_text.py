@@ -6,10 +6,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from marketpulse.llm import jaccard, mixing, packing, passages, quality
+from marketpulse.llm.common import BATCH_BYTES, stored
 from marketpulse.llm.words import shingle_hashes
 
 SCHEMA = "doc_id long, text string, lang string, source string, _bucket string"
@@ -180,6 +182,19 @@ def test_a_common_phrase_among_other_words_needs_no_further_comparison(spark):
     assert {r.a for r in left} == {20} and len(left) == places.where("a = 20").count()
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows]), pa.array([batch.nbytes])], names=["n", "size"])
+
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    texts = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("word "), 2000).alias("text"))
+    found = stored(texts.mapInArrow(sizes, "n long, size long"), "sizes").collect()
+    assert sum(r.n for r in found) == 3000 and max(r["size"] for r in found) < 2 * BATCH_BYTES
+    assert spark.conf.get(name) == before
+
+
 def test_callers_columns_keep_their_values(docs):
     for result in (jaccard.without_near_copies(docs), passages.without_repeats(docs), mixing.mix(docs, F.lit("all"))):
         assert {r["_bucket"] for r in result.collect()} <= {"b", None}
