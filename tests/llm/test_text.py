@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketpulse.llm import jaccard, mixing, packing, passages, quality
 from marketpulse.llm.common import BATCH_BYTES, stored
-from marketpulse.llm.words import shingle_hashes
+from marketpulse.llm.words import shingle_hashes, slices, word_hashes
 
 SCHEMA = "doc_id long, text string, lang string, source string, _bucket string"
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -195,6 +196,17 @@ def test_long_texts_reach_python_in_small_batches(spark):
     assert spark.conf.get(name) == before
 
 
+def test_words_of_large_batches_are_hashed_in_little_memory():
+    batch = pa.RecordBatch.from_arrays([pa.array(["word " * 400] * 4000)], names=["text"])
+    tracemalloc.start()
+    try:
+        n = sum(len(word_hashes(part.column(0), fold_case=False)[0]) for part in slices([batch], 0))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert n == 4000 * 400 and peak < 40 << 20
+
+
 def test_callers_columns_keep_their_values(docs):
     for result in (jaccard.without_near_copies(docs), passages.without_repeats(docs), mixing.mix(docs, F.lit("all"))):
         assert {r["_bucket"] for r in result.collect()} <= {"b", None}
